@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import awkward_chain, write_tables
 from tillwise import get_spark
 
 
@@ -35,3 +36,8 @@ def small_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_chain())

@@ -1,8 +1,8 @@
 """Daily demand per store and product, with the days without sales filled in as zeros.
 
 Most cells of the day, store and product grid are zeros, so the grid is never shuffled or sorted.
-Only the days with sales are; they become one array per pair, as long as the calendar, and panel
-rows, lags and trailing means are read from that array by position.
+Only the days with sales are. They become one array of running totals per pair, as long as the
+calendar, and a day's quantity, lags and trailing means are each a difference of two elements.
 """
 
 import math
@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.functions.arithmetic import is_valid_amount, or_zero, ratio
+from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.calendar import DateRange, calendar_features
 from tillwise.functions.labels import named
 from tillwise.operators.sales import is_purchase, purchases
 from tillwise.session import concurrently
-from tillwise.sources.schemas import PAIR, TOTAL
+from tillwise.sources.schemas import PAIR
+from tillwise.sources.workspace import checkpoint
 
 DAY_KEY = ["sale_date", *PAIR]
 SERIES_LABELS = [*PAIR, "product_name", "category"]
@@ -59,8 +60,8 @@ def demand_measures() -> dict[str, Column]:
     """The five measures of a day's demand from its ``daily_totals``; 0 where there is no value."""
     return {
         "quantity": F.col("quantity"),
-        "revenue": or_zero("revenue").cast(TOTAL),
-        "profit": or_zero("profit").cast(TOTAL),
+        "revenue": or_zero("revenue"),
+        "profit": or_zero("profit"),
         "avg_discount": or_zero(ratio(F.col("discount_pct"), F.col("discounts"))),
         "promotion_rate": or_zero(ratio(F.col("promotion"), F.col("promotions"))),
     }
@@ -77,51 +78,61 @@ def assortment(stores: DataFrame, products: DataFrame, tiles: int) -> DataFrame:
     Stores are hashed into ``tiles`` and the catalogue is offered to each tile, so the join is
     spread evenly however large either table is.
     """
-    tiled = stores.select("store_id", F.pmod(F.hash("store_id"), F.lit(tiles)).alias("tile"))
-    tile = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("tile")
-    offered = products.select("product_id", "product_name", "category", tile)
+    tiled = stores.selectExpr("store_id", f"pmod(xxhash64(store_id), {tiles}) AS tile")
+    offered = products.selectExpr("*", f"explode(sequence(0L, {tiles - 1})) AS tile")
     return tiled.join(offered, "tile").select(SERIES_LABELS)
 
 
+def _units(start: str, end: str) -> str:
+    """SQL for the units sold from the day at offset ``start`` up to, but not on, that at ``end``."""
+    return f"(sold_before[{end}] - sold_before[{start}])"
+
+
 @dataclass(frozen=True)
 class DemandSeries:
-    """One row per pair, whose ``quantities`` array holds its units on each of ``days``."""
+    """One row per pair. ``sold_before[i]`` is what it sold on the first ``i`` of ``days``."""
 
     frame: DataFrame
     days: DateRange
 
-    @classmethod
-    def from_panel(cls, panel: DataFrame, days: DateRange) -> Self:
-        """Gather ``days`` from a stored panel or feature table, ignoring later rows.
+    def quantities(self) -> DataFrame:
+        """One row per pair, with the units of each day as the array ``quantities``."""
+        daily = f"transform(sequence(1, {len(self.days)}), day -> {_units('day - 1', 'day')})"
+        return self.frame.selectExpr(*SERIES_LABELS, f"{daily} AS quantities")
+
+    def panel(self) -> DataFrame:
+        """One row per day and pair."""
+        return self._one_row_per_day(self.days)
 
-        Reading the result fails unless every pair seen so far has exactly one finite,
-        non-negative quantity on each of the days. A pair that stopped earlier fails too.
+    def features(self, days: DateRange) -> DataFrame:
+        """The panel on ``days`` with calendar, lag and trailing-mean features.
+
+        Trailing means exclude the day itself, and average fewer days where fewer exist.
         """
-        # All days before the range collapse into one row per pair, with a null date.
-        day = F.when(days.covers("sale_date"), F.col("sale_date")).alias("day")
-        per_day = (
-            panel.where(F.col("sale_date") <= days.last)
-            .groupBy(*SERIES_LABELS, day)
-            .agg(F.count("*").alias("rows"), F.max("quantity").alias("quantity"))
-        )
-        in_range = F.col("day").isNotNull()
-        gathered = per_day.groupBy(PAIR).agg(
-            F.max_by("product_name", "day").alias("product_name"),
-            F.max_by("category", "day").alias("category"),
-            F.sort_array(F.collect_list(F.when(in_range, F.struct("day", "quantity")))).alias("seen"),
-            F.every(~in_range | ((F.col("rows") == 1) & is_valid_amount(F.col("quantity")))).alias(
-                "sound"
-            ),
-        )
-        complete = F.col("seen.day") == F.sequence(F.lit(days.first), F.lit(days.last))
-        problem = F.format_string(
-            f"incomplete or invalid history for store %s, product %s: need one finite, "
-            f"non-negative quantity on each day from {days.first} to {days.last}",
-            *PAIR,
+        if days and (self.days.offset(days.first) < WARM_UP_DAYS or days.last > self.days.last):
+            raise DataError(f"no features for {days.first} to {days.last} in this series")
+        lags = [
+            f"double({_units(f'offset - {lag}', f'offset - {lag - 1}')}) AS {name}"
+            for name, lag in LAGS.items()
+        ]
+        means = [
+            f"{_units(f'greatest(offset - {n}, 0)', 'offset')} / least(offset, {n}) AS {name}"
+            for name, n in TRAILING_MEANS.items()
+        ]
+        calendar = named(calendar_features(F.col("sale_date")))
+        return self._one_row_per_day(days, *calendar, *map(F.expr, lags + means))
+
+    def _one_row_per_day(self, days: DateRange, *derived: Column) -> DataFrame:
+        first, last = self.days.offset(days.first), self.days.offset(days.last)
+        # A sequence counts down when its bounds are reversed, so an empty range needs the filter.
+        rows = self.frame.where(F.lit(first <= last)).selectExpr(
+            "*", f"explode(sequence({first}, {last})) AS offset"
         )
-        quantities = F.when(complete & F.col("sound"), F.col("seen.quantity"))
-        checked = quantities.otherwise(F.raise_error(problem)).alias("quantities")
-        return cls(gathered.select(*SERIES_LABELS, checked), days)
+        values = [f"{_units('offset', 'offset + 1')} AS quantity"]
+        if "measures" in self.frame.columns:
+            values += [f"nvl(measures[offset].{name}, 0) AS {name}" for name in SIDE_MEASURES]
+        dated = rows.withColumn("sale_date", F.date_add(F.lit(self.days.first), "offset"))
+        return dated.select("sale_date", *SERIES_LABELS, *map(F.expr, values), *derived)
 
 
 @dataclass(frozen=True)
@@ -155,44 +166,23 @@ class Demand:
             needed = len(DateRange(days.first, self.period.last)) + WARM_UP_DAYS
             raise DataError(f"{purpose} needs {needed} days of sales, found {len(self.period)}")
 
-    def series(self, days: DateRange) -> DemandSeries:
-        """Each pair's quantities on ``days``. Only the sales of those days are read."""
-        quantities = F.slice("quantities", 1, len(days)).alias("quantities")
-        return DemandSeries(self._arrays(days).select(*SERIES_LABELS, quantities), days)
-
     def panel(self) -> DataFrame:
         """One row per day and pair with the five demand measures."""
-        return _one_row_per_day(self._arrays(self.period), self.period, self.period).select(
-            _panel_columns()
-        )
+        return self.series(self.period, measures=True).panel()
 
     def features(self, days: DateRange | None = None) -> DataFrame:
-        """The panel with calendar, lag and trailing-mean features, on some or all feature days.
-
-        Trailing means exclude the day itself, and average fewer days where fewer exist.
-        """
+        """The panel with the model features, on some or all of the feature days."""
         days = self.feature_days if days is None else days
-        history = DateRange(max(self.period.first, days.first - timedelta(LOOKBACK_DAYS)), days.last)
-        today, sold_before = F.col("offset"), F.col("sold_before")
-        lags = {name: F.col("quantities")[today - n].cast("double") for name, n in LAGS.items()}
-        means = {}
-        for name, length in TRAILING_MEANS.items():
-            available = F.least(today, F.lit(length))
-            means[name] = (sold_before[today] - sold_before[today - available]) / available
-        return _one_row_per_day(self._arrays(history), history, days).select(
-            *_panel_columns(), *named(calendar_features(F.col("sale_date")) | lags | means)
-        )
-
-    def model_inputs(self, days: DateRange) -> DataFrame:
-        """``features`` without the measures that no model reads."""
-        return self.features(days).drop(*SIDE_MEASURES)
+        start = max(self.period.first, days.first - timedelta(LOOKBACK_DAYS))
+        return self.series(DateRange(start, days.last), measures=True).features(days)
 
-    def _arrays(self, days: DateRange) -> DataFrame:
-        """Per listed pair, three arrays indexed by the offset of a day within ``days``.
+    def history(self, until: date | None = None) -> DemandSeries:
+        """The series from the first day, checkpointed for a job that reads it several times."""
+        series = self.series(DateRange(self.period.first, until or self.period.last))
+        return DemandSeries(checkpoint(series.frame), series.days)
 
-        ``quantities`` holds the day's units, ``sold_before`` the units of all earlier days and
-        ``measures`` the other measures, or null. Spark prunes the arrays that nobody reads.
-        """
+    def series(self, days: DateRange, *, measures: bool = False) -> DemandSeries:
+        """Each pair's units, and other ``measures``, on ``days``. Only those days are read."""
         parallelism = self.sales.sparkSession.sparkContext.defaultParallelism
         tasks = max(parallelism, math.ceil(self.pairs * len(days) / CELLS_PER_TASK))
         sold = daily_demand(self.sales.where(days.covers("sale_date"))).select(
@@ -202,47 +192,34 @@ class Demand:
             F.struct(*SIDE_MEASURES).alias("measures"),
         )
         # A closing row just past the last day marks a pair as listed and ends its final gap.
-        closing = assortment(self.stores, self.products, tasks).withColumns(
-            {"offset": F.lit(len(days)), "quantity": F.lit(0).cast("bigint")}
+        closing = assortment(self.stores, self.products, tasks)
+        rows = closing.withColumn("offset", F.lit(len(days))).unionByName(sold, True)
+        earlier_days = (
+            Window.partitionBy(PAIR).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
         )
-        by_day = Window.partitionBy(PAIR).orderBy("offset")
-        running_total = F.sum("quantity").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-        runs = (
-            sold.unionByName(closing, allowMissingColumns=True)
-            .repartition(tasks, *PAIR)
-            .withColumns(
-                {
-                    "gap": F.col("offset") - F.lag("offset", default=-1).over(by_day) - 1,
-                    "before": running_total - F.col("quantity"),
-                }
+        pairs = (
+            rows.repartition(tasks, *PAIR)
+            .withColumn("sold_before", or_zero(F.sum("quantity").over(earlier_days)))
+            .groupBy(PAIR)
+            .agg(
+                *[F.max(name).alias(name) for name in ("product_name", "category", "offset")],
+                _in_calendar_order("sold_before"),
+                _in_calendar_order("measures"),
             )
         )
-        arrays = runs.groupBy(PAIR).agg(
-            F.max("product_name").alias("product_name"),
-            F.max("category").alias("category"),
-            F.max("offset").alias("end"),
-            _fill_gaps(F.col("quantity"), F.lit(0).cast("bigint")).alias("quantities"),
-            _fill_gaps(F.col("before"), F.col("before")).alias("sold_before"),
-            _fill_gaps(F.col("measures"), F.lit(None)).alias("measures"),
+        dense = pairs.where(F.col("offset") == len(days)).select(
+            *SERIES_LABELS, _fill_gaps("sold_before", "day.value"), _fill_gaps("measures", "NULL")
         )
-        return arrays.where(F.col("end") == len(days))
-
-
-def _fill_gaps(value: Column, filler: Column) -> Column:
-    """Aggregate a pair's days in order, putting ``filler`` in the gap that precedes each."""
-    run = F.concat(F.array_repeat(filler, F.col("gap")), F.array(value))
-    return F.flatten(F.sort_array(F.collect_list(F.struct("offset", run.alias("run"))))["run"])
+        return DemandSeries(dense if measures else dense.drop("measures"), days)
 
 
-def _one_row_per_day(arrays: DataFrame, held: DateRange, wanted: DateRange) -> DataFrame:
-    offsets = F.sequence(F.lit(held.offset(wanted.first)), F.lit(held.offset(wanted.last)))
-    # A sequence counts down when its bounds are reversed, so an empty range needs the filter.
-    rows = arrays.where(F.lit(bool(wanted))).withColumn("offset", F.explode(offsets))
-    return rows.withColumn("sale_date", F.date_add(F.lit(held.first), "offset"))
+def _in_calendar_order(column: str) -> Column:
+    """Aggregate a pair's rows, at most one per day, into a list of ``offset`` and ``value``."""
+    return F.expr(f"sort_array(collect_list(struct(offset, {column} AS value))) AS {column}")
 
 
-def _panel_columns() -> list[Column | str]:
-    today = F.col("offset")
-    measures = {name: or_zero(F.col("measures")[today][name]) for name in SIDE_MEASURES}
-    quantity = F.col("quantities")[today].alias("quantity")
-    return ["sale_date", *SERIES_LABELS, quantity, *named(measures)]
+def _fill_gaps(days: str, filler: str) -> Column:
+    """Turn such a list into an array by offset, with ``filler`` in the gap before each ``day``."""
+    gap = f"day.offset - nvl(get({days}, i - 1).offset, -1) - 1"
+    run = f"concat(array_repeat({filler}, {gap}), array(day.value))"
+    return F.expr(f"flatten(transform({days}, (day, i) -> {run})) AS {days}")

@@ -14,7 +14,7 @@ from tillwise.errors import DataError
 from tillwise.functions.arithmetic import percent, ratio, round_double
 from tillwise.functions.calendar import DateRange
 from tillwise.functions.labels import named, translate
-from tillwise.operators.demand import SERIES_LABELS
+from tillwise.operators.demand import SERIES_LABELS, Demand
 from tillwise.operators.forecasting import SCORED_HORIZONS, WEEK
 from tillwise.operators.ordering import number_few, top
 from tillwise.operators.slices import totals_by_slice
@@ -44,33 +44,27 @@ class Split:
         return self.training.last
 
 
-def _split_at(feature_days: DateRange, testing: DateRange) -> Split:
-    training = feature_days.before(testing.first)
-    if not training or not testing:
-        raise DataError(
-            f"{len(feature_days)} feature days leave no training or no test rows "
-            f"for {testing.first} to {testing.last}"
-        )
-    return Split(training, testing)
+def _split(demand: Demand, test_days: int, days_from_end: int) -> Split:
+    testing = DateRange.ending(demand.period.last - timedelta(days_from_end), test_days)
+    if not testing or not demand.pairs:
+        raise DataError("the split has no rows to test on")
+    demand.require_feature_days(testing.skip(-1), "a split with training rows")
+    return Split(demand.feature_days.before(testing.first), testing)
 
 
-def holdout_split(feature_days: DateRange, holdout_days: int = HOLDOUT_DAYS) -> Split:
-    """Hold out the last days. Raises ``DataError`` if nothing is left to train on."""
-    return _split_at(feature_days, DateRange.ending(feature_days.last, holdout_days))
+def holdout_split(demand: Demand, holdout_days: int = HOLDOUT_DAYS) -> Split:
+    """Hold out the last days. Raises ``DataError`` if either side would be empty."""
+    return _split(demand, holdout_days, 0)
 
 
 def rolling_folds(
-    feature_days: DateRange,
-    folds: int = FOLDS,
-    fold_days: int = FOLD_DAYS,
-    holdout_days: int = HOLDOUT_DAYS,
+    demand: Demand, folds: int = FOLDS, fold_days: int = FOLD_DAYS, holdout_days: int = HOLDOUT_DAYS
 ) -> dict[int, Split]:
     """Consecutive splits, numbered from 1, of which the last ends where the holdout begins."""
-    splits = {}
-    for fold in range(1, folds + 1):
-        end = feature_days.last - timedelta(holdout_days + (folds - fold) * fold_days)
-        splits[fold] = _split_at(feature_days, DateRange.ending(end, fold_days))
-    return splits
+    return {
+        fold: _split(demand, fold_days, holdout_days + (folds - fold) * fold_days)
+        for fold in range(1, folds + 1)
+    }
 
 
 def validation_days(folds: Mapping[int, Split]) -> DateRange:
@@ -178,8 +172,8 @@ def rounded_predictions(scored: DataFrame) -> DataFrame:
 
 def actual_vs_predicted(predictions: DataFrame, days: int = 30) -> DataFrame:
     """Daily sums of ``rounded_predictions`` on their last days, per store and product name slice."""
-    last_day = predictions.agg(F.max("sale_date")).scalar()
-    recent = predictions.where(F.col("sale_date") > F.date_sub(last_day, days))
+    day_before = predictions.agg(F.date_sub(F.max("sale_date"), days)).scalar()
+    recent = predictions.where(F.col("sale_date") > day_before)
     totals = {
         "quantity": F.sum("quantity"),
         "predicted_quantity": F.sum(F.col("predicted_quantity").cast(TOTAL)),

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.functions.arithmetic import at_least_zero, is_finite, round_double
-from tillwise.functions.calendar import calendar_features
-from tillwise.operators.demand import LAGS, TRAILING_MEANS, DemandSeries
+from tillwise.functions.arithmetic import at_least_zero, is_finite, is_valid_amount, round_double
+from tillwise.functions.calendar import DateRange, calendar_features
+from tillwise.operators.demand import LAGS, SERIES_LABELS, TRAILING_MEANS, DemandSeries
 from tillwise.sources.schemas import FORECAST, PAIR
 from tillwise.sources.workspace import checkpoint
 
@@ -45,7 +45,8 @@ def origins(series: DemandSeries, cutoffs: Sequence[date], history_days: int) ->
     known = F.datediff("as_of_date", F.lit(series.days.first)) + 1
     history = F.slice("quantities", known - history_days + 1, history_days)
     return (
-        series.frame.withColumn("as_of_date", F.explode(F.lit(list(cutoffs))))
+        series.quantities()
+        .withColumn("as_of_date", F.explode(F.lit(list(cutoffs))))
         .withColumns(
             {
                 "history": history.cast("array<double>"),
@@ -56,6 +57,41 @@ def origins(series: DemandSeries, cutoffs: Sequence[date], history_days: int) ->
     )
 
 
+def origins_from_panel(panel: DataFrame, cutoff: date, history_days: int) -> DataFrame:
+    """Like ``origins``, from a stored panel or feature table. Rows after the cutoff are ignored.
+
+    Reading the result fails unless every pair seen so far has exactly one finite, non-negative
+    quantity on each of its history days. A pair that stopped earlier fails too.
+    """
+    days = DateRange.ending(cutoff, history_days)
+    # All days before the history collapse into one row per pair, with a null date.
+    day = F.when(days.covers("sale_date"), F.col("sale_date")).alias("day")
+    per_day = (
+        panel.where(F.col("sale_date") <= cutoff)
+        .groupBy(*SERIES_LABELS, day)
+        .agg(F.when(F.count("*") == 1, F.max("quantity").cast("double")).alias("quantity"))
+    )
+    in_history = F.when(F.isnotnull("day"), F.struct("day", "quantity"))
+    pairs = per_day.groupBy(PAIR).agg(
+        F.max_by("product_name", "day").alias("product_name"),
+        F.max_by("category", "day").alias("category"),
+        F.sort_array(F.collect_list(in_history)).alias("seen"),
+    )
+    complete = F.col("seen.day") == F.sequence(F.lit(days.first), F.lit(days.last))
+    sound = complete & F.forall("seen.quantity", is_valid_amount)
+    problem = F.format_string(
+        "incomplete or invalid history for store %s, product %s: need one finite, "
+        f"non-negative quantity on each day from {days.first} to {days.last}",
+        *PAIR,
+    )
+    return pairs.select(
+        *SERIES_LABELS,
+        F.lit(cutoff).alias("as_of_date"),
+        F.when(sound, F.col("seen.quantity")).otherwise(F.raise_error(problem)).alias("history"),
+        F.array().cast("array<bigint>").alias("actuals"),
+    )
+
+
 def _trailing_mean(history: Column, days: int) -> Column:
     return F.aggregate(F.slice(history, -days, days), F.lit(0.0), lambda a, b: a + b) / days
 

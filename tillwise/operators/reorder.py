@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import at_least_zero, ceil_ratio, percent, round_ratio
+from tillwise.functions.arithmetic import at_least_zero, ceil_ratio, percent
 from tillwise.functions.labels import at_reorder_level, near_reorder_level, priority, translate
 from tillwise.operators.ordering import number_rows, top
 from tillwise.operators.slices import totals_by_slice
@@ -56,7 +56,7 @@ def recommend(cover: DataFrame) -> DataFrame:
         .when(near_reorder_level(), "WATCH")
         .otherwise("OK")
     )
-    amounts = {name: round_ratio(x, F.lit(RECENT_DAYS), 2) for name, x in thirtieths.items()}
+    amounts = {name: F.round(x / RECENT_DAYS, 2) for name, x in thirtieths.items()}
     decision = {
         "recommended_reorder_qty": F.when(dormant_and_low, 0).otherwise(at_least_zero(shortfall)),
         "inventory_action": action,

@@ -36,9 +36,9 @@ def purchases(sales: DataFrame, *ids: str) -> DataFrame:
     return drop_resends(sales.where(is_purchase()), *ids)
 
 
-def last_purchase_day(sales: DataFrame) -> Column:
-    """The latest day with a purchase, as a subquery that Spark evaluates once."""
-    return sales.where(is_purchase()).agg(F.max("sale_date")).scalar()
+def last_purchase_day(sales: DataFrame, days_before: int = 0) -> Column:
+    """The latest day with a purchase, or a day before it, as a subquery that filters a scan."""
+    return sales.where(is_purchase()).agg(F.date_sub(F.max("sale_date"), days_before)).scalar()
 
 
 def promotion_flag() -> Column:

@@ -58,7 +58,7 @@ def reorder_alerts(statuses: DataFrame) -> DataFrame:
 
 def recent_demand(sales: DataFrame) -> DataFrame:
     """Units per pair that sold in the 30 days up to the chain's latest purchase."""
-    recent = sales.where(F.col("sale_date") > F.date_sub(last_purchase_day(sales), RECENT_DAYS))
+    recent = sales.where(F.col("sale_date") > last_purchase_day(sales, RECENT_DAYS))
     return purchases(recent, *PAIR).groupBy(PAIR).agg(F.sum("quantity").alias("units_last_30_days"))
 
 

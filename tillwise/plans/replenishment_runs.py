@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import DateRange
 from tillwise.models.poisson import fit_poisson
 from tillwise.operators import forecasting, risk
-from tillwise.operators.demand import LOOKBACK_DAYS, DemandSeries
+from tillwise.operators.demand import LOOKBACK_DAYS
 from tillwise.plans.job import Job, demand_of
 from tillwise.plans.stock_planning import save_plan, save_risk
 from tillwise.sources.releases import Draft
@@ -36,8 +36,7 @@ def _run_stages(job: Job, name: str, history_days: int, forecaster: Forecaster)
 
     def build_forecast(draft: Draft) -> None:
         features = saved_features.read("features")
-        series = DemandSeries.from_panel(features, DateRange.ending(last_day, history_days))
-        starts = forecasting.origins(series, [last_day], history_days)
+        starts = forecasting.origins_from_panel(features, last_day, history_days)
         draft.write("forecast", forecasting.snapshot(forecaster(features, starts)))
 
     forecast = job.stage(f"{name}/forecast", build_forecast).read("forecast")

@@ -113,7 +113,7 @@ def awkward_chain(seed: int = 7, days: int = 230) -> dict[str, list]:
         ("", None, None),
         ("S9", "Never Opened", "East"),
     ]
-    names = ["Tea", "Tea", "tea ", "All", "Ünï \U0001f35e", "Ünï Ａ", "", "Free", "Blank", "Rare"]
+    names = ["Tea", "Tea", "tea ", "All", "Ünï \U0001f35e", "Ünï \uff21", "", "Free", "Blank", "Rare"]
     names += ["Line\r\nbreak", "Back\\slash", "Unsold"]
     categories = ["Drinks", "Drinks", "All", "Bakery", "Z", "Z", "a", "Gifts", "Void", "Season"]
     categories += ["B", "C", "D"]

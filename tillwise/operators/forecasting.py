@@ -5,7 +5,7 @@ on that date. A method adds a ``path`` array of predictions, and the paths becom
 Pairs never meet, so nothing here shuffles.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,7 @@ WEEK = 7
 ROLLING_MEAN = "Recursive Rolling-7"
 SEASONAL_NAIVE = "Seasonal Naive-7"
 ZERO = "Zero Forecast"
+BASELINE_METHODS = (ROLLING_MEAN, SEASONAL_NAIVE, ZERO)
 
 
 def check_horizon(horizon: int) -> None:
@@ -50,7 +51,7 @@ def origins(series: DemandSeries, cutoffs: Sequence[date], history_days: int) ->
         .withColumns(
             {
                 "history": history.cast("array<double>"),
-                "actuals": F.slice("quantities", known + 1, len(series.days)),
+                "actuals": F.slice("quantities", known + 1, max(SCORED_HORIZONS)),
             }
         )
         .drop("quantities")
@@ -103,52 +104,56 @@ def next_day_features(history: Column, day: Column) -> dict[str, Column]:
     return calendar_features(day) | lags | means
 
 
-def _daily_rows(starts: DataFrame, path: Column, model: str) -> DataFrame:
-    """One row per forecast day. Reading a quantity that is not finite fails the job."""
-    problem = F.format_string(f"{model} is not finite for store %s, product %s", *PAIR)
+def _daily_rows(starts: DataFrame, paths: Mapping[str, Column]) -> DataFrame:
+    """One row per model and day of its path. Reading a quantity that is not finite fails."""
+    by_model = F.map_from_arrays(F.lit(list(paths)), F.array(*paths.values()))
+    problem = F.format_string("%s is not finite for store %s, product %s", "model", *PAIR)
     quantity = F.when(is_finite(F.col("predicted")), F.col("predicted"))
-    days = starts.select("*", F.posexplode(path).alias("step", "predicted")).withColumns(
-        {
-            "horizon_day": F.col("step") + 1,
-            "forecast_date": F.date_add("as_of_date", F.col("step") + 1),
-            "forecast_quantity": quantity.otherwise(F.raise_error(problem)),
-            "model": F.lit(model),
-        }
+    days = (
+        starts.select("*", F.explode(by_model).alias("model", "path"))
+        .select("*", F.posexplode("path").alias("step", "predicted"))
+        .withColumns(
+            {
+                "horizon_day": F.col("step") + 1,
+                "forecast_date": F.date_add("as_of_date", F.col("step") + 1),
+                "forecast_quantity": quantity.otherwise(F.raise_error(problem)),
+            }
+        )
     )
     return days.select(*FORECAST.names, F.get("actuals", "step").alias("actual_quantity"))
 
 
+def _clipped(prediction: Column) -> Column:
+    """At least 0, or NaN if it is not finite, which clipping must not hide."""
+    return F.when(is_finite(prediction), at_least_zero(prediction)).otherwise(float("nan"))
+
+
 def _recursive_path(predict: Callable[[Column, Column], Column], horizon: int) -> Column:
-    """Fold ``predict(history, day)`` over the horizon, appending each clipped prediction."""
+    """Fold ``predict(history, day)`` over the horizon, appending each prediction to the history."""
     check_horizon(horizon)
 
     def extend(history: Column, step: Column) -> Column:
-        predicted = F.array(predict(history, F.date_add("as_of_date", step)).cast("double"))
-        return F.concat(history, F.transform(predicted, at_least_zero))
+        return F.concat(history, F.array(predict(history, F.date_add("as_of_date", step))))
 
     steps = F.sequence(F.lit(1), F.lit(horizon))
     return F.slice(F.aggregate(steps, F.col("history"), extend), -horizon, horizon)
 
 
-def rolling_mean_forecast(starts: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each day is the mean of the seven values before it, earlier forecasts included."""
-    path = _recursive_path(lambda history, _: _trailing_mean(history, WEEK), horizon)
-    return _daily_rows(starts, path, ROLLING_MEAN)
-
-
-def seasonal_naive_forecast(starts: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Each day repeats the last observed quantity on the same weekday."""
-    path = _recursive_path(lambda history, _: F.element_at(history, -WEEK), horizon)
-    return _daily_rows(starts, path, SEASONAL_NAIVE)
-
-
-def zero_forecast(starts: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """No demand at all: the yardstick that is hard to beat on MAE when most days sell nothing."""
-    check_horizon(horizon)
-    return _daily_rows(starts, F.array_repeat(F.lit(0.0), horizon), ZERO)
-
+def baseline_forecasts(
+    starts: DataFrame, methods: Sequence[str] = BASELINE_METHODS, horizon: int = HORIZON
+) -> DataFrame:
+    """Forecast with any of the methods that need no model, all in one pass.
 
-BASELINE_METHODS = (rolling_mean_forecast, seasonal_naive_forecast, zero_forecast)
+    The rolling method predicts the mean of the seven values before a day, earlier forecasts
+    included, and the seasonal one repeats the last week. Predicting zero is the yardstick that is
+    hard to beat on MAE when most days sell nothing.
+    """
+    rules = {
+        ROLLING_MEAN: lambda history, day: _trailing_mean(history, WEEK),
+        SEASONAL_NAIVE: lambda history, day: F.element_at(history, -WEEK),
+        ZERO: lambda history, day: F.lit(0.0),
+    }
+    return _daily_rows(starts, {name: _recursive_path(rules[name], horizon) for name in methods})
 
 
 def formula_forecast(
@@ -158,8 +163,12 @@ def formula_forecast(
     horizon: int = HORIZON,
 ) -> DataFrame:
     """Forecast, in a single pass, with a model that is an expression of the numeric features."""
-    path = _recursive_path(lambda history, day: formula(next_day_features(history, day)), horizon)
-    return _daily_rows(starts, path, model)
+
+    def predict(history: Column, day: Column) -> Column:
+        # As the element of an array, the formula is evaluated once however often it is tested.
+        return F.transform(F.array(formula(next_day_features(history, day))), _clipped)[0]
+
+    return _daily_rows(starts, {model: _recursive_path(predict, horizon)})
 
 
 def model_forecast(
@@ -177,10 +186,10 @@ def model_forecast(
     state = starts
     for step in range(1, horizon + 1):
         features = next_day_features(F.col("history"), F.date_add("as_of_date", step))
-        extended = F.array_append("history", at_least_zero(F.col("predicted_quantity")))
+        extended = F.array_append("history", _clipped(F.col("predicted_quantity")))
         scored = predict(state.withColumns(features)).withColumn("history", extended)
         state = checkpoint(scored.select(starts.columns))
-    return _daily_rows(state, F.slice("history", -horizon, horizon), model)
+    return _daily_rows(state, {model: F.slice("history", -horizon, horizon)})
 
 
 def snapshot(forecast: DataFrame, *, keep_unrounded: bool = False) -> DataFrame:

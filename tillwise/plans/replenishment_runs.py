@@ -54,7 +54,7 @@ def sales_to_replenishment(
         Job(spark, input_dir, output_dir),
         "sales_to_replenishment",
         forecasting.WEEK,
-        lambda _, starts: forecasting.rolling_mean_forecast(starts),
+        lambda _, starts: forecasting.baseline_forecasts(starts, [forecasting.ROLLING_MEAN]),
     )
 
 

@@ -12,6 +12,7 @@ FORMATS = ("parquet", "csv", "json")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,14 +20,12 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
 
-READ_OPTIONS = {
-    "parquet": {},
-    # Spark reads an unquoted empty field as null whatever the null marker is. A marker that no
-    # file can hold stops it from also turning "" into null.
-    "csv": _CSV_DIALECT
-    | {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"},
-    "json": {"mode": "FAILFAST"},
-}
+# Spark reads an unquoted empty field as null whatever the null marker is. A marker that no file
+# holds stops it from also turning "" into null.
+_CSV_READING = {"multiLine": True, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
+_STRICT = {"mode": "FAILFAST"}
+
+READ_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _CSV_READING | _STRICT, "json": _STRICT}
 
 
 def write_files(

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.functions.calendar import DateRange
+from tillwise.operators.demand import SERIES_LABELS, DemandSeries
 from tillwise.sources.schemas import TILL_SALES
 from tillwise.sources.tables import SCHEMAS
 from tillwise.sources.workspace import small_frame
@@ -97,6 +100,17 @@ def simple_masters() -> dict[str, list]:
     }
 
 
+def series_of(spark: SparkSession, quantities: dict[tuple[str, str], list[int]]) -> DemandSeries:
+    """Series that end on ``LAST_DAY``. A product's category is the first letter of its id."""
+    rows = [
+        (store, product, product, product[0], [0, *accumulate(map(int, sold))])
+        for (store, product), sold in quantities.items()
+    ]
+    schema = f"{' string, '.join(SERIES_LABELS)} string, sold_before array<bigint>"
+    days = DateRange.ending(LAST_DAY, len(rows[0][-1]) - 1)
+    return DemandSeries(frame(spark, schema, rows), days, len(rows))
+
+
 def awkward_chain(seed: int = 7, days: int = 230) -> dict[str, list]:
     """All eight tables, with every kind of odd row that the feed's rules allow.
 

@@ -26,6 +26,15 @@ class DateRange:
         """The ``days`` days up to and including ``last``."""
         return cls(last - timedelta(days - 1), last)
 
+    @classmethod
+    def fromisoformat(cls, text: str) -> Self:
+        """Read what ``isoformat`` wrote."""
+        return cls(*map(date.fromisoformat, text.split("/")))
+
+    def isoformat(self) -> str:
+        """The range as an ISO 8601 interval, such as 2026-01-01/2026-01-31."""
+        return f"{self.first}/{self.last}"
+
     def __len__(self) -> int:
         return max(0, self.offset(self.last) + 1)
 

@@ -13,13 +13,14 @@ from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.labels import translate
 from tillwise.models.batches import Batches, matrix, sum_over_partitions
-from tillwise.models.cells import squared_distances, summarise
+from tillwise.models.cells import summarise
 from tillwise.sources.schemas import LONG, REAL, schema_of
 from tillwise.sources.workspace import small_frame
 
 # Every point meets every group, so the measure is meant for few groups. This bounds the summary.
 MAX_GROUPS = 200
-DISTANCES_AT_ONCE = 100_000
+DISTANCES_AT_ONCE = 60_000
+ROUNDING_NOISE = 1e-5
 
 
 def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group: str) -> DataFrame:
@@ -53,12 +54,10 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
 
     def score_sums(batches: Batches) -> np.ndarray:
         total = np.zeros(len(sizes))
-        step = max(1, DISTANCES_AT_ONCE // len(summary.value))
         for batch in batches:
-            rows, groups = matrix(batch, coordinates), np.asarray(batch["group"])
-            for part in (slice(start, start + step) for start in range(0, len(batch), step)):
-                scores = _scores(rows[part], groups[part], summary.value, np.array(sizes))
-                total += np.bincount(groups[part], scores, len(sizes))
+            groups = np.asarray(batch["group"])
+            scores = _scores(matrix(batch, coordinates), groups, summary.value, np.array(sizes))
+            total += np.bincount(groups, scores, len(sizes))
         return total
 
     sums = sum_over_partitions(indexed, score_sums)
@@ -73,16 +72,25 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
 
 def _scores(rows: np.ndarray, groups: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each row's silhouette, with distances to a group taken from the group's cells."""
-    (cell_group, weight, variance), centroids = cells[:, :3].T, cells[:, 3:]
+    (cell_group, weight, variance), centroids = cells[:, :3].T.copy(), cells[:, 3:]
     # Only the spread across the line of sight lengthens the mean distance to a cell's points.
     across = variance * (1 - 1 / rows.shape[1])
-    distances = np.sqrt(squared_distances(rows, centroids) + across) * weight
-    totals = np.add.reduceat(distances, np.searchsorted(cell_group, np.arange(len(sizes))), axis=1)
+    # One matrix product gives |row|^2 - 2 row . centroid + |centroid|^2 + across for all of them.
+    left = np.column_stack([np.square(rows).sum(axis=1), -2 * rows, np.ones(len(rows))])
+    right = np.vstack([np.ones(len(cells)), centroids.T, np.square(centroids).sum(axis=1) + across])
+    starts = np.searchsorted(cell_group, np.arange(len(sizes)))
+    totals = np.empty((len(rows), len(sizes)))
+    step = max(1, DISTANCES_AT_ONCE // len(cells))
+    for first in range(0, len(rows), step):
+        distances = left[first : first + step] @ right
+        np.sqrt(np.abs(distances, out=distances), out=distances)
+        distances *= weight
+        totals[first : first + step] = np.add.reduceat(distances, starts, axis=1)
 
     own = np.arange(len(rows)), groups
     within = totals[own] / np.maximum(sizes[groups] - 1, 1)
     totals[own] = np.inf
     between = (totals / sizes).min(axis=1)
     larger = np.maximum(within, between)
-    defined = (sizes[groups] > 1) & (larger > 1e-9)
+    defined = (sizes[groups] > 1) & (larger > ROUNDING_NOISE)
     return np.divide(between - within, larger, out=np.zeros(len(rows)), where=defined)

@@ -5,8 +5,7 @@ Only the days with sales are. They become one array of running totals per pair,
 calendar, and a day's quantity, lags and trailing means are each a difference of two elements.
 """
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Self
 
@@ -18,7 +17,7 @@ from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.calendar import DateRange, calendar_features
 from tillwise.functions.labels import named
 from tillwise.operators.sales import is_purchase, purchases
-from tillwise.session import concurrently
+from tillwise.session import concurrently, tasks_for
 from tillwise.sources.schemas import PAIR
 from tillwise.sources.workspace import checkpoint
 
@@ -35,7 +34,6 @@ LOOKBACK_DAYS = max(TRAILING_MEANS.values())
 CATEGORICAL_FEATURES = ("store_id", "product_id", "category")
 NUMERIC_FEATURES = ("day_of_week", "month", "quarter", "year", "is_weekend", *LAGS, *TRAILING_MEANS)
 
-CELLS_PER_TASK = 4_000_000
 NO_DAYS = DateRange.ending(date(1970, 1, 1), 0)
 
 
@@ -94,6 +92,23 @@ class DemandSeries:
 
     frame: DataFrame
     days: DateRange
+    pairs: int
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks to spread the pairs over."""
+        return tasks_for(self.frame.sparkSession, self.pairs * len(self.days))
+
+    def training_rows(self, days: DateRange) -> int:
+        """The number of feature rows on ``days``. Raises ``DataError`` if there are none."""
+        self._require_features(days)
+        if not days or not self.pairs:
+            raise DataError("there are no training rows")
+        return self.pairs * len(days)
+
+    def _require_features(self, days: DateRange) -> None:
+        if days and (self.days.offset(days.first) < WARM_UP_DAYS or days.last > self.days.last):
+            raise DataError(f"no features for {days.first} to {days.last} in this series")
 
     def quantities(self) -> DataFrame:
         """One row per pair, with the units of each day as the array ``quantities``."""
@@ -109,8 +124,7 @@ class DemandSeries:
 
         Trailing means exclude the day itself, and average fewer days where fewer exist.
         """
-        if days and (self.days.offset(days.first) < WARM_UP_DAYS or days.last > self.days.last):
-            raise DataError(f"no features for {days.first} to {days.last} in this series")
+        self._require_features(days)
         lags = [
             f"double({_units(f'offset - {lag}', f'offset - {lag - 1}')}) AS {name}"
             for name, lag in LAGS.items()
@@ -179,12 +193,11 @@ class Demand:
     def history(self, until: date | None = None) -> DemandSeries:
         """The series from the first day, checkpointed for a job that reads it several times."""
         series = self.series(DateRange(self.period.first, until or self.period.last))
-        return DemandSeries(checkpoint(series.frame), series.days)
+        return replace(series, frame=checkpoint(series.frame))
 
     def series(self, days: DateRange, *, measures: bool = False) -> DemandSeries:
         """Each pair's units, and other ``measures``, on ``days``. Only those days are read."""
-        parallelism = self.sales.sparkSession.sparkContext.defaultParallelism
-        tasks = max(parallelism, math.ceil(self.pairs * len(days) / CELLS_PER_TASK))
+        tasks = tasks_for(self.sales.sparkSession, self.pairs * len(days))
         sold = daily_demand(self.sales.where(days.covers("sale_date"))).select(
             *PAIR,
             F.datediff("sale_date", F.lit(days.first)).alias("offset"),
@@ -210,7 +223,7 @@ class Demand:
         dense = pairs.where(F.col("offset") == len(days)).select(
             *SERIES_LABELS, _fill_gaps("sold_before", "day.value"), _fill_gaps("measures", "NULL")
         )
-        return DemandSeries(dense if measures else dense.drop("measures"), days)
+        return DemandSeries(dense if measures else dense.drop("measures"), days, self.pairs)
 
 
 def _in_calendar_order(column: str) -> Column:

@@ -148,12 +148,13 @@ def baseline_forecasts(
     included, and the seasonal one repeats the last week. Predicting zero is the yardstick that is
     hard to beat on MAE when most days sell nothing.
     """
-    rules = {
-        ROLLING_MEAN: lambda history, day: _trailing_mean(history, WEEK),
-        SEASONAL_NAIVE: lambda history, day: F.element_at(history, -WEEK),
-        ZERO: lambda history, day: F.lit(0.0),
+    weeks = F.array_repeat(F.slice("history", -WEEK, WEEK), horizon // WEEK + 1)
+    paths = {
+        ROLLING_MEAN: _recursive_path(lambda history, _: _trailing_mean(history, WEEK), horizon),
+        SEASONAL_NAIVE: F.slice(F.flatten(weeks), 1, horizon),
+        ZERO: F.array_repeat(F.lit(0.0), horizon),
     }
-    return _daily_rows(starts, {name: _recursive_path(rules[name], horizon) for name in methods})
+    return _daily_rows(starts, {name: paths[name] for name in methods})
 
 
 def formula_forecast(

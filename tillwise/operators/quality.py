@@ -90,22 +90,24 @@ def raw_checks(
     return stack(results).drop("rows_checked")
 
 
-def orphan_ids(
-    rows: DataFrame, source_table: str, row_key: list[str], masters: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Each null or unknown id in ``rows``, with the number of distinct rows that carry it."""
-    orphans = stack(
+def orphan_rows(rows: DataFrame, row_key: list[str], masters: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_key`` of each row with a null or unknown id, beside ``id_column`` and ``id_value``."""
+    return stack(
         rows.join(master, f"{entity}_id", "left_anti").select(
-            F.lit(source_table).alias("source_table"),
-            F.lit(f"{entity}_id").alias("id_column"),
-            F.col(f"{entity}_id").alias("id_value"),
-            *row_key,
+            *row_key, F.lit(f"{entity}_id").alias("id_column"), F.col(f"{entity}_id").alias("id_value")
         )
         for entity, master in masters.items()
         if f"{entity}_id" in rows.columns
     )
-    per_id = orphans.groupBy("source_table", "id_column", "id_value")
-    return per_id.agg(F.count_distinct(*row_key).alias("row_count"))
+
+
+def orphan_ids(
+    rows: DataFrame, source_table: str, row_key: list[str], masters: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each null or unknown id in ``rows``, with the number of distinct rows that carry it."""
+    per_id = orphan_rows(rows, row_key, masters).groupBy("id_column", "id_value")
+    counted = per_id.agg(F.count_distinct(*row_key).alias("row_count"))
+    return counted.select(F.lit(source_table).alias("source_table"), "*")
 
 
 def arithmetic_audit(sales: DataFrame) -> DataFrame:

@@ -103,12 +103,12 @@ def refresh_features(job: Job, sales: DataFrame, delivery: DataFrame) -> DataFra
     """
     now = Demand.measure(sales, job.tables.stores, job.tables.products)
     month = month_start("sale_date")
-    period = [now.period.first.isoformat(), now.period.last.isoformat()]
+    period = now.period.isoformat()
     with job.dataset("demand_feature_store").publish(incremental=True, period=period) as draft:
         if "features" not in draft.tables:
             stored = draft.write_partitions("features", now.features(), month)
             return stored.withColumn("change_type", F.lit("new"))
-        before = DateRange(*map(date.fromisoformat, draft.notes["period"]))
+        before = DateRange.fromisoformat(draft.notes["period"])
         changes = draft.write(
             "last_changes", changed_features(now, draft.read("features"), before, delivery)
         )

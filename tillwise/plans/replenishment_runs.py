@@ -5,7 +5,7 @@ saved stage, unless the input files have changed in the meantime.
 """
 
 from collections.abc import Callable
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,58 +13,64 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import DateRange
 from tillwise.models.poisson import fit_poisson
 from tillwise.operators import forecasting, risk
-from tillwise.operators.demand import LOOKBACK_DAYS
+from tillwise.operators.demand import LOOKBACK_DAYS, WARM_UP_DAYS, DemandSeries
+from tillwise.operators.forecasting import ROLLING_MEAN, WEEK, origins_from_panel
 from tillwise.plans.job import Job, demand_of
 from tillwise.plans.stock_planning import save_plan, save_risk
 from tillwise.sources.releases import Draft
+from tillwise.sources.workspace import checkpoint
 
-Forecaster = Callable[[DataFrame, DataFrame], DataFrame]
+Forecaster = Callable[[DemandSeries, DataFrame], DataFrame]
 
 
-def _run_stages(job: Job, name: str, history_days: int, forecaster: Forecaster) -> DataFrame:
-    """``forecaster`` gets the saved features and the origins at their last day."""
+def _save_features(job: Job, draft: Draft) -> None:
+    job.tables.require("pos_sales", "stores", "products", "inventory")
+    demand = demand_of(job.tables)
+    # A chain that has only just opened sold nothing before, so it still has a week of features.
+    days = DateRange.ending(demand.period.last, max(len(demand.period), WARM_UP_DAYS + WEEK))
+    series = demand.series(days, measures=True)
+    series = replace(series, frame=checkpoint(series.frame))
+    features = series.features(days.skip(WARM_UP_DAYS))
+    draft.write_all({"features": features, "series": series.frame.drop("measures")})
+    draft.notes.update(days=days.isoformat(), pairs=series.pairs)
 
-    def build_features(draft: Draft) -> None:
-        job.tables.require("pos_sales", "stores", "products", "inventory")
-        demand = demand_of(job.tables)
-        demand.require_feature_days(DateRange.ending(demand.period.last, history_days), name)
-        draft.write("features", demand.features())
-        draft.notes["last_day"] = demand.period.last.isoformat()
 
-    saved_features = job.stage(f"{name}/features", build_features)
-    last_day = date.fromisoformat(saved_features.notes["last_day"])
+def _run_stages(job: Job, name: str, forecaster: Forecaster) -> DataFrame:
+    saved = job.stage(f"{name}/features", lambda draft: _save_features(job, draft))
+    days = DateRange.fromisoformat(saved.notes["days"])
 
-    def build_forecast(draft: Draft) -> None:
-        features = saved_features.read("features")
-        starts = forecasting.origins_from_panel(features, last_day, history_days)
-        draft.write("forecast", forecasting.snapshot(forecaster(features, starts)))
+    def save_forecast(draft: Draft) -> None:
+        series = DemandSeries(saved.read("series"), days, saved.notes["pairs"])
+        draft.write("forecast", forecasting.snapshot(forecaster(series, saved.read("features"))))
 
-    forecast = job.stage(f"{name}/forecast", build_forecast).read("forecast")
-    matched = risk.match_stock_to_forecast(job.tables.inventory, forecast, as_of=F.lit(last_day))
+    forecast = job.stage(f"{name}/forecast", save_forecast).read("forecast")
+    matched = risk.match_stock_to_forecast(job.tables.inventory, forecast, as_of=F.lit(days.last))
     saved_risk = job.stage(f"{name}/risk", lambda draft: save_risk(draft, matched))
     saved_plan = job.stage(f"{name}/plan", lambda draft: save_plan(draft, saved_risk))
     return saved_plan.read("plan").drop("planning_reason", "snapshot_date")
 
 
+def _rolling_forecast(series: DemandSeries, features: DataFrame) -> DataFrame:
+    starts = origins_from_panel(features, series.days.last, WEEK)
+    return forecasting.baseline_forecasts(starts, [ROLLING_MEAN])
+
+
+def _poisson_forecast(series: DemandSeries, features: DataFrame) -> DataFrame:
+    starts = checkpoint(origins_from_panel(features, series.days.last, LOOKBACK_DAYS))
+    return fit_poisson(series, series.days.skip(WARM_UP_DAYS)).forecast(starts)
+
+
 def sales_to_replenishment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Plan replenishment from raw sales, forecasting with the recursive seven-day mean."""
-    return _run_stages(
-        Job(spark, input_dir, output_dir),
-        "sales_to_replenishment",
-        forecasting.WEEK,
-        lambda _, starts: forecasting.baseline_forecasts(starts, [forecasting.ROLLING_MEAN]),
-    )
+    job = Job(spark, input_dir, output_dir)
+    return _run_stages(job, "sales_to_replenishment", _rolling_forecast)
 
 
 def poisson_replenishment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Plan replenishment from raw sales, forecasting with Poisson regression on all history."""
-    return _run_stages(
-        Job(spark, input_dir, output_dir),
-        "poisson_replenishment",
-        LOOKBACK_DAYS,
-        lambda features, starts: fit_poisson(features).forecast(starts),
-    )
+    job = Job(spark, input_dir, output_dir)
+    return _run_stages(job, "poisson_replenishment", _poisson_forecast)

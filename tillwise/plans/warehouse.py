@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,11 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import date_key
 from tillwise.operators import warehouse
 from tillwise.operators.checks import enforce
-from tillwise.operators.quality import master_key_checks
-from tillwise.operators.sales import drop_resends
-from tillwise.operators.stock import positions
+from tillwise.operators.quality import master_key_checks, orphan_rows
 from tillwise.plans.job import Job, masters, row_counts
-from tillwise.session import map_concurrently
+from tillwise.session import concurrently, map_concurrently
 from tillwise.sources.releases import Draft, partitions_in
-from tillwise.sources.schemas import LONG, TEXT, schema_of
+from tillwise.sources.schemas import LONG, PAIR, TEXT, schema_of
 from tillwise.sources.tables import RAW_TABLES, RetailTables
 from tillwise.sources.workspace import scratch_table, small_frame
 
@@ -59,17 +58,17 @@ def warehouse_refresh(
     tables.require(*RAW_TABLES)
     with job.publish("warehouse_refresh") as draft:
         star = build_star(tables.sales, tables.inventory, masters(tables), draft.write_all)
-    offered = {
-        "fact_sales source": drop_resends(tables.sales),
-        "fact_inventory source": positions(tables.inventory),
+    sources = {
+        "fact_sales": (tables.sales, ["transaction_id"]),
+        "fact_inventory": (tables.inventory, PAIR),
     }
-    counts = row_counts(star | offered)
+    orphans = {
+        name: orphan_rows(rows, key, masters(tables)).select(key).distinct()
+        for name, (rows, key) in sources.items()
+    }
+    written, left_out = concurrently(spark, partial(row_counts, star), partial(row_counts, orphans))
     report = [
-        {
-            "table_name": name,
-            "row_count": counts[name],
-            "left_out": counts.get(f"{name} source", counts[name]) - counts[name],
-        }
+        {"table_name": name, "row_count": written[name], "left_out": left_out.get(name, 0)}
         for name in star
     ]
     return small_frame(spark, report, REFRESH_REPORT)
@@ -122,7 +121,6 @@ def merge_sales(job: Job, delivery: DataFrame, batch_start: date) -> DataFrame:
             "fact_sales",
             new_rows.withColumn("batch_start", F.lit(batch_start).cast("date")),
             _month_key(F.col("date_key")),
-            rebalance=False,
         )
         draft.notes["last_sales_key"] = max(last_key, warehouse.highest_key(added, "sales_key"))
         return draft.read("fact_sales")

@@ -1,5 +1,6 @@
 """Session defaults, and running independent Spark actions side by side."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
 }
 
 MAX_CONCURRENT_ACTIONS = 8
+ROWS_PER_TASK = 4_000_000
 
 
 def get_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -31,6 +33,11 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A task count for a step that does far more work than the bytes shuffled into it suggest."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that a small table does not leave the cluster idle.
 

@@ -90,23 +90,14 @@ class Draft(Release):
         return map_concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
 
     def write_partitions(
-        self,
-        table: str,
-        frame: DataFrame,
-        partition: Column,
-        replacing: Collection[str] = (),
-        rebalance: bool = True,
+        self, table: str, frame: DataFrame, partition: Column, replacing: Collection[str] = ()
     ) -> DataFrame:
-        """Add ``frame`` to a partitioned table in place of the partitions in ``replacing``.
+        """Add ``frame`` to a partitioned table, in place of the partitions in ``replacing``.
 
-        Rebalancing splits a large partition over many tasks and gives a small one a single file.
-        Turn it off for rows with fresh surrogate keys, which must reach storage without a shuffle.
         Returns the rows just written.
         """
         folder = f"{self._folder}/{table}"
         rows = frame.withColumn(_PARTITION, partition)
-        if rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
         write_files(rows, f"{self.root}/{folder}", partition_by=[_PARTITION])
         added = [f"{folder}/{name}" for name in (self.root / folder).names(f"{_PARTITION}=*")]
         before = self.tables[table]["folders"] if table in self.tables else []

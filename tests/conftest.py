@@ -1,6 +1,7 @@
 """One local Spark session for all tests, and the folder of sample tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,17 @@ from tillwise import get_spark
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "8g",
+        # The queries are too short-lived to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_spark("local[*]", settings)
+    # Started elsewhere, the workers lack the package unless it is shipped, as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

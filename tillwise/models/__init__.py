@@ -2,10 +2,3 @@
 
 Spark partitions, shuffles and adds up the work; NumPy does the arithmetic inside each task.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with the task, so executors need NumPy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.sources.workspace import ship_package
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -25,6 +27,7 @@ def sum_over_partitions(frame: DataFrame, partial: Callable[[Batches], np.ndarra
         terms = partial(batches)
         yield pa.record_batch({"slot": np.arange(len(terms)), "term": terms})
 
+    ship_package(frame.sparkSession)
     terms = frame.mapInArrow(emit, "slot bigint, term double")
     sums = terms.groupBy("slot").agg(F.sum("term").alias("total")).toArrow()
     return np.asarray(sums.sort_by("slot")["total"])

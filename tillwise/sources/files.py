@@ -3,6 +3,8 @@
 Nothing here deletes or overwrites a file.
 """
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -46,21 +48,15 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return f"{content.getFileCount()}:{content.getLength()}:{modified}"
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Write a small UTF-8 file that must not exist yet."""
-        stream = self._fs.create(self._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def create(self, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
 
     def rename(self, target: "Location") -> None:
         """Give a file a new name that must not be taken."""

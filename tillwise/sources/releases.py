@@ -114,7 +114,7 @@ class Draft(Release):
     def commit(self) -> None:
         """Make the release visible. The manifest gets its final name only once it is whole."""
         manifest = self.root / self._folder / "manifest.json"
-        manifest.create_text(json.dumps({"notes": self.notes, "tables": self.tables}))
+        manifest.create(json.dumps({"notes": self.notes, "tables": self.tables}).encode())
         manifest.rename(self.root / f"{self.number:08d}.json")
 
 
@@ -129,7 +129,7 @@ class Dataset:
         name = self.root.last_name("[0-9]*.json")
         if name is None:
             return None
-        manifest = json.loads((self.root / name).read_text())
+        manifest = json.loads((self.root / name).read_bytes())
         return Release(self.root, int(name.removesuffix(".json")), **manifest)
 
     @contextmanager

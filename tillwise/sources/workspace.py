@@ -1,20 +1,27 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterable, Mapping
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwise.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_setup_lock = threading.Lock()
+_setup_lock = threading.RLock()
+_shipped_to = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +65,22 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this package without its being installed on the executors."""
+    package = Path(__file__).parents[1]
+    with _setup_lock:
+        if spark.sparkContext in _shipped_to:
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for module in package.rglob("*.py"):
+                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = Location(spark, f"{scratch_folder(spark)}.zip")
+        location.create(archive.getvalue())
+        spark.sparkContext.addPyFile(location.qualified())
+        _shipped_to.add(spark.sparkContext)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows held in Python, such as counts or model parameters."""
     table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema))

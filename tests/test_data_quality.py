@@ -45,7 +45,10 @@ SPELLINGS = {
     ],
     "bad_value": [
         *[("sale_date", day) for day in ("2026-02-29", "2026-3-1", "0000-01-01", "2026-03-31 ")],
-        *[("quantity", number) for number in ("2147483648", "1.0", "+1", " 1", "1e3", "\u0661", "-")],
+        *[
+            ("quantity", number)
+            for number in ("2147483648", "1.0", "+1", " 1", "1e3", "\u0661", "-")
+        ],
         *[("unit_price", number) for number in ("1.005", "10000000000", ".5", "5.", "NaN")],
         ("discount_pct", "100"),
         ("promotion", "1\r\r"),
@@ -121,7 +124,9 @@ def test_the_audit_tolerance_is_exact(spark):
         return row | {key: row[key] + Decimal(excess) for key in ("revenue", "profit")}
 
     # On 900.00 the tolerance is exactly 0.02.
-    sales = [booked("at the limit", 90, "0.02"), booked("over", 89, "0.02"), booked("cent", 1, "0.01")]
+    sales = [
+        booked("at the limit", 90, "0.02"), booked("over", 89, "0.02"), booked("cent", 1, "0.01")
+    ]
     audit = quality.arithmetic_audit(frame(spark, schemas.SALES, sales * 2))
     assert rows_of(audit) == [("over", "revenue", "mismatch", Decimal("890.02"), 890)]
 
@@ -130,7 +135,9 @@ def test_the_audit_tolerance_is_exact(spark):
 def sound_reports(spark):
     """Per report: its checks, a sound version of it, and a condition that picks one row."""
     inventory = frame(spark, schemas.INVENTORY, [("S1", p, LAST_DAY, 5, 2) for p in ("P1", "P2")])
-    forecast = frame(spark, schemas.FORECAST, plan_days("S1", "P1", 1.0) + plan_days("S1", "P2", 0.0))
+    forecast = frame(
+        spark, schemas.FORECAST, plan_days("S1", "P1", 1.0) + plan_days("S1", "P2", 0.0)
+    )
     assessed = risk.assess(risk.match_stock_to_forecast(inventory, forecast))
     assessed = frame(spark, schemas.INVENTORY_RISK, rows_of(assessed))
     segments = [(c, LAST_DAY, 1, Decimal(-5), 1, 0, "Loyal") for c in ("C1", "C2")]
@@ -145,7 +152,9 @@ def sound_reports(spark):
         ),
         "leaderboard": (
             report_checks.leaderboard_checks,
-            frame(spark, "model string, mae string, rmse double", [("a", "1", 2.0), ("b", "1", 2.0)]),
+            frame(
+                spark, "model string, mae string, rmse double", [("a", "1", 2.0), ("b", "1", 2.0)]
+            ),
             "model = 'a'",
         ),
         "importances": (

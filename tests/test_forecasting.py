@@ -34,7 +34,14 @@ def three_weeks() -> list[dict]:
 
 
 def features_by_day(spark, sales) -> dict:
-    rows = rows_of(demand_of(spark, sales).features(), "store_id", "sale_date", "quantity", *LAGS, *TRAILING_MEANS)
+    rows = rows_of(
+        demand_of(spark, sales).features(),
+        "store_id",
+        "sale_date",
+        "quantity",
+        *LAGS,
+        *TRAILING_MEANS,
+    )
     return {(store, day.day): values for store, day, *values in rows}
 
 
@@ -49,7 +56,9 @@ def test_features_look_only_at_the_pairs_earlier_days(spark):
     assert with_spike == features | {("S1", 21): [1021, 20, 14, 7, 17, 10.2]}
 
 
-@pytest.mark.parametrize(("sales", "cells"), [([], 0), ([sale("refund", quantity=-1)], 0), ([sale("T")], 2)])
+@pytest.mark.parametrize(
+    ("sales", "cells"), [([], 0), ([sale("refund", quantity=-1)], 0), ([sale("T")], 2)]
+)
 def test_too_short_a_history_gives_no_features(spark, sales, cells):
     demand = demand_of(spark, sales)
     assert (demand.panel().count(), demand.features().count()) == (cells, 0)
@@ -76,7 +85,8 @@ def paths(forecast) -> dict[str, list[float]]:
 
 
 def test_rolling_mean_feeds_on_its_own_forecasts_and_ignores_other_days(spark):
-    rows = panel_rows("S1", [900, 1, 2, 3, 4, 5, 6, 7, 900], days_ago(-1)) + panel_rows("S2", [3] * 7)
+    rows = panel_rows("S1", [900, 1, 2, 3, 4, 5, 6, 7, 900], days_ago(-1))
+    rows += panel_rows("S2", [3] * 7)
     forecast = baseline_forecasts(origins(spark, rows), [ROLLING_MEAN])
     result = paths(forecast)
     assert result["S1"][:2] == [4, 31 / 7]
@@ -135,7 +145,8 @@ def forecast_with(request, spark):
 
 def test_predictions_become_the_lags_and_means_of_later_days(forecast_with):
     def formula(features):
-        return sum(features[name] for name in (*LAGS, *TRAILING_MEANS)) / 4 + features["day_of_week"]
+        history = sum(features[name] for name in (*LAGS, *TRAILING_MEANS))
+        return history / 4 + features["day_of_week"]
 
     expected = [1] * 28
     for day in range(1, 16):
@@ -146,7 +157,8 @@ def test_predictions_become_the_lags_and_means_of_later_days(forecast_with):
 
 
 def test_negative_predictions_are_clipped_before_they_feed_back(forecast_with):
-    assert forecast_with(lambda features: 2 - features["lag_1_qty"], 2) == {"S1": [1, 1], "S2": [0, 2]}
+    result = forecast_with(lambda features: 2 - features["lag_1_qty"], 2)
+    assert result == {"S1": [1, 1], "S2": [0, 2]}
 
 
 @pytest.mark.parametrize("value", [math.nan, math.inf, -math.inf, None])
@@ -203,5 +215,9 @@ def test_each_job_needs_exactly_its_span_of_sales(spark, tmp_path, job, span):
 
 def test_the_lag_baseline_wins_a_tie(spark, tmp_path):
     sales = [sale("first", days_ago(150)), sale("last")]
-    result = demand_models.holdout_baselines(spark, write_tables(tmp_path, pos_sales=sales, **simple_masters()))
-    assert rows_of(result, "model", "is_best") == [("Lag 7 Baseline", True), ("Rolling 7 Baseline", False)]
+    result = demand_models.holdout_baselines(
+        spark, write_tables(tmp_path, pos_sales=sales, **simple_masters())
+    )
+    assert rows_of(result, "model", "is_best") == [
+        ("Lag 7 Baseline", True), ("Rolling 7 Baseline", False)
+    ]

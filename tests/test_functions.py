@@ -16,12 +16,18 @@ from tillwise.operators.slices import apply_filters, select_slice, totals_by_sli
 from tillwise.operators.warehouse import date_dimension
 
 
-@pytest.mark.parametrize(("half_even", "rounding"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)])
+@pytest.mark.parametrize(
+    ("half_even", "rounding"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)]
+)
 def test_ratios_are_rounded_once_and_exactly(spark, half_even, rounding):
-    pairs = [(Decimal(top), Decimal(bottom)) for top in range(-30, 30) for bottom in (-200, 7, 8, 200)]
+    pairs = [
+        (Decimal(top), Decimal(bottom)) for top in range(-30, 30) for bottom in (-200, 7, 8, 200)
+    ]
     pairs.append((Decimal("4999999999999999999.99"), Decimal("1000000000000000000000")))
     rows = frame(spark, "a decimal(24,2), b decimal(24,2)", [*pairs, (1, 0), (None, 1)])
-    result = rows_of(rows.withColumn("q", round_ratio(F.col("a"), F.col("b"), 2, half_even=half_even)))
+    result = rows_of(
+        rows.withColumn("q", round_ratio(F.col("a"), F.col("b"), 2, half_even=half_even))
+    )
     expected = {(a, b): float((a / b).quantize(Decimal("0.01"), rounding)) for a, b in pairs}
     assert {(a, b): q for a, b, q in result} == expected | {(1, 0): None, (None, 1): None}
 
@@ -34,7 +40,9 @@ def test_only_finite_non_negative_numbers_are_valid_amounts(spark):
 
 
 def test_promotion_flags_are_read_in_any_spelling(spark):
-    flags = {" TRUE ": True, "1": True, "Yes": True, "t": True, "2": False, "no": False, None: False}
+    flags = {
+        " TRUE ": True, "1": True, "Yes": True, "t": True, "2": False, "no": False, None: False
+    }
     rows = frame(spark, "flag string", [(flag,) for flag in flags])
     assert dict(rows_of(rows.withColumn("promoted", is_promoted(F.col("flag"))))) == flags
 
@@ -54,7 +62,9 @@ def scattered(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = random.Random(1)
-    rows = [(n, rng.choice("aaaabc"), rng.choice([None, 0, 0, rng.randrange(99)])) for n in range(500)]
+    rows = [
+        (n, rng.choice("aaaabc"), rng.choice([None, 0, 0, rng.randrange(99)])) for n in range(500)
+    ]
     in_order = sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[0]))
     return frame(session, "id int, kind string, value int", rows), in_order
 

@@ -5,7 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import LAST_DAY, add_file, days_ago, frame, rows_of, sale, simple_masters, write_tables
+from tests.builders import (
+    LAST_DAY,
+    add_file,
+    days_ago,
+    frame,
+    rows_of,
+    sale,
+    simple_masters,
+    write_tables,
+)
 from tillwise import DataError
 from tillwise.plans import demand_models, features, replenishment_runs
 from tillwise.plans.job import Job
@@ -24,8 +33,16 @@ def chain(folder: Path, sales) -> str:
 @pytest.mark.parametrize(
     ("stored_sales", "table", "delivery"),
     [
-        (HISTORY, "pos_sales", [sale("new", **BOOKED_TODAY), sale("late", days_ago(50), **BOOKED_TODAY)]),
-        (HISTORY, "pos_sales", [sale("in the warm-up", days_ago(95), store_id="S2", **BOOKED_TODAY)]),
+        (
+            HISTORY,
+            "pos_sales",
+            [sale("new", **BOOKED_TODAY), sale("late", days_ago(50), **BOOKED_TODAY)],
+        ),
+        (
+            HISTORY,
+            "pos_sales",
+            [sale("in the warm-up", days_ago(95), store_id="S2", **BOOKED_TODAY)],
+        ),
         (HISTORY, "pos_sales", [sale("before the first", days_ago(104), **BOOKED_TODAY)]),
         (HISTORY, "stores", [("S3", "Just opened", None)]),
         (HISTORY[:3], "pos_sales", [sale("enough at last", days_ago(-9), **BOOKED_TODAY)]),
@@ -37,7 +54,9 @@ def test_a_refresh_ends_equal_to_a_rebuild(spark, tmp_path, stored_sales, table,
     folder = chain(tmp_path / "in", stored_sales)
 
     def refresh() -> set[tuple]:
-        changes = features.demand_features_refresh(spark, folder, str(tmp_path), posted_since=LAST_DAY)
+        changes = features.demand_features_refresh(
+            spark, folder, str(tmp_path), posted_since=LAST_DAY
+        )
         return set(rows_of(changes))
 
     before = {row[:3]: row[:-1] for row in refresh()}
@@ -49,12 +68,15 @@ def test_a_refresh_ends_equal_to_a_rebuild(spark, tmp_path, stored_sales, table,
         if before.get(row[:3]) != row
     }
     assert refresh() == set()
-    assert rows_of(Dataset(spark, tmp_path / "demand_feature_store").latest().read("features")) == rebuilt
+    stored = Dataset(spark, tmp_path / "demand_feature_store").latest().read("features")
+    assert rows_of(stored) == rebuilt
 
 
 def test_an_empty_output_fails_the_feature_build_before_anything_is_replaced(spark, tmp_path):
     refund = sale("refund", quantity=-1)
-    features.feature_build(spark, chain(tmp_path / "long", [*HISTORY, refund, refund]), str(tmp_path))
+    features.feature_build(
+        spark, chain(tmp_path / "long", [*HISTORY, refund, refund]), str(tmp_path)
+    )
     with pytest.raises(DataError, match="demand_features"):
         features.feature_build(spark, chain(tmp_path / "short", HISTORY[:2]), str(tmp_path))
     saved = Dataset(spark, tmp_path / "feature_build").latest()
@@ -78,7 +100,8 @@ def test_a_stopped_run_resumes_after_its_last_saved_stage(spark, tmp_path, monke
     resumed, stages = run(), ["features", "forecast", "risk", "plan"]
     assert [saved(stage).number for stage in stages] == [1, 1, 1, 1]
     assert resumed == rows_of(replenishment_runs.sales_to_replenishment(spark, folder))
-    assert set(rows_of(saved("risk").read("quarantine"), "reason")) == {("snapshot_date",), ("no_stock",)}
+    reasons = set(rows_of(saved("risk").read("quarantine"), "reason"))
+    assert reasons == {("snapshot_date",), ("no_stock",)}
 
     add_file(folder, "pos_sales", [sale("one more", quantity=70)])
     assert run() != resumed
@@ -88,7 +111,9 @@ def test_a_stopped_run_resumes_after_its_last_saved_stage(spark, tmp_path, monke
 @pytest.mark.parametrize("mae", [None, -0.1, float("nan")])
 def test_the_leaderboard_refuses_a_report_with_a_bad_error(spark, tmp_path, mae):
     job = Job(spark, chain(tmp_path / "in", HISTORY), str(tmp_path))
-    errors = [{"model": "Rolling 7 Baseline", "mae": 1, "rmse": 1}, {"model": "M", "mae": mae, "rmse": 1}]
+    errors = [
+        {"model": "Rolling 7 Baseline", "mae": 1, "rmse": 1}, {"model": "M", "mae": mae, "rmse": 1}
+    ]
     report = {"model": "M", "testing_start": LAST_DAY, "testing_end": LAST_DAY, "errors": errors}
     for name in ("forest_demand_training", "poisson_demand_training"):
         with job.publish(name) as draft:

@@ -29,7 +29,8 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     rows = [(text, rng.choice(texts), text) for text in texts]
     original = frame(spark, "a string, b string, c string", rows)
     write_files(original, str(tmp_path / "out"), "csv")
-    assert rows_of(read_files(spark, [str(tmp_path / "out")], "csv", original.schema)) == rows_of(original)
+    restored = read_files(spark, [str(tmp_path / "out")], "csv", original.schema)
+    assert rows_of(restored) == rows_of(original)
 
 
 def test_staging_keeps_every_delivered_value_on_each_run(spark, awkward_dir, tmp_path):
@@ -44,7 +45,9 @@ def test_staging_keeps_every_delivered_value_on_each_run(spark, awkward_dir, tmp
         assert rows_of(staged.read(name)) == rows_of(source.read(table))
 
 
-@pytest.mark.parametrize(("inventory", "problem"), [({}, "is missing"), ({"inventory": []}, "no rows")])
+@pytest.mark.parametrize(
+    ("inventory", "problem"), [({}, "is missing"), ({"inventory": []}, "no rows")]
+)
 def test_staging_writes_nothing_without_all_inputs(spark, tmp_path, inventory, problem):
     folder = write_tables(tmp_path / "in", pos_sales=[sale("T")], **simple_masters(), **inventory)
     with pytest.raises(DataError, match=problem):
@@ -63,7 +66,9 @@ def test_a_csv_export_is_read_by_its_header(spark, tmp_path):
 
 def test_a_missing_column_or_unreadable_value_is_an_error(spark, tmp_path):
     frame(spark, "store_id string", [("S1",)]).write.parquet(str(tmp_path / "stores.parquet"))
-    (tmp_path / "inventory.csv").write_text(",".join(schemas.INVENTORY.names) + "\nS1,P1,2026-01-01,x,1\n")
+    (tmp_path / "inventory.csv").write_text(
+        ",".join(schemas.INVENTORY.names) + "\nS1,P1,2026-01-01,x,1\n"
+    )
     tables = RetailTables(spark, tmp_path)
     with pytest.raises(DataError, match="store_name, region"):
         tables.require("stores")
@@ -118,6 +123,17 @@ def test_an_incremental_release_appends_to_and_replaces_partitions(spark, tmp_pa
     assert rows_of(dataset.latest().read("t", {"2", "7"})) == [(12,)]
 
 
+def test_a_partition_of_many_small_appends_is_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.releases.MAX_PIECES", 3)
+    dataset = Dataset(spark, tmp_path)
+    for number in range(4):
+        with dataset.publish(incremental=True) as draft:
+            added = draft.write_partitions("t", frame(spark, "id int", [(number,)]), F.lit(0))
+    assert rows_of(added) == [(3,)]
+    assert rows_of(dataset.latest().read("t")) == [(0,), (1,), (2,), (3,)]
+    assert len(dataset.latest().paths("t")) == 2
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(configured) for path in scratch_table(spark.range(3)).inputFiles())

@@ -7,7 +7,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import LAST_DAY, add_file, days_ago, frame, plan_days, rows_of, sale, simple_masters, write_tables
+from tests.builders import (
+    LAST_DAY,
+    add_file,
+    days_ago,
+    frame,
+    plan_days,
+    rows_of,
+    sale,
+    simple_masters,
+    write_tables,
+)
 from tillwise import DataError
 from tillwise.operators import reorder, replenishment, risk, stock
 from tillwise.operators.checks import enforce
@@ -16,14 +26,18 @@ from tillwise.plans import reordering, stock_planning
 from tillwise.sources import schemas
 from tillwise.sources.releases import Dataset
 
-COVER = "stock_on_hand int, reorder_level int, units_last_30_days bigint, estimated_days_cover double"
+COVER = (
+    "stock_on_hand int, reorder_level int, units_last_30_days bigint, estimated_days_cover double"
+)
 
 
 def test_cover_uses_the_last_thirty_days_and_rounds_half_to_even(spark):
     sales = [sale("old", days_ago(30), 90), sale("in", days_ago(29), 30), sale("new", quantity=30)]
     sales += [sale(product, quantity=120, product_id=product) for product in ("P3", "P4")]
     levels = {"P1": 8, "P2": 40, "P3": 1, "P4": 3}
-    positions = frame(spark, schemas.INVENTORY, [("S1", p, LAST_DAY, n, 10) for p, n in levels.items()])
+    positions = frame(
+        spark, schemas.INVENTORY, [("S1", p, LAST_DAY, n, 10) for p, n in levels.items()]
+    )
     cover = stock.with_cover(positions, frame(spark, schemas.SALES, sales))
     assert rows_of(cover, "product_id", "avg_daily_demand_30d", "estimated_days_cover") == [
         ("P1", 2, 4),
@@ -62,9 +76,12 @@ def test_an_urgent_position_with_nothing_to_order_is_an_error(spark):
 
 
 def test_unusable_positions_are_quarantined(spark, tmp_path):
-    inventory = [("S1", "P1", LAST_DAY, 1, 1), ("S1", "P2", LAST_DAY, -1, 1), ("S1", "P3", LAST_DAY, 1, None)]
+    inventory = [
+        ("S1", "P1", LAST_DAY, 1, 1), ("S1", "P2", LAST_DAY, -1, 1), ("S1", "P3", LAST_DAY, 1, None)
+    ]
     folder = write_tables(tmp_path / "in", inventory=inventory * 2, pos_sales=[sale("T")])
-    assert rows_of(reordering.reorder_recommendations(spark, folder, str(tmp_path)), "product_id") == [("P1",)]
+    result = reordering.reorder_recommendations(spark, folder, str(tmp_path))
+    assert rows_of(result, "product_id") == [("P1",)]
     saved = Dataset(spark, tmp_path / "reorder_recommendations").latest()
     assert rows_of(saved.read("quarantine"), "product_id") == [("P2",), ("P3",)]
 
@@ -75,7 +92,9 @@ def matched(spark, inventory, forecast, **options):
 
 
 def test_risk_signals_at_both_horizons(spark):
-    pairs = {"gap": (5, 2, 0.8), "level": (12, 10, 0.5), "fine": (50, 10, 1.0), "exact": (7, 0, 0.5)}
+    pairs = {
+        "gap": (5, 2, 0.8), "level": (12, 10, 0.5), "fine": (50, 10, 1.0), "exact": (7, 0, 0.5)
+    }
     inventory = [("S1", name, LAST_DAY, units, level) for name, (units, level, _) in pairs.items()]
     forecast = [day for name, (*_, rate) in pairs.items() for day in plan_days("S1", name, rate)]
     report = risk.assess(matched(spark, inventory, forecast))
@@ -94,7 +113,10 @@ def test_risk_signals_at_both_horizons(spark):
 
 def test_each_faulty_pair_is_rejected_for_its_first_fault(spark):
     def with_day_ten(product, **fault):
-        return [day | fault if day["horizon_day"] == 10 else day for day in plan_days("S1", product, 1.0)]
+        return [
+            day | fault if day["horizon_day"] == 10 else day
+            for day in plan_days("S1", product, 1.0)
+        ]
 
     forecast = [
         *with_day_ten("snapshot_date", as_of_date=days_ago(1), forecast_quantity=-1.0),
@@ -125,12 +147,20 @@ def test_strict_risk_run_fails_and_keeps_the_previous_report(spark, awkward_dir,
         stock_planning.inventory_risk(spark, awkward_dir, str(tmp_path), strict=True)
     saved = Dataset(spark, tmp_path / "inventory_risk").latest()
     assert saved.number == 1
-    assert rows_of(saved.read("quarantine")) == rows_of(stock_planning.risk_input_rejects(spark, awkward_dir))
+    assert rows_of(saved.read("quarantine")) == rows_of(
+        stock_planning.risk_input_rejects(spark, awkward_dir)
+    )
 
 
 @pytest.fixture
 def risk_report(spark):
-    rows = [(14, 5, 10, "12"), (14, 18, 20, "4.2"), (14, 80, 10, "2"), (14, 2, 8, "0"), (14, 10, 10, "0")]
+    rows = [
+        (14, 5, 10, "12"),
+        (14, 18, 20, "4.2"),
+        (14, 80, 10, "2"),
+        (14, 2, 8, "0"),
+        (14, 10, 10, "0"),
+    ]
     return frame(
         spark,
         schemas.INVENTORY_RISK,

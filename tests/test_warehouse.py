@@ -9,13 +9,11 @@ from tests.builders import LAST_DAY, add_file, days_ago, rows_of, sale, simple_m
 from tests.comparison import assert_matches_sql, run_sql
 from tillwise import DataError
 from tillwise.operators import reports, sales_dashboard
-from tillwise.operators.warehouse import ENTITIES, SALES_DETAIL_VIEW, apply_view
+from tillwise.operators.warehouse import SALES_DETAIL_VIEW, apply_view
 from tillwise.plans import publishing, sales_dashboards, sales_reports_sql, warehouse, warehouse_sql
 from tillwise.plans.sales_dashboards_sql import EXACT_SLICE_COUNTS
 from tillwise.sources.releases import Dataset
 
-KEYS = ["sales_key", *(f"{entity}_key" for entity in ENTITIES)]
-
 
 def small_chain(folder, **changes) -> str:
     sales = [sale(f"T{n}", days_ago(20 * n), n + 1, customer_id=f"C{n}") for n in range(4)]
@@ -23,13 +21,22 @@ def small_chain(folder, **changes) -> str:
     return write_tables(folder, **tables | changes)
 
 
-def test_fact_keys_stand_for_their_ids_one_to_one(spark, awkward_dir):
-    fact = warehouse.fact_sales(spark, awkward_dir)
-    assert_matches_sql(fact.drop(*KEYS), warehouse_sql.FACT_SALES_WITHOUT_KEYS, awkward_dir)
+@pytest.mark.parametrize(
+    ("build", "sql"),
+    [
+        (warehouse.fact_sales, warehouse_sql.FACT_SALES_WITHOUT_KEYS),
+        (warehouse.fact_inventory, warehouse_sql.FACT_INVENTORY_WITHOUT_KEYS),
+    ],
+    ids=["sales", "inventory"],
+)
+def test_fact_keys_stand_for_their_ids_one_to_one(spark, awkward_dir, build, sql):
+    fact = build(spark, awkward_dir)
+    own, *foreign = keys = [name for name, kind in fact.dtypes if kind == "bigint"]
+    assert_matches_sql(fact.drop(*keys), sql, awkward_dir)
     rows = fact.toPandas()
-    assert rows.sales_key.is_unique and rows[KEYS].notna().all(axis=None)
-    for entity in ENTITIES:
-        pairs = rows[[f"{entity}_key", f"{entity}_id"]].drop_duplicates()
+    assert rows[own].is_unique and rows[keys].notna().all(axis=None)
+    for key in foreign:
+        pairs = rows[[key, key.replace("_key", "_id")]].drop_duplicates()
         assert set(pairs.nunique()) == {len(pairs)}
 
 
@@ -96,7 +103,8 @@ def test_a_catalog_is_initialised_only_when_told_and_only_once(spark, tmp_path):
     assert bootstrap().isEmpty()
     assert not output.exists() and not spark.catalog.databaseExists("once_staging")
     assert bootstrap(initialise=True).count() == 17
-    assert spark.sql("SELECT sum(transactions) FROM once_analytics.vw_monthly_sales").first()[0] == 2
+    months = spark.table("once_analytics.vw_monthly_sales")
+    assert rows_of(months, "month_name", "transactions") == [("February", 1), ("March", 1)]
     files = set(output.rglob("*"))
     with pytest.raises(FileExistsError, match="staging, warehouse, analytics"):
         bootstrap(initialise=True)

@@ -119,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
             help="show or export only the result rows with this value",
         )
         command.add_argument(
-            "--export", choices=FORMATS, help="publish the result in OUTPUT/exports instead of showing it"
+            "--export", choices=FORMATS, help="publish the result in OUTPUT/exports"
         )
         for option in _options(function):
             _add_option(command, option)

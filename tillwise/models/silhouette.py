@@ -70,7 +70,9 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
     return small_frame(points.sparkSession, rows, schema_of(**columns))
 
 
-def _scores(rows: np.ndarray, groups: np.ndarray, cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _scores(
+    rows: np.ndarray, groups: np.ndarray, cells: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """Each row's silhouette, with distances to a group taken from the group's cells."""
     (cell_group, weight, variance), centroids = cells[:, :3].T.copy(), cells[:, 3:]
     # Only the spread across the line of sight lengthens the mean distance to a cell's points.

@@ -1 +1 @@
-"""The business logic: functions from DataFrames to DataFrames, unaware of input and output paths."""
+"""The business logic: functions from DataFrames to DataFrames, with no input or output paths."""

@@ -6,6 +6,8 @@ problem at once. ``enforce`` turns such a report into a failure.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ def repeated_keys(*key: str) -> Column:
 
 def invalid_amounts(*columns: str) -> Column:
     """Count the rows in which any of the columns is not a finite, non-negative number."""
-    return F.count_if(F.array_contains(F.array([is_valid_amount(F.col(c)) for c in columns]), False))
+    return rows_unless(reduce(and_, [is_valid_amount(F.col(column)) for column in columns]))
 
 
 def unknown_labels(column: str, labels: Iterable) -> Column:

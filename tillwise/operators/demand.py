@@ -82,7 +82,7 @@ def assortment(stores: DataFrame, products: DataFrame, tiles: int) -> DataFrame:
 
 
 def _units(start: str, end: str) -> str:
-    """SQL for the units sold from the day at offset ``start`` up to, but not on, that at ``end``."""
+    """SQL for the units sold from day offset ``start`` up to, but not on, ``end``."""
     return f"(sold_before[{end}] - sold_before[{start}])"
 
 
@@ -106,6 +106,12 @@ class DemandSeries:
             raise DataError("there are no training rows")
         return self.pairs * len(days)
 
+    def units_sold(self, days: DateRange) -> int:
+        """What all pairs together sold on ``days``."""
+        start = self.days.offset(days.first)
+        units = F.expr(_units(f"{start}", f"{start + len(days)}"))
+        return self.frame.agg(or_zero(F.sum(units))).first()[0]
+
     def _require_features(self, days: DateRange) -> None:
         if days and (self.days.offset(days.first) < WARM_UP_DAYS or days.last > self.days.last):
             raise DataError(f"no features for {days.first} to {days.last} in this series")

@@ -103,7 +103,8 @@ def score_models(rows: DataFrame, models: Mapping[str, str], keys: Sequence[str]
         F.struct(F.lit(model).alias("model"), *named(_metrics_of(prediction)))
         for model, prediction in models.items()
     ]
-    return rows.groupBy(*keys).agg(F.array(scores).alias("scores")).select(*keys, F.inline("scores"))
+    scored = rows.groupBy(*keys).agg(F.array(scores).alias("scores"))
+    return scored.select(*keys, F.inline("scores"))
 
 
 def fold_summary(scores: DataFrame) -> DataFrame:
@@ -171,7 +172,7 @@ def rounded_predictions(scored: DataFrame) -> DataFrame:
 
 
 def actual_vs_predicted(predictions: DataFrame, days: int = 30) -> DataFrame:
-    """Daily sums of ``rounded_predictions`` on their last days, per store and product name slice."""
+    """Daily sums of ``rounded_predictions`` on their last days, per store and product slice."""
     day_before = predictions.agg(F.date_sub(F.max("sale_date"), days)).scalar()
     recent = predictions.where(F.col("sale_date") > day_before)
     totals = {

@@ -44,17 +44,13 @@ def origins(series: DemandSeries, cutoffs: Sequence[date], history_days: int) ->
         if series.days.offset(cutoff) + 1 < history_days or cutoff > series.days.last:
             raise DataError(f"incomplete history: need the {history_days} days up to {cutoff}")
     known = F.datediff("as_of_date", F.lit(series.days.first)) + 1
-    history = F.slice("quantities", known - history_days + 1, history_days)
-    return (
-        series.quantities()
-        .withColumn("as_of_date", F.explode(F.lit(list(cutoffs))))
-        .withColumns(
-            {
-                "history": history.cast("array<double>"),
-                "actuals": F.slice("quantities", known + 1, max(SCORED_HORIZONS)),
-            }
-        )
-        .drop("quantities")
+    history = F.slice("quantities", known - history_days + 1, history_days).cast("array<double>")
+    dated = series.quantities().withColumn("as_of_date", F.explode(F.lit(list(cutoffs))))
+    return dated.select(
+        *SERIES_LABELS,
+        "as_of_date",
+        _checked(history, F.size(history) == history_days).alias("history"),
+        F.slice("quantities", known + 1, max(SCORED_HORIZONS)).alias("actuals"),
     )
 
 
@@ -79,20 +75,21 @@ def origins_from_panel(panel: DataFrame, cutoff: date, history_days: int) -> Dat
         F.sort_array(F.collect_list(in_history)).alias("seen"),
     )
     complete = F.col("seen.day") == F.sequence(F.lit(days.first), F.lit(days.last))
-    sound = complete & F.forall("seen.quantity", is_valid_amount)
-    problem = F.format_string(
-        "incomplete or invalid history for store %s, product %s: need one finite, "
-        f"non-negative quantity on each day from {days.first} to {days.last}",
-        *PAIR,
-    )
     return pairs.select(
         *SERIES_LABELS,
         F.lit(cutoff).alias("as_of_date"),
-        F.when(sound, F.col("seen.quantity")).otherwise(F.raise_error(problem)).alias("history"),
+        _checked(F.col("seen.quantity"), complete).alias("history"),
         F.array().cast("array<bigint>").alias("actuals"),
     )
 
 
+def _checked(history: Column, complete: Column) -> Column:
+    """The history, or a failure of the job unless it is complete, finite and not negative."""
+    problem = F.format_string("incomplete or invalid history for store %s, product %s", *PAIR)
+    sound = complete & F.forall(history, is_valid_amount)
+    return F.when(sound, history).otherwise(F.raise_error(problem))
+
+
 def _trailing_mean(history: Column, days: int) -> Column:
     return F.aggregate(F.slice(history, -days, days), F.lit(0.0), lambda a, b: a + b) / days
 
@@ -200,8 +197,3 @@ def snapshot(forecast: DataFrame, *, keep_unrounded: bool = False) -> DataFrame:
         {"unrounded_quantity": quantity, "forecast_quantity": round_double(quantity, 3)}
     )
     return rounded.select(FORECAST.names + ["unrounded_quantity"] * keep_unrounded)
-
-
-def is_misdated() -> Column:
-    """True where a forecast's date is not its cutoff plus its horizon day; never null."""
-    return ~F.datediff("forecast_date", "as_of_date").eqNullSafe(F.col("horizon_day"))

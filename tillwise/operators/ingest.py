@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructField
 
 from tillwise.sources.schemas import SALES_CSV_LINES, TILL_SALES
+from tillwise.sources.workspace import scratch_table
 
 LOADED = "loaded"
 REQUIRED_FIELDS = ("transaction_id", "sale_date", "store_id", "product_id", "quantity")
@@ -74,8 +75,9 @@ def mark_duplicates(parsed: DataFrame) -> DataFrame:
     """Of the sound lines of a transaction, leave the first delivered and mark the rest."""
     is_sound = F.col("status") == LOADED
     sound = parsed.where(is_sound)
-    # Only ids that come more than once are joined back, which is usually a small table.
-    repeated = (
+    # Only ids that come more than once are joined back. As a written table they are broadcast if
+    # they are few, and otherwise shuffled afresh, which lets Spark split a much-repeated id.
+    repeated = scratch_table(
         sound.groupBy("transaction_id")
         .agg(F.min("line_id").alias("first_line"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.sources.workspace import checkpoint
+from tillwise.sources.workspace import checkpoint, scratch_table
 
 SortOrder = Sequence[Column | str]
 
@@ -44,7 +44,7 @@ def number_rows(frame: DataFrame, order: SortOrder) -> DataFrame:
 def number_rows_within(frame: DataFrame, groups: list[str], order: SortOrder) -> DataFrame:
     """Like ``number_rows``, restarting at 1 in each group. Group values must not be null."""
     numbered = number_rows(frame, [*groups, *order])
-    starts = numbered.groupBy(groups).agg(F.min("position").alias("_start"))
+    starts = scratch_table(numbered.groupBy(groups).agg(F.min("position").alias("_start")))
     position = F.col("position") - F.col("_start") + 1
     return numbered.join(starts, groups).select(position.alias("position"), *frame.columns)
 

@@ -16,9 +16,9 @@ from tillwise.operators.checks import (
     run_checks,
     unknown_labels,
 )
-from tillwise.operators.forecasting import is_misdated
 from tillwise.operators.sales import drop_resends
 from tillwise.operators.slices import stack
+from tillwise.operators.snapshots import is_misdated
 from tillwise.sources.schemas import PAIR, TOTAL
 
 # The days on which a sale is plausible.
@@ -91,13 +91,13 @@ def raw_checks(
 
 
 def orphan_rows(rows: DataFrame, row_key: list[str], masters: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_key`` of each row with a null or unknown id, beside ``id_column`` and ``id_value``."""
+    """Each null or unknown id as ``id_column`` and ``id_value``, beside the key of its row."""
     return stack(
-        rows.join(master, f"{entity}_id", "left_anti").select(
-            *row_key, F.lit(f"{entity}_id").alias("id_column"), F.col(f"{entity}_id").alias("id_value")
+        rows.join(master, column, "left_anti").select(
+            *row_key, F.lit(column).alias("id_column"), F.col(column).alias("id_value")
         )
         for entity, master in masters.items()
-        if f"{entity}_id" in rows.columns
+        if (column := f"{entity}_id") in rows.columns
     )
 
 

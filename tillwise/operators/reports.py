@@ -71,7 +71,8 @@ def top_products(lines: DataFrame, count: int = 10) -> DataFrame:
 def category_performance(lines: DataFrame) -> DataFrame:
     """Every category's totals and margin, numbered by revenue."""
     categories = lines.groupBy("category").agg(*_sums())
-    return number_few(categories, _by_revenue("category")).withColumn("profit_margin_pct", _margin())
+    ranked = number_few(categories, _by_revenue("category"))
+    return ranked.withColumn("profit_margin_pct", _margin())
 
 
 def category_leaders(lines: DataFrame) -> DataFrame:
@@ -92,7 +93,11 @@ def top_customers(lines: DataFrame, count: int = 20) -> DataFrame:
     customers = lines.groupBy("customer_id", "customer_name", "customer_type")
     best = top(customers.agg(_transactions(), *_sums()), _by_revenue("customer_id"), count)
     return best.withColumnsRenamed(
-        {"units_sold": "units_purchased", "revenue": "lifetime_revenue", "profit": "lifetime_profit"}
+        {
+            "units_sold": "units_purchased",
+            "revenue": "lifetime_revenue",
+            "profit": "lifetime_profit",
+        }
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import line_cost, line_revenue
 from tillwise.functions.calendar import calendar_attributes, calendar_features
-from tillwise.functions.labels import named
 from tillwise.sources.schemas import AMOUNT, TILL_SALES
 
 SALE_IDS = ("store_id", "product_id", "customer_id")
@@ -70,16 +69,16 @@ def enrich_purchases(
     sales: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Every purchase with master and calendar attributes; unknown ids give nulls."""
-    calendar = calendar_features(F.col("sale_date"))
     return (
         purchases(sales, *SALE_IDS)
         .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
         .join(stores.select("store_id", "store_name", "region"), "store_id", "left")
         .join(products.select("product_id", "product_name", "category"), "product_id", "left")
+        .withColumns(calendar_features(F.col("sale_date")))
         .select(
             *TILL_SALES.names,
             *["product_name", "category", "store_name", "region", "customer_type"],
-            *named({name: calendar[name] for name in ("year", "month", "day_of_week", "is_weekend")}),
+            *["year", "month", "day_of_week", "is_weekend"],
         )
     )
 

@@ -112,6 +112,7 @@ def count_sketches(lines: DataFrame) -> DataFrame:
 def approximate_counts(sketches: DataFrame) -> DataFrame:
     """Distinct transactions and customers per slice, from any number of ``count_sketches``."""
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in SKETCHED_IDS
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
+        for name in SKETCHED_IDS
     ]
     return into_slices(sketches, FILTERS).groupBy(FILTERS).agg(*estimates)

@@ -1,4 +1,4 @@
-"""Stock positions: their status, their days of cover, and keeping them current from shelf counts."""
+"""Stock positions: status, days of cover, and keeping them current from shelf counts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +96,9 @@ def latest_position() -> Column:
 def opening_positions(inventory: DataFrame) -> DataFrame:
     """The snapshot in the layout that ``merge_counts`` keeps."""
     return positions(inventory).select(
-        *INVENTORY.names, F.lit(None).cast("bigint").alias("count_id"), F.lit("kept").alias("outcome")
+        *INVENTORY.names,
+        F.lit(None).cast("bigint").alias("count_id"),
+        F.lit("kept").alias("outcome"),
     )
 
 

@@ -9,7 +9,8 @@ from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.calendar import calendar_attributes, date_key
 from tillwise.functions.labels import named
 from tillwise.operators.sales import SALE_IDS, drop_resends, promotion_flag
-from tillwise.sources.schemas import PAIR
+from tillwise.operators.stock import positions
+from tillwise.sources.schemas import INVENTORY, PAIR
 
 # Each entity has a table dim_<entity>, a business id <entity>_id and a surrogate <entity>_key.
 ENTITIES = ("product", "customer", "store")
@@ -94,7 +95,9 @@ def date_dimension(sales: DataFrame) -> DataFrame:
     return days.select(date_key(day).alias("date_key"), day, *named(calendar_attributes(day)))
 
 
-def _resolve_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame], *entities: str) -> DataFrame:
+def _resolve_keys(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], *entities: str
+) -> DataFrame:
     for entity in entities:
         keys = dimensions[f"dim_{entity}"].select(f"{entity}_id", f"{entity}_key")
         rows = rows.join(keys, f"{entity}_id")
@@ -125,13 +128,17 @@ def sales_fact(sales: DataFrame, dimensions: Mapping[str, DataFrame], after: int
     return keyed_sales(sales, dimensions, after).drop(*SALE_IDS)
 
 
-def inventory_fact(inventory: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each stock position whose store and product are in the dimensions, with their keys."""
-    resolved = _resolve_keys(inventory.dropDuplicates(PAIR), dimensions, "product", "store").select(
-        "snapshot_date", "product_key", "store_key", "stock_on_hand", "reorder_level"
+def keyed_inventory(inventory: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each stock position that finds its two dimension rows, with their keys and their ids."""
+    resolved = _resolve_keys(positions(inventory), dimensions, "product", "store").select(
+        "product_key", "store_key", *INVENTORY.names
     )
-    ordered = resolved.sortWithinPartitions("store_key", "product_key")
-    return with_surrogate_key(ordered, "inventory_key")
+    return with_surrogate_key(resolved.sortWithinPartitions(PAIR), "inventory_key")
+
+
+def inventory_fact(inventory: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The stock fact as it is stored: ``keyed_inventory`` without the business ids."""
+    return keyed_inventory(inventory, dimensions).drop(*PAIR)
 
 
 def apply_view(view_sql: str, **relations: DataFrame) -> DataFrame:

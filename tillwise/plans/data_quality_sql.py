@@ -6,7 +6,9 @@ def _count(table: str, condition: str) -> str:
 
 
 def _unknown(table: str, column: str, master: str) -> str:
-    return _count(table, f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {master})")
+    return _count(
+        table, f"{column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {master})"
+    )
 
 
 def _repeats(table: str, key: str) -> str:
@@ -23,7 +25,9 @@ _CHECKS = {
     "sales_quantity": _count("pos_sales", "quantity <= 0"),
     "sales_negative_amount": _count("pos_sales", "revenue < 0 OR cost < 0"),
     "sales_promotion": _count("pos_sales", "promotion IS NULL OR promotion NOT IN (0, 1)"),
-    "sales_discount": _count("pos_sales", "discount_pct IS NULL OR discount_pct NOT BETWEEN 0 AND 1"),
+    "sales_discount": _count(
+        "pos_sales", "discount_pct IS NULL OR discount_pct NOT BETWEEN 0 AND 1"
+    ),
     "sales_unpromoted_discount": _count("pos_sales", "promotion = 0 AND discount_pct <> 0"),
     "sales_date": _count("pos_sales", "sale_date NOT BETWEEN '2025-01-01' AND '2026-09-30'"),
     "inventory_repeated_key": _repeats("inventory", "(store_id, product_id)"),
@@ -37,9 +41,11 @@ _CHECKS = {
     "empty_tables": " + ".join(f"(SELECT (count(*) = 0)::BIGINT FROM {t})" for t in _TABLES),
 }
 
-RAW_DATA_QUALITY = f"""SELECT *, violations = 0 AS passed FROM (
-    {" UNION ALL ".join(f"SELECT '{n}' AS check_name, ({q}) AS violations" for n, q in _CHECKS.items())}
-)"""
+_RESULTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, ({count}) AS violations" for name, count in _CHECKS.items()
+)
+
+RAW_DATA_QUALITY = f"SELECT *, violations = 0 AS passed FROM ({_RESULTS})"
 
 ORPHAN_IDS = " UNION ALL ".join(
     f"""SELECT '{table}' AS source_table, '{column}' AS id_column, {column} AS id_value,
@@ -81,10 +87,11 @@ FROM priced
 
 FORECAST_SNAPSHOT_CHECKS = """WITH counts AS (
     SELECT model, count(*) AS rows_checked,
-           count(*) FILTER (NOT coalesce(isfinite(forecast_quantity) AND forecast_quantity >= 0, false))
+           count(*) - count(*) FILTER (isfinite(forecast_quantity) AND forecast_quantity >= 0)
                AS invalid_quantity,
            count(*) - count(DISTINCT (forecast_date, store_id, product_id)) AS repeated_day,
-           count(*) FILTER (as_of_date <> (SELECT max(as_of_date) FROM demand_plans)) AS other_cutoff,
+           count(*) FILTER (as_of_date <> (SELECT max(as_of_date) FROM demand_plans))
+               AS other_cutoff,
            count(*) FILTER (forecast_date - as_of_date <> horizon_day) AS date_mismatch
     FROM demand_plans GROUP BY model
 )

@@ -12,7 +12,7 @@ from tillwise.models.scaling import RfmScaling
 from tillwise.operators import customers, demand, stock
 from tillwise.operators.demand import DAY_KEY, Demand
 from tillwise.operators.refresh import changed_features
-from tillwise.operators.sales import enrich_purchases
+from tillwise.operators.sales import enrich_purchases, is_purchase
 from tillwise.operators.slices import stack
 from tillwise.plans.job import Job, demand_of
 from tillwise.session import map_concurrently
@@ -57,6 +57,10 @@ def inventory_cover(spark: SparkSession, input_dir: str) -> DataFrame:
     return stock.inventory_cover(tables.inventory, tables.sales, tables.stores, tables.products)
 
 
+def _refunds_and_voids(spark: SparkSession, input_dir: str) -> DataFrame:
+    return RetailTables(spark, input_dir).sales.where(~is_purchase()).distinct()
+
+
 # Per processed table: how it is built, the column of its control total, and what no row may be.
 PROCESSED_TABLES = {
     "enriched_sales": (enriched_sales, "quantity", "quantity <= 0"),
@@ -75,7 +79,7 @@ def feature_build(spark: SparkSession, input_dir: str, output_dir: str | None =
     job = Job(spark, input_dir, output_dir)
     job.tables.require(*RAW_TABLES, rows=False)
     builders = {name: build for name, (build, _, _) in PROCESSED_TABLES.items()}
-    builders["set_aside_sales"] = lambda *_: job.tables.sales.where(F.col("quantity") <= 0).distinct()
+    builders["set_aside_sales"] = _refunds_and_voids
     with job.publish("feature_build") as draft:
         drafts = map_concurrently(
             spark, lambda name: draft.write(name, builders[name](spark, input_dir)), builders

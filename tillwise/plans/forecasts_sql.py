@@ -24,7 +24,8 @@ scored AS (
 results AS (
     SELECT fold, as_of_date AS cutoff_date, method, horizon_days, count(*) AS observations,
            avg(abs(forecast - quantity)) AS mae, sqrt(avg((forecast - quantity) ** 2)) AS rmse,
-           avg(forecast - quantity) AS bias, sum(forecast) / nullif(sum(quantity), 0) AS volume_ratio
+           avg(forecast - quantity) AS bias,
+           sum(forecast) / nullif(sum(quantity), 0) AS volume_ratio
     FROM scored JOIN unnest([7, 14]) h(horizon_days) ON horizon_day <= horizon_days GROUP BY ALL
 )"""
 

@@ -76,5 +76,5 @@ def demand_of(tables: RetailTables) -> Demand:
 
 def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows in each table, counted in one Spark action."""
-    counts = stack(frame.agg(F.lit(name).alias("name"), F.count("*")) for name, frame in frames.items())
-    return dict(counts.collect())
+    counts = (frame.agg(F.lit(name).alias("name"), F.count("*")) for name, frame in frames.items())
+    return dict(stack(counts).collect())

@@ -8,6 +8,7 @@ from tillwise.operators.ingest import LOADED, mark_duplicates, parse_sales_lines
 from tillwise.operators.slices import stack
 from tillwise.plans.job import Job
 from tillwise.sources.schemas import SALES_CSV_LINES, TEXT, TILL_SALES
+from tillwise.sources.tables import RetailTables
 from tillwise.sources.workspace import scratch_table
 
 STAGING_TABLES = {
@@ -19,6 +20,11 @@ STAGING_TABLES = {
 }
 
 
+def staging_tables(tables: RetailTables) -> dict[str, DataFrame]:
+    """The five raw tables under their staging names."""
+    return {name: tables.read(raw) for name, raw in STAGING_TABLES.items()}
+
+
 def _load_profile(name: str, table: DataFrame) -> DataFrame:
     """Totals that a sender can reconcile a load with: rows, null cells and characters of text."""
     nulls = sum(F.count_if(F.isnull(column)) for column in table.columns)
@@ -39,7 +45,7 @@ def staging_load(spark: SparkSession, input_dir: str, output_dir: str | None = N
     job = Job(spark, input_dir, output_dir)
     job.tables.require(*STAGING_TABLES.values())
     with job.publish("staging_load") as draft:
-        staged = draft.write_all({name: job.tables.read(raw) for name, raw in STAGING_TABLES.items()})
+        staged = draft.write_all(staging_tables(job.tables))
     return stack(_load_profile(name, table) for name, table in staged.items())
 
 

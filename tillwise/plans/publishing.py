@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.errors import DataError
 from tillwise.operators import warehouse
 from tillwise.plans.job import Job, masters, row_counts
-from tillwise.plans.loading import STAGING_TABLES
+from tillwise.plans.loading import staging_tables
 from tillwise.plans.reordering import reorder_recommendations
 from tillwise.plans.segmentation import customer_segmentation
 from tillwise.plans.warehouse import Tables, build_star
 from tillwise.session import concurrently, map_concurrently
 from tillwise.sources.files import Location
-from tillwise.sources.schemas import CUSTOMER_SEGMENTS, LONG, REORDER_RECOMMENDATIONS, TEXT, schema_of
+from tillwise.sources.schemas import (
+    CUSTOMER_SEGMENTS,
+    LONG,
+    REORDER_RECOMMENDATIONS,
+    TEXT,
+    schema_of,
+)
 from tillwise.sources.tables import RAW_TABLES
 from tillwise.sources.workspace import small_frame
 
@@ -25,6 +31,7 @@ VIEWS = {
     "vw_customer_segments": warehouse.CUSTOMER_SEGMENTS_VIEW,
     "vw_inventory_decisions": warehouse.INVENTORY_DECISIONS_VIEW,
 }
+DATED_SALES = "{fact_sales} JOIN {dim_date} USING (date_key)"
 CATALOG_REPORT = schema_of(layer=TEXT, object_name=TEXT, row_count=LONG)
 
 
@@ -73,7 +80,9 @@ class _Catalog:
             raise ValueError(f"the prefix must start a valid database name, got {prefix!r}")
         self.spark = spark
         self.databases = {layer: f"{prefix}{layer}" for layer in LAYERS}
-        self.folders = {layer: Location(spark, folder) / name for layer, name in self.databases.items()}
+        self.folders = {
+            layer: Location(spark, folder) / name for layer, name in self.databases.items()
+        }
         self.layer_of: dict[str, str] = {}
 
     def existing_layers(self) -> list[str]:
@@ -103,7 +112,7 @@ class _Catalog:
 
     def create_views(self) -> None:
         relations = {name: self.full_name(name) for name in self.layer_of}
-        relations["dated_sales"] = "{fact_sales} JOIN {dim_date} USING (date_key)".format(**relations)
+        relations["dated_sales"] = DATED_SALES.format(**relations)
         self.layer_of |= dict.fromkeys(VIEWS, "analytics")
         for name, view_sql in VIEWS.items():
             self.spark.sql(f"CREATE VIEW {self.full_name(name)} AS {view_sql.format(**relations)}")
@@ -133,7 +142,7 @@ def bootstrap_catalog(
 
     # The models can reject the data, so they run before any layer exists to block a second try.
     analytics = _analytics_tables(job)
-    staged = catalog.save("staging", {name: job.tables.read(raw) for name, raw in STAGING_TABLES.items()})
+    staged = catalog.save("staging", staging_tables(job.tables))
     staged_masters = {entity: staged[f"stg_{entity}s"] for entity in warehouse.ENTITIES}
     save_warehouse = partial(catalog.save, "warehouse")
     build_star(staged["stg_sales"], staged["stg_inventory"], staged_masters, save_warehouse)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import reorder, stock
 from tillwise.operators.checks import enforce
 from tillwise.operators.report_checks import recommendation_checks
+from tillwise.operators.slices import filter_values
 from tillwise.plans.job import Job
 from tillwise.sources.schemas import REORDER_RECOMMENDATIONS
 from tillwise.sources.tables import RetailTables
@@ -68,6 +69,12 @@ def inventory_action_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return reorder.action_counts(_decisions(tables), latest)
 
 
+def stock_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The regions, categories and actions that the stock dashboard offers as filters."""
+    decisions = _decisions(RetailTables(spark, input_dir))
+    return filter_values(decisions, ["region", "category", "inventory_action"])
+
+
 def inventory_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,4 +91,5 @@ def inventory_upsert(
         else:
             stored = stock.opening_positions(job.tables.inventory)
         merged = stock.merge_counts(stored, counts.where(stock.has_usable_stock()))
-        return draft.write_all({"positions": merged, "quarantine": rejected.distinct()})["positions"]
+        saved = draft.write_all({"positions": merged, "quarantine": rejected.distinct()})
+    return saved["positions"]

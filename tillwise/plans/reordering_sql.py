@@ -69,6 +69,12 @@ FROM {sliced("decisions", "region", "category")} d, unnest({_ACTIONS}) a(action)
 GROUP BY region, category, action
 """
 
+STOCK_FILTER_VALUES = f"""WITH {DECISIONS}
+SELECT DISTINCT filter_name, filter_value,
+       (dense_rank() OVER (PARTITION BY filter_name ORDER BY filter_value))::INT AS position
+FROM decisions UNPIVOT (filter_value FOR filter_name IN (region, category, inventory_action))
+"""
+
 REORDER_ALERTS = f"""
 SELECT row_number() OVER (
            ORDER BY list_position(['REORDER', 'LOW STOCK', 'OK'], stock_status), stock_on_hand,

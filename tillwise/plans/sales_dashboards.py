@@ -16,7 +16,8 @@ def _lines_with_resends(tables: RetailTables) -> DataFrame:
 
 def sales_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The years, regions and categories that the dashboards offer as filters."""
-    return filter_values(_lines_with_resends(RetailTables(spark, input_dir)), sales_dashboard.FILTERS)
+    lines = _lines_with_resends(RetailTables(spark, input_dir))
+    return filter_values(lines, sales_dashboard.FILTERS)
 
 
 def sales_kpis_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -58,6 +59,7 @@ def approx_slice_counts(
 ) -> DataFrame:
     """Save mergeable sketches, and estimate distinct transactions and customers from them."""
     job = Job(spark, input_dir, output_dir)
+    lines = _lines_with_resends(job.tables)
     with job.publish("approx_slice_counts") as draft:
-        sketches = draft.write("sketches", sales_dashboard.count_sketches(_lines_with_resends(job.tables)))
+        sketches = draft.write("sketches", sales_dashboard.count_sketches(lines))
     return sales_dashboard.approximate_counts(sketches)

@@ -20,7 +20,9 @@ def overall_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
 def monthly_sales_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register ``vw_monthly_sales``, the monthly trend of money, units and transactions."""
     lines = _lines(spark, input_dir)
-    return warehouse.register_view("vw_monthly_sales", warehouse.MONTHLY_SALES_VIEW, dated_sales=lines)
+    return warehouse.register_view(
+        "vw_monthly_sales", warehouse.MONTHLY_SALES_VIEW, dated_sales=lines
+    )
 
 
 def month_over_month_growth(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,5 +75,6 @@ def warehouse_rfm_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def insight_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The management summary: totals, top products, stores, promotions, stock, top categories."""
     tables = RetailTables(spark, input_dir)
-    statuses = stock.listed_statuses(stock.positions(tables.inventory), tables.stores, tables.products)
+    positions = stock.positions(tables.inventory)
+    statuses = stock.listed_statuses(positions, tables.stores, tables.products)
     return reports.insight_summary(lines_of(tables), stock.status_counts(statuses))

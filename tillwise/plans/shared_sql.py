@@ -39,7 +39,9 @@ panel AS (
            coalesce(sum(profit), 0)::DECIMAL(24, 2) AS profit,
            coalesce(avg(discount_pct), 0)::DOUBLE AS avg_discount,
            coalesce(avg(promotion), 0)::DOUBLE AS promotion_rate
-    FROM (SELECT sale_date, store_id, product_id, product_name, category FROM days, stores, products)
+    FROM (
+        SELECT sale_date, store_id, product_id, product_name, category FROM days, stores, products
+    )
     LEFT JOIN purchases USING (sale_date, store_id, product_id)
     GROUP BY ALL
 )"""
@@ -136,4 +138,5 @@ plan AS (
 
 def lookup(column: str, mapping: dict[str, str]) -> str:
     """A CASE expression that translates the column by a constant mapping."""
-    return f"CASE {column} {' '.join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())} END"
+    cases = " ".join(f"WHEN '{key}' THEN '{value}'" for key, value in mapping.items())
+    return f"CASE {column} {cases} END"

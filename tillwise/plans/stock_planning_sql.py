@@ -14,7 +14,8 @@ horizons AS (SELECT unnest([7, 14]) AS horizon_days, max(snapshot_date) AS lates
 stock AS (SELECT DISTINCT * FROM inventory, horizons),
 planned AS (
     SELECT store_id, product_id, horizon_days, bool_or(as_of_date <> latest) AS stale,
-           bool_and({_VALID}) AS valid, bool_or(forecast_date - as_of_date <> horizon_day) AS misdated,
+           bool_and({_VALID}) AS valid,
+           bool_or(forecast_date - as_of_date <> horizon_day) AS misdated,
            count(*) AS given, count(DISTINCT horizon_day) AS days,
            sum({_UNITS})::DECIMAL(20, 3) AS expected_demand
     FROM demand_plans JOIN horizons ON horizon_day BETWEEN 1 AND horizon_days
@@ -24,7 +25,8 @@ matched AS (
     SELECT *, CASE
         WHEN stale OR snapshot_date <> latest THEN 'snapshot_date'
         WHEN NOT valid OR snapshot_date IS NOT NULL
-            AND NOT coalesce(stock_on_hand >= 0 AND reorder_level >= 0, false) THEN 'invalid_quantity'
+            AND NOT coalesce(stock_on_hand >= 0 AND reorder_level >= 0, false)
+            THEN 'invalid_quantity'
         WHEN misdated THEN 'date_mismatch'
         WHEN given > days THEN 'repeated_day'
         WHEN days < horizon_days THEN 'incomplete_horizon'
@@ -34,7 +36,8 @@ matched AS (
 ),
 risk AS (
     SELECT store_id, product_id, horizon_days, snapshot_date, stock_on_hand, reorder_level,
-           expected_demand, (stock_on_hand - expected_demand)::DECIMAL(20, 3) AS projected_net_stock,
+           expected_demand,
+           (stock_on_hand - expected_demand)::DECIMAL(20, 3) AS projected_net_stock,
            greatest(ceil(-projected_net_stock), 0)::BIGINT AS expected_coverage_gap_units,
            CASE WHEN projected_net_stock < 0 THEN 'EXPECTED DEMAND GAP'
                 WHEN projected_net_stock <= reorder_level THEN 'REORDER LEVEL RISK'

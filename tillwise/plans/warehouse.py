@@ -24,7 +24,9 @@ REFRESH_REPORT = schema_of(table_name=TEXT, row_count=LONG, left_out=LONG)
 
 
 def _dimensions(master_tables: Mapping[str, DataFrame]) -> Tables:
-    return {f"dim_{entity}": warehouse.dimension(rows, entity) for entity, rows in master_tables.items()}
+    return {
+        f"dim_{entity}": warehouse.dimension(rows, entity) for entity, rows in master_tables.items()
+    }
 
 
 def build_star(
@@ -74,10 +76,10 @@ def warehouse_refresh(
     return small_frame(spark, report, REFRESH_REPORT)
 
 
-def _scratch_dimensions(tables: RetailTables) -> Tables:
-    """The three keyed dimensions, written to the shared folder so that their keys are settled."""
-    keyed = _dimensions(masters(tables))
-    return map_concurrently(tables.spark, lambda name: scratch_table(keyed[name]), keyed)
+def _scratch_dimensions(master_tables: Mapping[str, DataFrame]) -> Tables:
+    """The keyed dimensions, written to the shared folder so that their keys are settled."""
+    keyed, spark = _dimensions(master_tables), master_tables["store"].sparkSession
+    return map_concurrently(spark, lambda name: scratch_table(keyed[name]), keyed)
 
 
 def dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,13 +90,20 @@ def dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales fact, with each business id beside the surrogate key that replaces it."""
     tables = RetailTables(spark, input_dir)
-    return warehouse.keyed_sales(tables.sales, _scratch_dimensions(tables))
+    return warehouse.keyed_sales(tables.sales, _scratch_dimensions(masters(tables)))
+
+
+def fact_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stock fact, with each business id beside the surrogate key that replaces it."""
+    tables = RetailTables(spark, input_dir)
+    dimensions = _scratch_dimensions({"product": tables.products, "store": tables.stores})
+    return warehouse.keyed_inventory(tables.inventory, dimensions)
 
 
 def sales_detail_view(spark: SparkSession, input_dir: str) -> DataFrame:
     """Register ``vw_sales_detail``: every warehouse sale with the attributes of its dimensions."""
     tables = RetailTables(spark, input_dir)
-    dimensions = _scratch_dimensions(tables)
+    dimensions = _scratch_dimensions(masters(tables))
     return warehouse.register_view(
         "vw_sales_detail",
         warehouse.SALES_DETAIL_VIEW,
@@ -114,7 +123,8 @@ def merge_sales(job: Job, delivery: DataFrame, batch_start: date) -> DataFrame:
         dimensions = _current_dimensions(job, draft)
         if "fact_sales" in draft.tables:
             months = partitions_in(delivery, _month_key(date_key(F.col("sale_date"))))
-            delivery = delivery.join(draft.read("fact_sales", months), "transaction_id", "left_anti")
+            stored = draft.read("fact_sales", months)
+            delivery = delivery.join(stored, "transaction_id", "left_anti")
         last_key = draft.notes.get("last_sales_key", 0)
         new_rows = warehouse.sales_fact(delivery, dimensions, last_key)
         added = draft.write_partitions(
@@ -160,6 +170,6 @@ def delivery_totals(fact: DataFrame) -> DataFrame:
 def merge_sales_delivery(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_start: date
 ) -> DataFrame:
-    """Merge the input's sales into the stored fact as the batch of a given day, without a reload."""
+    """Merge the input's sales into the stored fact as the batch of a given day."""
     job = Job(spark, input_dir, output_dir)
     return delivery_totals(merge_sales(job, job.tables.sales, batch_start))

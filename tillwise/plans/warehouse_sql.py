@@ -33,6 +33,11 @@ SELECT transaction_id, strftime(sale_date, '%Y%m%d')::INT AS date_key,
 FROM lines
 """
 
+FACT_INVENTORY_WITHOUT_KEYS = """
+SELECT DISTINCT * FROM inventory
+SEMI JOIN stores USING (store_id) SEMI JOIN products USING (product_id)
+"""
+
 SALES_DETAIL_VIEW = f"""WITH {LINES}
 SELECT transaction_id, full_date, year, month, month_name, quarter, day_name, is_weekend,
        product_id, product_name, category, customer_id, customer_name, customer_type,

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,9 @@ SESSION_DEFAULTS = {
 MAX_CONCURRENT_ACTIONS = 8
 ROWS_PER_TASK = 4_000_000
 
+K = TypeVar("K")
+T = TypeVar("T")
+
 
 def get_spark(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or start a session with the library's defaults, overridden by ``settings``."""
@@ -38,7 +42,7 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
-def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that a small table does not leave the cluster idle.
 
     The threads inherit the caller's job group and tags. Results keep the order of ``actions``.
@@ -48,7 +52,7 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
-def map_concurrently[K, T](
+def map_concurrently(
     spark: SparkSession, action: Callable[[K], T], keys: Iterable[K]
 ) -> dict[K, T]:
     """Run ``action`` for every key at once, and return its results by key."""

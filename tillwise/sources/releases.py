@@ -14,6 +14,7 @@ lists the others from earlier releases. A dataset has one writer at a time. Noth
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,6 +27,9 @@ from tillwise.session import map_concurrently
 from tillwise.sources.files import Location
 from tillwise.sources.formats import read_files, write_files
 
+# A partition that has been appended to this often is merged into one folder before the next time.
+MAX_PIECES = 32
+
 _PARTITION = "part"
 
 
@@ -96,15 +100,22 @@ class Draft(Release):
 
         Returns the rows just written.
         """
-        folder = f"{self._folder}/{table}"
-        rows = frame.withColumn(_PARTITION, partition)
-        write_files(rows, f"{self.root}/{folder}", partition_by=[_PARTITION])
-        added = [f"{folder}/{name}" for name in (self.root / folder).names(f"{_PARTITION}=*")]
         before = self.tables[table]["folders"] if table in self.tables else []
         kept = [folder for folder in before if _partition_of(folder) not in replacing]
+        pieces = Counter(map(_partition_of, kept))
+        if crowded := {name for name, count in pieces.items() if count >= MAX_PIECES}:
+            kept = [folder for folder in kept if _partition_of(folder) not in crowded]
+            kept += self._write_split(f"{table}-merged", self.read(table, crowded), partition)
+        added = self._write_split(table, frame, partition)
         self._record(table, frame, kept + added)
         return read_files(self.spark, [f"{self.root}/{f}" for f in added], "parquet", frame.schema)
 
+    def _write_split(self, name: str, frame: DataFrame, partition: Column) -> list[str]:
+        folder = f"{self._folder}/{name}"
+        rows = frame.withColumn(_PARTITION, partition)
+        write_files(rows, f"{self.root}/{folder}", partition_by=[_PARTITION])
+        return [f"{folder}/{piece}" for piece in (self.root / folder).names(f"{_PARTITION}=*")]
+
     def _record(
         self, table: str, frame: DataFrame, folders: list[str], file_format: str = "parquet"
     ) -> None:
@@ -139,7 +150,8 @@ class Dataset:
         The release replaces all earlier content, unless it is ``incremental``.
         """
         latest = self.latest()
-        draft = Draft(self.root, latest.number + 1 if latest else 1, latest if incremental else None)
+        number = latest.number + 1 if latest else 1
+        draft = Draft(self.root, number, latest if incremental else None)
         yield draft
         draft.notes.update(notes)
         draft.commit()

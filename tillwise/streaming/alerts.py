@@ -47,7 +47,7 @@ def stream_reorder_alerts(
     """
     job = Job(spark, input_dir, output_dir)
     counts = job.tables.stream("stock_counts", files_per_batch).where(stock.has_usable_stock())
-    current = counts.groupBy(PAIR).agg(stock.latest_position().alias("latest"))
+    current = counts.groupBy(PAIR).agg(stock.latest_position().alias("now")).select(*PAIR, "now.*")
     dataset = job.dataset("stream_reorder_alerts")
-    run_stream(current.select(*PAIR, "latest.*"), dataset, partial(_update_alerts, job.tables), interval)
+    run_stream(current, dataset, partial(_update_alerts, job.tables), interval)
     return dataset.latest().read("alerts")

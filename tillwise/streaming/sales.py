@@ -66,7 +66,8 @@ def stream_monthly_sales(
         F.col("full_date").alias("sale_date"),
         *["region", "category", "quantity", "revenue", "cost", "profit"],
     )
-    totals = RunningTotals(["month_start", "region", "category"], _monthly_totals, F.year("month_start"))
+    keys = ["month_start", "region", "category"]
+    totals = RunningTotals(keys, _monthly_totals, F.year("month_start"))
     return _keep_current(job, "stream_monthly_sales", lines, totals, interval)
 
 

@@ -41,7 +41,8 @@ def add_file(folder: Path | str, table: str, rows) -> None:
     path.mkdir(parents=True, exist_ok=True)
     rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     content = pa.Table.from_pylist(rows, schema=to_arrow_schema(schema))
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):05d}.parquet")
+    pq.write_table(content, path / ".arriving")
+    (path / ".arriving").rename(path / f"part-{len(list(path.iterdir())):05d}.parquet")
 
 
 def write_tables(folder: Path, **tables) -> str:

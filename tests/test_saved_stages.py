@@ -4,6 +4,7 @@ from datetime import datetime, time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import (
     LAST_DAY,
@@ -72,6 +73,28 @@ def test_a_refresh_ends_equal_to_a_rebuild(spark, tmp_path, stored_sales, table,
     assert rows_of(stored) == rebuilt
 
 
+def test_a_refresh_drops_a_delisted_store_and_renames_a_product(spark, tmp_path):
+    masters = {
+        "stores": [("S1",), ("S3",)], "products": [("P1", "Chai", "Drinks"), ("P2", "Bun", "B")]
+    }
+    changed = write_tables(tmp_path / "changed", pos_sales=HISTORY, **masters)
+    for folder in (chain(tmp_path / "in", HISTORY), changed):
+        features.demand_features_refresh(spark, folder, str(tmp_path), posted_since=LAST_DAY)
+    stored = Dataset(spark, tmp_path / "demand_feature_store").latest().read("features")
+    assert rows_of(stored) == rows_of(features.demand_features(spark, changed))
+
+
+def test_a_chain_that_has_just_opened_is_planned_from_its_few_days(spark, tmp_path):
+    folder = chain(tmp_path, [sale("first", days_ago(1), 7), sale("second", quantity=7)])
+    week = [0, 0, 0, 0, 0, 7, 7]
+    for _ in range(14):
+        week.append(sum(week[-7:]) / 7)
+    (planned,) = replenishment_runs.sales_to_replenishment(spark, folder).collect()
+    assert float(planned.expected_demand) == pytest.approx(sum(round(x, 3) for x in week[7:]))
+    with pytest.raises(PySparkException, match="incomplete or invalid history"):
+        replenishment_runs.poisson_replenishment(spark, folder)
+
+
 def test_an_empty_output_fails_the_feature_build_before_anything_is_replaced(spark, tmp_path):
     refund = sale("refund", quantity=-1)
     features.feature_build(

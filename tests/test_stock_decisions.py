@@ -66,7 +66,15 @@ def test_reorder_rules(spark):
     result = reorder.recommend(cover)
     decided = rows_of(result, *cover.columns, "inventory_action", "recommended_reorder_qty")
     assert {row[:4]: row[4:] for row in decided} == cases
-    assert dict(rows_of(result, "inventory_action", "recommendation_reason")) == reorder.ACTIONS
+    reasons = dict(rows_of(result, "inventory_action", "recommendation_reason"))
+    assert reasons == reorder.ReorderPolicy().reasons()
+
+
+def test_a_longer_lead_time_orders_sooner_and_more(spark):
+    policy = reorder.ReorderPolicy(forecast_days=28, safety_days=20)
+    decided = reorder.recommend(frame(spark, COVER, [(16, 5, 30, 16.0)]), policy).first()
+    assert (decided.inventory_action, decided.recommended_reorder_qty) == ("URGENT", 32)
+    assert "20 days" in decided.recommendation_reason
 
 
 def test_an_urgent_position_with_nothing_to_order_is_an_error(spark):

@@ -1,13 +1,23 @@
 """Streams reach the batch result, whatever the order, the batch boundaries and the crashes."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import add_file, awkward_chain, days_ago, rows_of, simple_masters, write_tables
+from tests.builders import (
+    add_file,
+    awkward_chain,
+    days_ago,
+    rows_of,
+    sale,
+    simple_masters,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql
-from tillwise.sources.releases import Draft
+from tillwise.sources.releases import Dataset, Draft
 from tillwise.streaming import alerts, caught_up_sql, sales
 
 STREAMS = [
@@ -53,6 +63,29 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, job, table
     assert job(spark, write_tables(tmp_path, **simple_masters())).isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_picking_up_files(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", pos_sales=[sale("A")])
+    dataset = Dataset(spark, tmp_path / "stream_daily_demand")
+
+    def wait_for_release(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not ((latest := dataset.latest()) and latest.number == number):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = sales.stream_daily_demand
+        running = pool.submit(job, spark, folder, str(tmp_path), interval="1 second")
+        try:
+            wait_for_release(1)
+            add_file(folder, "pos_sales", [sale("A"), sale("B", quantity=2)])
+            wait_for_release(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "quantity") == [(3,)]
+
+
 def test_a_newer_healthy_count_clears_an_alert_and_a_late_one_does_not_raise_it(spark, tmp_path):
     folder = write_tables(tmp_path / "in", **simple_masters())
 

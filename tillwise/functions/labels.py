@@ -34,9 +34,9 @@ def at_reorder_level() -> Column:
     return F.col("stock_on_hand") <= F.col("reorder_level")
 
 
-def near_reorder_level() -> Column:
-    """True where stock is at most a quarter above the reorder level."""
-    return F.col("stock_on_hand") <= F.col("reorder_level") * LOW_STOCK_FACTOR
+def near_reorder_level(factor: float = LOW_STOCK_FACTOR) -> Column:
+    """True where stock is at most ``factor`` times the reorder level."""
+    return F.col("stock_on_hand") <= F.col("reorder_level") * factor
 
 
 def stock_status() -> Column:

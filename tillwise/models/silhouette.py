@@ -2,11 +2,11 @@
 
 MLlib's evaluator uses squared distances, which gives a different number. The plain distance has no
 such shortcut, so each group is summarised as a bounded set of cells, and every point is measured
-against the cells. The work is linear in the points, and a group's score is typically within 0.005.
+against the cells. The work is linear in the points, and a group's score is typically within 0.001.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
@@ -19,6 +19,10 @@ from tillwise.sources.workspace import small_frame
 
 # Every point meets every group, so the measure is meant for few groups. This bounds the summary.
 MAX_GROUPS = 200
+
+# Errors do not average out over a handful of points, so in such a group each has its own cell.
+EXACT_GROUP_SIZE = 100
+
 DISTANCES_AT_ONCE = 60_000
 ROUNDING_NOISE = 1e-5
 
@@ -42,15 +46,8 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
     indexed = points.select(
         translate(group, {value: i for i, value in enumerate(values)}).alias("group"), *coordinates
     )
-    radius = F.lit(np.array(radii))[F.col("group")]
-    standardised = [
-        or_zero(F.try_divide(F.col(name) - F.lit(np.array(means))[F.col("group")], radius))
-        for name, means in zip(coordinates, zip(*centres))
-    ]
-    cells = summarise(indexed, coordinates, standardised, ["group"]).toArrow().sort_by("group")
-    summary = points.sparkSession.sparkContext.broadcast(
-        matrix(cells, ["group", "weight", "variance", *coordinates])
-    )
+    cells = _group_cells(indexed, coordinates, sizes, centres, radii)
+    summary = points.sparkSession.sparkContext.broadcast(cells)
 
     def score_sums(batches: Batches) -> np.ndarray:
         total = np.zeros(len(sizes))
@@ -70,6 +67,24 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
     return small_frame(points.sparkSession, rows, schema_of(**columns))
 
 
+def _group_cells(
+    indexed: DataFrame, coordinates: tuple[str, ...], sizes: tuple, centres: tuple, radii: tuple
+) -> np.ndarray:
+    """The group, weight, variance and centroid of every cell, on a grid fitted to each group."""
+
+    def of_own_group(by_group: tuple) -> Column:
+        return F.lit(np.array(by_group))[F.col("group")]
+
+    standardised = [
+        or_zero(F.try_divide(F.col(name) - of_own_group(means), of_own_group(radii)))
+        for name, means in zip(coordinates, zip(*centres))
+    ]
+    own_cell = F.when(of_own_group(sizes) <= EXACT_GROUP_SIZE, F.xxhash64(*coordinates))
+    points = indexed.withColumn("own_cell", own_cell)
+    cells = summarise(points, coordinates, standardised, ["group", "own_cell"]).toArrow()
+    return matrix(cells.sort_by("group"), ["group", "weight", "variance", *coordinates])
+
+
 def _scores(
     rows: np.ndarray, groups: np.ndarray, cells: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +36,8 @@ def number_rows(frame: DataFrame, order: SortOrder) -> DataFrame:
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ranged.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    position = F.lit(np.fromiter(starts, np.int64))[partition] + F.col("_id") % 2**_ROW_BITS
+    first_position = F.expr(f"array({', '.join(map(str, starts))})")[partition]
+    position = first_position + F.col("_id") % 2**_ROW_BITS
     return ranged.select(position.alias("position"), *frame.columns)
 
 

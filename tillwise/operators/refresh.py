@@ -12,35 +12,28 @@ from tillwise.sources.schemas import PAIR
 from tillwise.sources.workspace import scratch_table
 
 
-def changed_features(
-    demand: Demand, stored: DataFrame, stored_period: DateRange, delivery: DataFrame
-) -> DataFrame:
-    """The feature rows of ``demand`` that ``stored`` lacks or has with other values.
+def grid_signature(demand: Demand) -> str:
+    """Changes with the first day, the stores or the products, any of which affects old rows too."""
+    stores = demand.stores.select(F.xxhash64("store_id").alias("hash"))
+    products = demand.products.select(F.xxhash64("product_id", "product_name", "category"))
+    return f"{demand.period.first}:{stores.union(products).agg(F.bit_xor('hash')).first()[0]}"
 
-    ``stored`` was built over ``stored_period`` from the sales of ``demand`` without ``delivery``.
-    The added ``change_type`` is 'new' or 'changed'.
-    """
-    if _has_other_shape(demand, stored, stored_period):
-        fresh = demand.features()
-    else:
-        fresh, stored = _within_reach(demand, stored, stored_period, delivery)
+
+def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``fresh`` rows that are 'new' or 'changed' against ``stored``, as ``change_type``."""
     values = F.struct([name for name in fresh.columns if name not in DAY_KEY])
     compared = fresh.join(stored.select(*DAY_KEY, values.alias("old")), DAY_KEY, "left")
     change = F.when(F.isnull("old"), "new").when(F.col("old") != values, "changed")
     return compared.select(*fresh.columns, change.alias("change_type")).dropna(subset="change_type")
 
 
-def _has_other_shape(demand: Demand, stored: DataFrame, stored_period: DateRange) -> bool:
-    """An earlier first sale or a newly listed pair affects rows far from any delivered sale."""
-    if demand.period.first != stored_period.first:
-        return True
-    return stored.where(F.col("sale_date") == stored_period.last).count() != demand.pairs
-
-
-def _within_reach(
+def delivery_changes(
     demand: Demand, stored: DataFrame, stored_period: DateRange, delivery: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The fresh and the stored rows that can differ: new days, and four weeks from a late sale."""
+) -> DataFrame:
+    """The ``differences`` that ``delivery`` makes to features stored with the same grid signature.
+
+    Only the rows that can differ are compared: new days, and the four weeks from a late sale.
+    """
     late_sales = delivery.where(is_purchase() & stored_period.covers("sale_date"))
     reach = scratch_table(
         late_sales.groupBy(PAIR).agg(
@@ -52,7 +45,9 @@ def _within_reach(
     days = DateRange(max(earliest, demand.feature_days.first), demand.period.last)
     day = F.col("sale_date")
     reached = (day > stored_period.last) | day.between(F.col("reach_start"), F.col("reach_end"))
-    return tuple(
-        rows.join(reach, PAIR, "left").where(reached).select(rows.columns)
-        for rows in (demand.features(days), stored.where(days.covers("sale_date")))
-    )
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        return rows.join(reach, PAIR, "left").where(reached).select(rows.columns)
+
+    recent = stored.where(days.covers("sale_date"))
+    return differences(within_reach(demand.features(days)), within_reach(recent))

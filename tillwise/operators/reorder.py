@@ -1,26 +1,44 @@
 """Reorder decisions from recent demand, and the lists that buyers work from."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import at_least_zero, ceil_ratio, percent
-from tillwise.functions.labels import at_reorder_level, near_reorder_level, priority, translate
+from tillwise.functions.labels import (
+    LOW_STOCK_FACTOR,
+    at_reorder_level,
+    near_reorder_level,
+    priority,
+    translate,
+)
 from tillwise.operators.ordering import number_rows, top
 from tillwise.operators.slices import totals_by_slice
 from tillwise.operators.stock import RECENT_DAYS
 from tillwise.sources.schemas import PAIR
 
-FORECAST_DAYS = 14
-SAFETY_DAYS = 7
+# The actions, most pressing first.
+ACTIONS = ("URGENT", "REORDER", "REVIEW", "WATCH", "OK")
+
+
+@dataclass(frozen=True)
+class ReorderPolicy:
+    """The days of demand to stock for and to hold in reserve, and when stock is worth watching."""
+
+    forecast_days: int = 14
+    safety_days: int = 7
+    watch_factor: float = LOW_STOCK_FACTOR
 
-# The actions, most pressing first, with the reason shown beside each.
-ACTIONS = {
-    "URGENT": f"At the recent rate of sale, stock lasts {SAFETY_DAYS} days or less.",
-    "REORDER": f"Stock has reached the reorder level or lasts {FORECAST_DAYS} days or less.",
-    "REVIEW": "Stock is low but nothing sold lately; it needs a manual review before any order.",
-    "WATCH": "The product is selling and its stock is close to the reorder level.",
-    "OK": "Stock is sufficient for recent demand.",
-}
+    def reasons(self) -> dict[str, str]:
+        """The sentence shown beside each action."""
+        return {
+            "URGENT": f"At the recent rate of sale, stock lasts {self.safety_days} days or less.",
+            "REORDER": f"Stock is at the reorder level or lasts {self.forecast_days} days or less.",
+            "REVIEW": "Stock is low but nothing sold lately; review it by hand before ordering.",
+            "WATCH": "The product is selling and its stock is close to the reorder level.",
+            "OK": "Stock is sufficient for recent demand.",
+        }
 
 
 def needs_order() -> Column:
@@ -28,15 +46,15 @@ def needs_order() -> Column:
     return F.col("inventory_action").isin("URGENT", "REORDER")
 
 
-def recommend(cover: DataFrame) -> DataFrame:
+def recommend(cover: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
     """Add target stock, order quantity, action and reason to the rows of ``stock.with_cover``.
 
-    The target is two weeks of demand or the reorder level, whichever is more, plus a week of
-    safety stock. Amounts are counted in thirtieths of a unit, which makes them whole numbers:
-    floating-point noise would otherwise round some orders up by one.
+    The target is the forecast demand or the reorder level, whichever is more, plus safety stock.
+    Amounts are counted in thirtieths of a unit, which makes them whole numbers: floating-point
+    noise would otherwise round some orders up by one.
     """
     units, days_cover = F.col("units_last_30_days"), F.col("estimated_days_cover")
-    forecast, safety = units * FORECAST_DAYS, units * SAFETY_DAYS
+    forecast, safety = units * policy.forecast_days, units * policy.safety_days
     level = F.col("reorder_level").cast("bigint") * RECENT_DAYS
     thirtieths = {
         "avg_daily_demand_30d": units,
@@ -51,9 +69,9 @@ def recommend(cover: DataFrame) -> DataFrame:
     action = (
         F.when(dormant_and_low, "REVIEW")
         .when(units == 0, "OK")
-        .when(days_cover <= SAFETY_DAYS, "URGENT")
-        .when(at_reorder_level() | (days_cover <= FORECAST_DAYS), "REORDER")
-        .when(near_reorder_level(), "WATCH")
+        .when(days_cover <= policy.safety_days, "URGENT")
+        .when(at_reorder_level() | (days_cover <= policy.forecast_days), "REORDER")
+        .when(near_reorder_level(policy.watch_factor), "WATCH")
         .otherwise("OK")
     )
     amounts = {name: F.round(x / RECENT_DAYS, 2) for name, x in thirtieths.items()}
@@ -62,7 +80,7 @@ def recommend(cover: DataFrame) -> DataFrame:
         "inventory_action": action,
     }
     return cover.withColumns(amounts | decision).withColumn(
-        "recommendation_reason", translate("inventory_action", ACTIONS)
+        "recommendation_reason", translate("inventory_action", policy.reasons())
     )
 
 

@@ -9,9 +9,8 @@ from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.calendar import DateRange, month_start
 from tillwise.models.scaling import RfmScaling
-from tillwise.operators import customers, demand, stock
+from tillwise.operators import customers, demand, refresh, stock
 from tillwise.operators.demand import DAY_KEY, Demand
-from tillwise.operators.refresh import changed_features
 from tillwise.operators.sales import enrich_purchases, is_purchase
 from tillwise.operators.slices import stack
 from tillwise.plans.job import Job, demand_of
@@ -102,20 +101,23 @@ def refresh_features(job: Job, sales: DataFrame, delivery: DataFrame) -> DataFra
     """Bring the stored demand features up to date, and return the rows that this changed.
 
     ``sales`` is everything booked so far, and ``delivery`` the part of it that arrived since the
-    last refresh. The first call stores the whole table. Later ones upsert by day and pair, and
-    rewrite only the months that have a change.
+    last refresh. Rows are upserted by day and pair, and only months with a change are rewritten.
+    The whole table is written the first time, and when stores, products or the first day change.
     """
     now = Demand.measure(sales, job.tables.stores, job.tables.products)
     month = month_start("sale_date")
-    period = now.period.isoformat()
-    with job.dataset("demand_feature_store").publish(incremental=True, period=period) as draft:
-        if "features" not in draft.tables:
-            stored = draft.write_partitions("features", now.features(), month)
-            return stored.withColumn("change_type", F.lit("new"))
-        before = DateRange.fromisoformat(draft.notes["period"])
-        changes = draft.write(
-            "last_changes", changed_features(now, draft.read("features"), before, delivery)
-        )
+    notes = {"period": now.period.isoformat(), "grid": refresh.grid_signature(now)}
+    dataset = job.dataset("demand_feature_store")
+    previous = dataset.latest()
+    if not previous or previous.notes["grid"] != notes["grid"]:
+        with dataset.publish(**notes) as draft:
+            fresh = draft.write_partitions("features", now.features(), month)
+        return refresh.differences(fresh, previous.read("features") if previous else fresh.limit(0))
+
+    with dataset.publish(incremental=True, **notes) as draft:
+        stored_period = DateRange.fromisoformat(previous.notes["period"])
+        changes = refresh.delivery_changes(now, previous.read("features"), stored_period, delivery)
+        changes = draft.write("last_changes", changes)
         months = partitions_in(changes, month)
         untouched = draft.read("features", months).join(changes, DAY_KEY, "left_anti")
         upserted = changes.drop("change_type").unionByName(untouched)
@@ -132,4 +134,5 @@ def demand_features_refresh(
     """
     job = Job(spark, input_dir, output_dir)
     sales = job.tables.sales
-    return refresh_features(job, sales, sales.where(F.to_date("posted_at") >= posted_since))
+    delivery = sales.where(F.isnull("posted_at") | (F.to_date("posted_at") >= posted_since))
+    return refresh_features(job, sales, delivery)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import reorder, stock
 from tillwise.operators.checks import enforce
+from tillwise.operators.reorder import ReorderPolicy
 from tillwise.operators.report_checks import recommendation_checks
 from tillwise.operators.slices import filter_values
 from tillwise.plans.job import Job
@@ -12,9 +13,9 @@ from tillwise.sources.schemas import REORDER_RECOMMENDATIONS
 from tillwise.sources.tables import RetailTables
 
 
-def _recommendations(tables: RetailTables) -> DataFrame:
+def _recommendations(tables: RetailTables, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
     usable = stock.positions(tables.inventory.where(stock.has_usable_stock()))
-    recommended = reorder.recommend(stock.with_cover(usable, tables.sales))
+    recommended = reorder.recommend(stock.with_cover(usable, tables.sales), policy)
     return recommended.select(REORDER_RECOMMENDATIONS.names)
 
 
@@ -30,15 +31,21 @@ def reorder_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def reorder_recommendations(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    forecast_days: int = ReorderPolicy.forecast_days,
+    safety_days: int = ReorderPolicy.safety_days,
 ) -> DataFrame:
     """Turn stock and recent demand into a target, an order quantity and an action per position.
 
     Publishes the recommendations, and a quarantine of positions with null or negative values.
     """
     job = Job(spark, input_dir, output_dir)
+    policy = ReorderPolicy(forecast_days, safety_days)
     outputs = {
-        "reorder_recommendations": _recommendations(job.tables),
+        "reorder_recommendations": _recommendations(job.tables, policy),
         "quarantine": stock.positions(job.tables.inventory.where(~stock.has_usable_stock())),
     }
     with job.publish("reorder_recommendations") as draft:

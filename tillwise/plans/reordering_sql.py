@@ -1,6 +1,6 @@
 """What the reordering jobs and lists return, stated in DuckDB SQL."""
 
-from tillwise.operators.reorder import ACTIONS
+from tillwise.operators.reorder import ReorderPolicy
 from tillwise.plans.shared_sql import COVER, STOCK_STATUS, lookup, sliced
 
 _ACTIONS = "['URGENT', 'REORDER', 'REVIEW', 'WATCH', 'OK']"
@@ -24,7 +24,7 @@ decisions AS (
            round(target, 2) AS target_stock,
            if(inventory_action = 'REVIEW', 0, greatest(ceil(target) - stock_on_hand, 0))::BIGINT
                AS recommended_reorder_qty,
-           {lookup("inventory_action", ACTIONS)} AS recommendation_reason
+           {lookup("inventory_action", ReorderPolicy().reasons())} AS recommendation_reason
     FROM decided LEFT JOIN stores USING (store_id) LEFT JOIN products USING (product_id)
 )"""
 

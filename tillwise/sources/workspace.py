@@ -1,17 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import atexit
-import io
 import shutil
 import tempfile
 import threading
 import uuid
 import weakref
-import zipfile
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tillwise-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        if not in_use:
+        if not in_use or not in_use.startswith(Location(spark, folder).qualified()):
             context.setCheckpointDir(folder)
     return folder
 
@@ -66,19 +65,19 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package without its being installed on the executors."""
+    """Let tasks import this package without its being installed on the executors.
+
+    The archive lies among the application's own files, which Spark serves to every executor that
+    joins and keeps for as long as the application runs.
+    """
     package = Path(__file__).parents[1]
     with _setup_lock:
-        if spark.sparkContext in _shipped_to:
-            return
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as bundle:
-            for module in package.rglob("*.py"):
-                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = Location(spark, f"{scratch_folder(spark)}.zip")
-        location.create(archive.getvalue())
-        spark.sparkContext.addPyFile(location.qualified())
-        _shipped_to.add(spark.sparkContext)
+        # A package that is not a folder came in an archive, which Spark has shipped already.
+        if package.is_dir() and spark.sparkContext not in _shipped_to:
+            name = Path(SparkFiles.getRootDirectory(), "built", f"tillwise-{uuid.uuid4().hex}")
+            archive = shutil.make_archive(str(name), "zip", package.parent, package.name)
+            spark.sparkContext.addPyFile(archive)
+            _shipped_to.add(spark.sparkContext)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import LAST_DAY, days_ago, frame, rows_of, sale, simple_masters, write_tables
 from tillwise import DataError
 from tillwise.functions.calendar import DateRange
-from tillwise.functions.labels import named
+from tillwise.functions.frames import named
 from tillwise.operators import evaluation, forecasting
 from tillwise.operators.demand import LAGS, TRAILING_MEANS, Demand
 from tillwise.operators.forecasting import ROLLING_MEAN, SEASONAL_NAIVE, ZERO, baseline_forecasts

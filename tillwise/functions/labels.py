@@ -13,11 +13,6 @@ LOW_STOCK_FACTOR = 1.25
 TRUE_WORDS = ("true", "1", "yes", "t")
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Alias each expression with its key, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def priority(column: str, labels: Iterable[str]) -> Column:
     """A sort key that puts the column's values in the order of ``labels``."""
     return F.array_position(F.lit(list(labels)), F.col(column))

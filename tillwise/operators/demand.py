@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.calendar import DateRange, calendar_features
-from tillwise.functions.labels import named
+from tillwise.functions.frames import named, stack
 from tillwise.operators.sales import is_purchase, purchases
 from tillwise.session import concurrently, tasks_for
 from tillwise.sources.schemas import PAIR
@@ -73,12 +73,13 @@ def daily_demand(sales: DataFrame) -> DataFrame:
 def assortment(stores: DataFrame, products: DataFrame, tiles: int) -> DataFrame:
     """One row for each listed product in each listed store: the pairs that get a demand series.
 
-    Stores are hashed into ``tiles`` and the catalogue is offered to each tile, so the join is
-    spread evenly however large either table is.
+    Stores are hashed into ``tiles`` and the catalogue is offered to each tile, so the pairs are
+    made by many tasks, whichever side Spark chooses to broadcast.
     """
     tiled = stores.selectExpr("store_id", f"pmod(xxhash64(store_id), {tiles}) AS tile")
     offered = products.selectExpr("*", f"explode(sequence(0L, {tiles - 1})) AS tile")
-    return tiled.join(offered, "tile").select(SERIES_LABELS)
+    pairs = tiled.repartition(tiles, "tile").join(offered.repartition(tiles, "tile"), "tile")
+    return pairs.select(SERIES_LABELS)
 
 
 def _units(start: str, end: str) -> str:
@@ -203,7 +204,7 @@ class Demand:
 
     def series(self, days: DateRange, *, measures: bool = False) -> DemandSeries:
         """Each pair's units, and other ``measures``, on ``days``. Only those days are read."""
-        tasks = tasks_for(self.sales.sparkSession, self.pairs * len(days))
+        spark = self.sales.sparkSession
         sold = daily_demand(self.sales.where(days.covers("sale_date"))).select(
             *PAIR,
             F.datediff("sale_date", F.lit(days.first)).alias("offset"),
@@ -211,13 +212,13 @@ class Demand:
             F.struct(*SIDE_MEASURES).alias("measures"),
         )
         # A closing row just past the last day marks a pair as listed and ends its final gap.
-        closing = assortment(self.stores, self.products, tasks)
-        rows = closing.withColumn("offset", F.lit(len(days))).unionByName(sold, True)
+        closing = assortment(self.stores, self.products, tasks_for(spark, self.pairs))
+        rows = stack([sold, closing.withColumn("offset", F.lit(len(days)))])
         earlier_days = (
             Window.partitionBy(PAIR).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
         )
         pairs = (
-            rows.repartition(tasks, *PAIR)
+            rows.repartition(tasks_for(spark, self.pairs * len(days)), *PAIR)
             .withColumn("sold_before", or_zero(F.sum("quantity").over(earlier_days)))
             .groupBy(PAIR)
             .agg(

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.functions.arithmetic import percent, ratio, round_double
 from tillwise.functions.calendar import DateRange
-from tillwise.functions.labels import named, translate
+from tillwise.functions.frames import named
+from tillwise.functions.labels import translate
 from tillwise.operators.demand import SERIES_LABELS, Demand
 from tillwise.operators.forecasting import SCORED_HORIZONS, WEEK
 from tillwise.operators.ordering import number_few, top

@@ -2,7 +2,7 @@
 
 A forecast starts from *origins*: one row per pair and ``as_of_date``, whose ``history`` array ends
 on that date. A method adds a ``path`` array of predictions, and the paths become one row per day.
-Pairs never meet, so nothing here shuffles.
+Pairs never meet, so forecasting from origins needs no shuffle.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -196,4 +196,5 @@ def snapshot(forecast: DataFrame, *, keep_unrounded: bool = False) -> DataFrame:
     rounded = forecast.withColumns(
         {"unrounded_quantity": quantity, "forecast_quantity": round_double(quantity, 3)}
     )
-    return rounded.select(FORECAST.names + ["unrounded_quantity"] * keep_unrounded)
+    extra = ["unrounded_quantity"] if keep_unrounded else []
+    return rounded.select(*FORECAST.names, *extra)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import line_cost, line_revenue, or_zero
 from tillwise.functions.calendar import DateRange
+from tillwise.functions.frames import stack
 from tillwise.operators.checks import (
     invalid_amounts,
     repeated_keys,
@@ -17,7 +18,6 @@ from tillwise.operators.checks import (
     unknown_labels,
 )
 from tillwise.operators.sales import drop_resends
-from tillwise.operators.slices import stack
 from tillwise.operators.snapshots import is_misdated
 from tillwise.sources.schemas import PAIR, TOTAL
 

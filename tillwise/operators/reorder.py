@@ -24,7 +24,10 @@ ACTIONS = ("URGENT", "REORDER", "REVIEW", "WATCH", "OK")
 
 @dataclass(frozen=True)
 class ReorderPolicy:
-    """The days of demand to stock for and to hold in reserve, and when stock is worth watching."""
+    """The days of demand to stock for and to hold in reserve, and when stock is worth watching.
+
+    The output's column names stay the same under any policy, ``forecast_14d_demand`` included.
+    """
 
     forecast_days: int = 14
     safety_days: int = 7

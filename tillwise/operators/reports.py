@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import rounded_percent
 from tillwise.functions.calendar import month_start
+from tillwise.functions.frames import stack
 from tillwise.functions.labels import promotion_label
 from tillwise.operators.ordering import dense_rank_descending, number_few, number_rows, top
-from tillwise.operators.slices import stack
 from tillwise.sources.schemas import TOTAL
 from tillwise.sources.workspace import checkpoint
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.calendar import calendar_attributes, date_key
-from tillwise.functions.labels import named
+from tillwise.functions.frames import named
 from tillwise.operators.sales import SALE_IDS, drop_resends, promotion_flag
 from tillwise.operators.stock import positions
 from tillwise.sources.schemas import INVENTORY, PAIR

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.calendar import DateRange, month_start
+from tillwise.functions.frames import stack
 from tillwise.models.scaling import RfmScaling
 from tillwise.operators import customers, demand, refresh, stock
 from tillwise.operators.demand import DAY_KEY, Demand
 from tillwise.operators.sales import enrich_purchases, is_purchase
-from tillwise.operators.slices import stack
 from tillwise.plans.job import Job, demand_of
 from tillwise.session import map_concurrently
 from tillwise.sources.releases import partitions_in

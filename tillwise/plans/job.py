@@ -6,9 +6,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.frames import stack
 from tillwise.operators.demand import Demand
 from tillwise.operators.sales import sales_lines
-from tillwise.operators.slices import stack
 from tillwise.sources.releases import Dataset, Draft, Release
 from tillwise.sources.tables import RetailTables
 from tillwise.sources.workspace import scratch_folder

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero
+from tillwise.functions.frames import stack
 from tillwise.operators.ingest import LOADED, mark_duplicates, parse_sales_lines
-from tillwise.operators.slices import stack
 from tillwise.plans.job import Job
 from tillwise.sources.schemas import SALES_CSV_LINES, TEXT, TILL_SALES
 from tillwise.sources.tables import RetailTables

@@ -83,7 +83,7 @@ def _scratch_dimensions(master_tables: Mapping[str, DataFrame]) -> Tables:
 
 
 def dim_date(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The calendar dimension: one row for each day on which anything was booked."""
+    """The calendar dimension: one row for each day with a till transaction."""
     return warehouse.date_dimension(RetailTables(spark, input_dir).sales)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
-from tillwise.functions.labels import named
+from tillwise.functions.frames import named
 from tillwise.operators import customers, demand
 from tillwise.operators.sales import describe_known_sales, is_purchase
 from tillwise.plans.job import Job

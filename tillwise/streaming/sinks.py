@@ -71,8 +71,9 @@ class RunningTotals:
         unseen = batch.distinct()
         if draft.tables:
             ledger = draft.read("ledger", partitions_in(batch, month))
-            # Looked up this way round, a small batch is broadcast and the ledger is not shuffled.
-            resent = ledger.join(batch, "transaction_id", "left_semi")
+            arrived = batch.select("transaction_id").distinct()
+            # In this direction, a small batch is broadcast and the ledger is not shuffled.
+            resent = ledger.join(arrived, "transaction_id", "left_semi")
             unseen = unseen.join(resent, "transaction_id", "left_anti").select(batch.columns)
         totals = self.summarise(draft.write_partitions("ledger", unseen, month))
         touched = set()

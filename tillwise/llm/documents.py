@@ -46,6 +46,12 @@ def row_key() -> list[Column]:
     return [row_id.alias("row_id"), F.hash("text").alias("row_tag")]
 
 
+def keyed_rows(docs: DataFrame, *more_keys: Column) -> DataFrame:
+    """One row for each ``ROW_KEY``, with all its columns packed into the struct ``row``."""
+    keyed = docs.select(*row_key(), *more_keys, F.struct("*").alias("row"))
+    return keyed.dropDuplicates(keyed.columns[:-1])
+
+
 def words_of(text: Column, pattern: str = WORD) -> Column:
     """All matches of ``pattern``, by default the runs between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

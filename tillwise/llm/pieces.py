@@ -85,25 +85,30 @@ def continues_character(data: np.ndarray) -> np.ndarray:
 
 
 class PieceCache:
-    """Maps pieces to lists of integers, and remembers up to ``CACHE_BYTES`` of the answers."""
+    """Maps pieces to lists of numbers, and remembers up to ``CACHE_BYTES`` of the answers."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Iterable[int]]]):
-        self._compute = compute
+    def __init__(self, compute: Callable[[list[bytes]], Iterable[list]], typecode: str = "i"):
+        self._compute, self._typecode = compute, typecode
         self._known: dict[bytes, bytes] = {}
         self._bytes = 0
 
     def __call__(self, pieces: Ragged) -> Ragged:
+        answers, which = self.distinct(pieces)
+        return answers.take(which)
+
+    def distinct(self, pieces: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The answers for the distinct pieces, and which of them belongs to each piece."""
         if self._bytes > CACHE_BYTES:
             self._known, self._bytes = {}, 0
         known, coded = self._known, pieces.to_binary().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         missing = [piece for piece in distinct if piece not in known]
-        answers = [array("i", answer).tobytes() for answer in self._compute(missing)]
+        answers = [array(self._typecode, answer).tobytes() for answer in self._compute(missing)]
         known.update(zip(missing, answers, strict=True))
         self._bytes += sum(map(len, missing + answers)) + _ENTRY_OVERHEAD * len(missing)
         packed = Ragged.of_bytes([known[piece] for piece in distinct])
-        answered = Ragged(packed.values.view(np.int32), packed.offsets // 4)
-        return answered.take(coded.indices.to_numpy())
+        numbers = packed.values.view(self._typecode)
+        return Ragged(numbers, packed.offsets // numbers.itemsize), coded.indices.to_numpy()
 
 
 def _find_specials(texts: Ragged, specials: Collection[bytes]) -> np.ndarray:

@@ -6,12 +6,30 @@ The results are audit tables of one row for each document, with checksums in pla
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import bpe, token_store
+from tillwise.llm import bpe, mixing, quality, token_store
 from tillwise.llm.documents import read_documents
+from tillwise.llm.language import LanguageModel
+from tillwise.llm.licenses import LicenseScan
+from tillwise.llm.repeats import find_repeats
+from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.token_counts import count_tokens
 from tillwise.sources.workspace import scratch_folder
 
 CONTEXT_TOKENS = 512
+REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's predicted language. A fifth, marked ``held_out``, is never learned from."""
+    docs = read_documents(spark, input_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that each document names, and where their key phrases stand."""
+    return LicenseScan(read_documents(spark, input_dir)).summary()
 
 
 def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,6 +44,22 @@ def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document lies in strings that occur twice, and a checksum of the rest."""
+    return find_repeats(read_documents(spark, input_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words the standard mix takes of each document."""
+    return standard_mix(read_documents(spark, input_dir)).plan()
+
+
 def token_id_files(spark: SparkSession, input_dir: str, store: str | None = None) -> DataFrame:
     """Write the corpus as a token store, and report each document as it is read back."""
     store = store or scratch_folder(spark)
@@ -34,11 +68,30 @@ def token_id_files(spark: SparkSession, input_dir: str, store: str | None = None
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's measures and verdict; ``base_failed`` if it is too short or repetitive."""
+    judged = quality.judge(read_documents(spark, input_dir), report=REPORTED_MEASURES)
+    failed = quality.TOO_SHORT.rejects(judged) | quality.REPETITIVE.rejects(judged)
+    return judged.select("doc_id", *REPORTED_MEASURES, failed.alias("base_failed"), "kept")
+
+
+def simhash_near_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's SimHash, in hexadecimal, and its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, input_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text that they decode to."""
     return encode_with_checksums(read_documents(spark, input_dir)).drop("ids")
 
 
+def standard_mix(docs: DataFrame) -> mixing.Mix:
+    """One and a half corpora, from sources that weigh 5, 2 and 1 in turn, in two epochs at most."""
+    weight = mixing.repeating(5, 2, 1)
+    return mixing.Mix(docs, weight, volume=1.5, max_epochs=2, quality=mixing.letter_share())
+
+
 def encode_with_checksums(docs: DataFrame) -> DataFrame:
     """Packed ids, with the SHA-256 of the ids and of the text that they decode to."""
     return bpe.encode(docs, packed=True, decoded=True).select(

@@ -80,20 +80,25 @@ def recursive_forecast(predict, features: pd.DataFrame, cutoff: date) -> pd.Data
     return table.iloc[:, -14:]
 
 
-def tree_leaves(features, target, is_categorical, depth: int, min_leaf_rows: int) -> np.ndarray:
+def tree_leaves(features, target, weight, is_categorical, depth: int, min_leaf_rows: int):
     """Each training row's prediction from a tree that tries every split of every node."""
-    best, lowest = None, np.var(target) * len(target) - 1e-9
+
+    def error_of(side) -> float:
+        drawn = target[side].repeat(weight[side].astype(int))
+        return np.var(drawn) * len(drawn)
+
+    best, lowest = None, error_of(slice(None)) - 1e-9
     for column, by_equality in zip(features.T, is_categorical if depth else []):
         for value in np.unique(column):
             first = column == value if by_equality else column <= value
             if min(first.sum(), (~first).sum()) >= min_leaf_rows:
-                error = sum(np.var(target[side]) * side.sum() for side in (first, ~first))
+                error = error_of(first) + error_of(~first)
                 if error < lowest:
                     best, lowest = first, error - 1e-9
-    leaves = np.full(len(target), target.mean())
+    leaves = np.full(len(target), np.average(target, weights=weight))
     for side in () if best is None else (best, ~best):
         leaves[side] = tree_leaves(
-            features[side], target[side], is_categorical, depth - 1, min_leaf_rows
+            features[side], target[side], weight[side], is_categorical, depth - 1, min_leaf_rows
         )
     return leaves
 

@@ -117,7 +117,7 @@ def series_of(spark: SparkSession, quantities: dict[tuple[str, str], list[int]])
 
 
 def awkward_chain(seed: int = 7, days: int = 230) -> dict[str, list]:
-    """All eight tables, with every kind of odd row that the feed's rules allow.
+    """All the tables, with every kind of odd row that the feed's rules allow.
 
     There are nulls, resends, unknown ids, ids that differ in case or spaces, literal 'All' values,
     namesakes, tied and zero revenues, a month without sales, and a customer, a pair and a single
@@ -153,9 +153,24 @@ def awkward_chain(seed: int = 7, days: int = 230) -> dict[str, list]:
         "inventory": _with_copies(rng, [_position(rng, p) for p in pairs if rng.random() < 0.9]),
         "stock_counts": _with_copies(rng, [_count(rng, n, rng.choice(pairs)) for n in range(250)]),
         "demand_plans": [row for pair in pairs for row in _awkward_plans(rng, pair)],
+        "delivery_stores": [("S?", "Now listed", None), ("", "Named", None), *stores[1:4]],
+        "delivery_products": [("p0", "Tea", "New"), ("P1", "tea", "Drinks"), *products[2:]],
+        "delivery_customers": [("C41", None), ("C1", None, "Retail", LAST_DAY), *customers[3:]],
+        "delivery_sales": _later_sales(rng, sales),
     }
 
 
+def _later_sales(rng: random.Random, sales: list[dict]) -> list[dict]:
+    """Ten further days, and earlier transactions sent again, some with other values."""
+    earlier = list({row["transaction_id"]: row for row in sales}.values())[:400]
+    further = [
+        row | {"transaction_id": f"N{number}", "sale_date": days_ago(-1 - number % 10)}
+        for number, row in enumerate(earlier)
+    ]
+    altered = [row | {"quantity": 9, "sale_date": days_ago(-2)} for row in earlier[:40]]
+    return _with_copies(rng, further + altered + earlier[40:120])
+
+
 def _with_copies(rng: random.Random, rows: list) -> list:
     rows = rows + rng.choices(rows, k=len(rows) // 10)
     rng.shuffle(rows)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tests.builders import sale, simple_masters, write_tables
 from tests.comparison import assert_matches_sql
 from tillwise.plans import (
+    data_quality,
     features,
     forecasts,
     reordering,
@@ -80,3 +81,9 @@ def test_a_customer_with_a_third_of_the_sales_is_split_over_tasks(spark, tmp_pat
     result = sales_reports.top_customers(session, folder)
     assert_matches_sql(result, TOP_CUSTOMERS, folder)
     assert "SortMergeJoin(skew=true) [customer_id" in plan_of(result)
+
+
+@pytest.mark.parametrize("report", [features.enriched_sales, data_quality.orphan_ids])
+def test_sales_without_a_customer_do_not_meet_in_one_task(large, small_dir, report):
+    plan = plan_of(report(large, small_dir))
+    assert re.search(r"hashpartitioning\(coalesce\(customer_id#\d+, transaction_id", plan)

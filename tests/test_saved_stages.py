@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     LAST_DAY,
@@ -17,7 +18,14 @@ from tests.builders import (
     write_tables,
 )
 from tillwise import DataError
-from tillwise.plans import demand_models, features, replenishment_runs
+from tillwise.plans import (
+    cross_validation,
+    demand_models,
+    features,
+    forecasts,
+    replenishment_runs,
+    stock_planning,
+)
 from tillwise.plans.job import Job
 from tillwise.sources.releases import Dataset
 from tillwise.sources.schemas import TRAINING_REPORT
@@ -89,19 +97,23 @@ def test_a_chain_that_has_just_opened_is_planned_from_its_few_days(spark, tmp_pa
     week = [0, 0, 0, 0, 0, 7, 7]
     for _ in range(14):
         week.append(sum(week[-7:]) / 7)
-    (planned,) = replenishment_runs.sales_to_replenishment(spark, folder).collect()
+    (planned,) = replenishment_runs.sales_to_replenishment(spark, folder, folder).collect()
+    saved = Dataset(spark, tmp_path / "sales_to_replenishment" / "features").latest()
+    assert saved.read("features").isEmpty()
     assert float(planned.expected_demand) == pytest.approx(sum(round(x, 3) for x in week[7:]))
-    with pytest.raises(PySparkException, match="incomplete or invalid history"):
+    with pytest.raises(DataError, match="incomplete history"):
         replenishment_runs.poisson_replenishment(spark, folder)
 
 
-def test_an_empty_output_fails_the_feature_build_before_anything_is_replaced(spark, tmp_path):
+def test_an_empty_output_fails_the_feature_build_before_anything_is_written(spark, tmp_path):
     refund = sale("refund", quantity=-1)
     features.feature_build(
         spark, chain(tmp_path / "long", [*HISTORY, refund, refund]), str(tmp_path)
     )
+    files = set(tmp_path.glob("feature_build/**/*"))
     with pytest.raises(DataError, match="demand_features"):
         features.feature_build(spark, chain(tmp_path / "short", HISTORY[:2]), str(tmp_path))
+    assert set(tmp_path.glob("feature_build/**/*")) == files
     saved = Dataset(spark, tmp_path / "feature_build").latest()
     assert saved.read("enriched_sales").count() == len(HISTORY)
     assert rows_of(saved.read("set_aside_sales"), "transaction_id") == [("refund",)]
@@ -129,6 +141,83 @@ def test_a_stopped_run_resumes_after_its_last_saved_stage(spark, tmp_path, monke
     add_file(folder, "pos_sales", [sale("one more", quantity=70)])
     assert run() != resumed
     assert [saved(stage).number for stage in stages] == [2, 2, 2, 2]
+    add_file(folder, "inventory", [("S2", "P1", LAST_DAY, 3, 5)])
+    assert len(run()) == len(resumed) + 1
+    assert [saved(stage).number for stage in stages] == [2, 2, 3, 3]
+
+
+def test_a_saved_series_that_lacks_a_day_fails_the_forecast(spark, tmp_path):
+    folder = chain(tmp_path / "in", [*HISTORY, sale("today")])
+    replenishment_runs.sales_to_replenishment(spark, folder, str(tmp_path))
+    stage = Dataset(spark, tmp_path / "sales_to_replenishment" / "features")
+    with stage.publish(incremental=True) as draft:
+        shortened = F.expr("slice(sold_before, 1, size(sold_before) - 1)")
+        draft.write("series", draft.read("series").withColumn("sold_before", shortened))
+    with pytest.raises(PySparkException, match="incomplete or invalid history"):
+        replenishment_runs.sales_to_replenishment(spark, folder, str(tmp_path))
+
+
+def test_a_table_that_a_job_does_not_read_retrains_nothing(spark, tmp_path):
+    folder = chain(tmp_path / "in", [*HISTORY, sale("long ago", days_ago(130))])
+    demand_models.forest_demand_training(spark, folder, str(tmp_path), trees=2)
+    add_file(folder, "stock_counts", [(1, "S1", "P1", LAST_DAY, 3, 5, BOOKED_TODAY["posted_at"])])
+    demand_models.actual_vs_predicted(spark, folder, str(tmp_path))
+    saved = Dataset(spark, tmp_path / "forest_demand_training").latest()
+    assert (saved.number, saved.notes["parameters"]["trees"]) == (1, 2)
+    add_file(folder, "pos_sales", [sale("one more")])
+    assert Job(spark, folder, str(tmp_path)).current("forest_demand_training") is None
+
+
+def test_a_plan_is_made_from_the_forecast_that_it_names(spark, small_dir, tmp_path):
+    def orders(job, **options) -> list[tuple]:
+        planned = job(spark, small_dir, str(tmp_path), **options)
+        return rows_of(planned, "store_id", "product_id", "scenario_order_units")
+
+    supplier = {"model": stock_planning.SUPPLIER_PLAN}
+    stock_planning.inventory_risk(spark, small_dir, str(tmp_path), **supplier)
+    theirs = orders(stock_planning.replenishment_plan, **supplier)
+    assert Dataset(spark, tmp_path / "inventory_risk").latest().number == 1
+    assert theirs == orders(stock_planning.plan_worklist, **supplier)
+    assert theirs != orders(stock_planning.replenishment_plan) == orders(stock_planning.plan_worklist)
+
+
+@pytest.mark.parametrize("job", [stock_planning.risk_worklist, stock_planning.plan_worklist])
+def test_a_worklist_is_exported_as_csv(spark, small_dir, tmp_path, job):
+    listed = rows_of(job(spark, small_dir, str(tmp_path)))
+    exported = Dataset(spark, tmp_path / job.__name__).latest().read(job.__name__)
+    assert listed and rows_of(exported) == listed
+    assert all(path.endswith(".csv") for path in exported.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("job", "keys"),
+    [
+        (cross_validation.baseline_cross_validation, ["model"]),
+        (forecasts.rolling7_backtest, ["horizon_days"]),
+        (forecasts.multistep_baseline_comparison, ["horizon_days", "method"]),
+    ],
+)
+def test_the_saved_summary_averages_the_folds(spark, small_dir, tmp_path, job, keys):
+    folds = job(spark, small_dir, str(tmp_path)).toPandas().groupby(keys)
+    summary = Dataset(spark, tmp_path / job.__name__).latest().read("summary").toPandas()
+    for error in ("mae", "rmse"):
+        saved = summary.set_index(keys)[f"mean_{error}"].to_dict()
+        assert saved == pytest.approx(folds[error].mean().to_dict())
+
+
+def test_a_saved_forecast_is_scored_once_its_days_have_sales(spark, tmp_path):
+    folder = chain(tmp_path / "in", [sale(f"T{n}", days_ago(n), 2) for n in range(30)])
+    forecasts.rolling7_forecast(spark, folder, str(tmp_path))
+
+    def scores() -> list[tuple]:
+        snapshot = str(tmp_path / "rolling7_forecast")
+        forecasts.forecast_accuracy_tracking(spark, folder, str(tmp_path), snapshot=snapshot)
+        saved = Dataset(spark, tmp_path / "forecast_accuracy_tracking").latest()
+        return rows_of(saved.read(*saved.tables), "horizon_days", "observations", "bias")
+
+    assert scores() == []
+    add_file(folder, "pos_sales", [sale("later", days_ago(-8), 48)])
+    assert scores() == [(7, 28, 0.5), (14, 32, -1.0)]
 
 
 @pytest.mark.parametrize("mae", [None, -0.1, float("nan")])

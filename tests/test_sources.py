@@ -16,7 +16,7 @@ from tillwise.plans.loading import STAGING_TABLES, staging_load
 from tillwise.sources import schemas
 from tillwise.sources.formats import read_files, write_files
 from tillwise.sources.releases import Dataset
-from tillwise.sources.tables import RAW_TABLES
+from tillwise.sources.tables import RAW_TABLES, SINGLE_LINE_CSV
 from tillwise.sources.workspace import scratch_table, shared_folder
 
 
@@ -64,6 +64,18 @@ def test_a_csv_export_is_read_by_its_header(spark, tmp_path):
     ]
 
 
+def test_a_csv_file_of_single_line_records_is_shared_by_tasks(spark, tmp_path):
+    lines = [",".join(schemas.STORES.names), *(f'S{n},"Shop, {n}",North' for n in range(3000))]
+    (tmp_path / "stores.csv").write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    whole = RetailTables(session, tmp_path).stores
+    session.conf.set(SINGLE_LINE_CSV, True)
+    split = RetailTables(session, tmp_path).stores
+    tasks = [rows.select(F.spark_partition_id()).distinct().count() for rows in (whole, split)]
+    assert tasks == [1, 4] and rows_of(split) == rows_of(whole)
+
+
 def test_a_missing_column_or_unreadable_value_is_an_error(spark, tmp_path):
     frame(spark, "store_id string", [("S1",)]).write.parquet(str(tmp_path / "stores.parquet"))
     (tmp_path / "inventory.csv").write_text(
@@ -123,6 +135,12 @@ def test_an_incremental_release_appends_to_and_replaces_partitions(spark, tmp_pa
     assert rows_of(dataset.latest().read("t", {"2", "7"})) == [(12,)]
 
 
+def test_many_tasks_write_one_file_for_each_small_partition(spark, tmp_path):
+    with Dataset(spark, tmp_path).publish() as draft:
+        written = draft.write_partitions("t", spark.range(600, numPartitions=6), F.col("id") % 5)
+    assert len(written.inputFiles()) == 5
+
+
 def test_a_partition_of_many_small_appends_is_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillwise.sources.releases.MAX_PIECES", 3)
     dataset = Dataset(spark, tmp_path)

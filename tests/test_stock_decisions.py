@@ -243,3 +243,17 @@ def test_counts_give_the_same_positions_in_any_batches(spark, tmp_path):
     ]
     saved = Dataset(spark, tmp_path / "inventory_upsert").latest()
     assert rows_of(saved.read("quarantine"), "count_id") == [(6,)]
+
+
+def test_a_small_merge_rewrites_only_its_bucket(spark, tmp_path):
+    snapshot = [("S1", f"P{n}", days_ago(1), 9, 5) for n in range(400)]
+
+    def merge(count_id: int, **options) -> set[str]:
+        count = (count_id, "S1", "P7", LAST_DAY, count_id, 5, datetime(2026, 4, 1))
+        folder = write_tables(tmp_path / f"in{count_id}", inventory=snapshot, stock_counts=[count])
+        positions = reordering.inventory_upsert(spark, folder, str(tmp_path), **options)
+        assert positions.agg(F.sum("stock_on_hand")).first()[0] == 399 * 9 + count_id
+        return set(positions.inputFiles())
+
+    first = merge(1, buckets=30)
+    assert (len(first), len(merge(2) - first)) == (30, 1)

@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from tests.builders import LAST_DAY, add_file, days_ago, rows_of, sale, simple_masters, write_tables
 from tests.comparison import assert_matches_sql, run_sql
+from tests.test_results_match_sql import STATEMENTS
 from tillwise import DataError
+from tillwise.cli import COMMANDS
 from tillwise.operators import reports, sales_dashboard
 from tillwise.operators.warehouse import SALES_DETAIL_VIEW, apply_view
-from tillwise.plans import publishing, sales_dashboards, sales_reports_sql, warehouse, warehouse_sql
+from tillwise.plans import (
+    publishing,
+    sales_dashboards,
+    sales_reports,
+    sales_reports_sql,
+    warehouse,
+    warehouse_sql,
+)
 from tillwise.plans.sales_dashboards_sql import EXACT_SLICE_COUNTS
+from tillwise.session import map_concurrently
 from tillwise.sources.releases import Dataset
 
 
@@ -68,30 +78,83 @@ def test_a_refused_refresh_leaves_the_warehouse_as_it_was(spark, tmp_path):
     assert set(output.rglob("*")) == files
 
 
+def delivery(folder, sales, **changes) -> str:
+    tables = simple_masters() | changes
+    renamed = {f"delivery_{name.removeprefix('retail_')}": rows for name, rows in tables.items()}
+    return write_tables(folder, delivery_sales=sales, **renamed)
+
+
 def test_merged_deliveries_keep_loaded_rows_and_their_keys(spark, tmp_path, monkeypatch):
-    def merge(name: str, day: int, **tables) -> dict[str, list]:
-        folder = small_chain(tmp_path / name, **tables)
-        warehouse.merge_sales_delivery(spark, folder, str(tmp_path), batch_start=date(2026, 4, day))
-        saved = Dataset(spark, tmp_path / "sales_fact").latest()
-        return {table: rows_of(saved.read(table)) for table in ("fact_sales", "dim_customer")}
+    def stored() -> dict[str, list]:
+        saved = Dataset(spark, tmp_path / "out" / "warehouse_refresh").latest()
+        return {table: rows_of(saved.read(table)) for table in saved.tables}
 
-    january = [sale("A", days_ago(70)), sale("B", days_ago(70), -1), sale("orphan", store_id="S?")]
-    first = merge("first", 1, pos_sales=january * 2)
-    assert merge("repeated", 2, pos_sales=january) == first
+    def merge(name: str, sales, **masters) -> dict[str, list]:
+        folder = delivery(tmp_path / name, sales, **masters)
+        warehouse.merge_sales_delivery(spark, folder, output, batch_start=date(2026, 4, 1))
+        return stored()
 
-    later = {
-        "pos_sales": [january[0], sale("late", days_ago(71)), sale("new", customer_id="C0")],
-        "retail_customers": [("C0", "Joined"), ("C1", "Renamed")],
-    }
+    output = str(tmp_path / "out")
+    january = [sale("A", days_ago(70)), sale("B", days_ago(70), -1), sale("orphan", store_id="S?")]
+    warehouse.warehouse_refresh(spark, small_chain(tmp_path / "in", pos_sales=january), output)
+    first = stored()
+    assert merge("repeated", january * 2) == first
+
+    sales = [sale("A", quantity=5), sale("late", days_ago(71)), sale("new", customer_id="C0")]
+    customers = [("C0", "Joined"), ("C1", "Renamed")]
+    files = set(tmp_path.glob("out/**/*"))
+    with pytest.raises(DataError, match="customers_key"):
+        merge("refused", sales, retail_customers=customers * 2)
+    assert set(tmp_path.glob("out/**/*")) == files
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("tillwise.sources.releases.Draft.commit", lambda _: 1 / 0)
-        merge("stopped", 3, **later)
-    final = merge("resumed", 3, **later)
+        merge("stopped", sales, retail_customers=customers)
+    assert stored() == first
+
+    final = merge("resumed", sales, retail_customers=customers)
     assert final["fact_sales"][:2] == first["fact_sales"]
     assert [row[0] for row in final["fact_sales"]] == ["A", "B", "late", "new"]
     assert len({row[1] for row in final["fact_sales"]}) == 4
     assert {row[:2] for row in first["dim_customer"]} < {row[:2] for row in final["dim_customer"]}
     assert [row[2] for row in final["dim_customer"]] == ["Renamed", "Bo", "Joined"]
+    assert [row[1] for row in final["dim_date"]] == [days_ago(71), days_ago(70), LAST_DAY]
+    assert final["fact_inventory"] == first["fact_inventory"]
+    assert sales_reports.overall_kpis(spark, output).first().total_transactions == 4
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_a_merge_reports_what_became_of_every_row(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    result = warehouse.merge_sales_delivery(spark, folder)
+    without_keys = result.drop("key_before", "key_after")
+    assert_matches_sql(without_keys, warehouse_sql.MERGE_OUTCOMES_WITHOUT_KEYS, folder)
+    keys = result.select("table_name", "key_after", "key_before", "outcome").collect()
+    assert len({row[:2] for row in keys if row.key_after is not None}) == len(keys)
+    assert all(row.key_before == (None if row.outcome == "inserted" else row[1]) for row in keys)
+
+
+def test_reports_need_only_the_saved_warehouse(spark, awkward_dir, tmp_path):
+    stored, pack = str(tmp_path / "stored"), tmp_path / "pack"
+    warehouse.warehouse_refresh(spark, awkward_dir, stored)
+    sales_reports.warehouse_report_pack(spark, stored, str(pack))
+    saved = Dataset(spark, pack / "warehouse_report_pack").latest()
+    assert len(saved.tables) == 12
+    for name in saved.tables:
+        assert_matches_sql(saved.read(name), STATEMENTS[name], awkward_dir)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(COMMANDS[name](spark, stored), STATEMENTS[name], awkward_dir)
+
+    dashboards = [name for name in STATEMENTS if name.endswith("_by_slice")]
+    singles = ["top_customers", "reorder_alerts", "insight_summary", "sales_filter_values"]
+    map_concurrently(spark, compare, dashboards + singles)
+    plan = sales_reports.top_products(spark, stored)._jdf.queryExecution().executedPlan().toString()
+    assert "customer_key" not in plan and "transaction_id" not in plan
+
+    with Dataset(spark, f"{stored}/warehouse_refresh").publish(incremental=True) as draft:
+        del draft.tables["dim_store"]
+    with pytest.raises(DataError, match="no saved table dim_store"):
+        sales_reports.warehouse_report_pack(spark, stored, str(pack))
 
 
 def test_a_catalog_is_initialised_only_when_told_and_only_once(spark, tmp_path):
@@ -111,6 +174,35 @@ def test_a_catalog_is_initialised_only_when_told_and_only_once(spark, tmp_path):
     assert set(output.rglob("*")) == files
 
 
+def test_a_refresh_shows_new_sales_in_the_views_all_at_once(spark, tmp_path, monkeypatch):
+    folder, output = small_chain(tmp_path / "in"), str(tmp_path / "out")
+
+    def refresh(source: str = folder) -> list[tuple]:
+        return rows_of(publishing.refresh_catalog(spark, source, output, prefix="live_"))
+
+    def months() -> list[tuple]:
+        return rows_of(spark.table("live_analytics.vw_monthly_sales"), "month", "transactions")
+
+    with pytest.raises(DataError, match="has been initialised"):
+        refresh()
+    publishing.bootstrap_catalog(spark, folder, output, initialise=True, prefix="live_")
+    files = set(tmp_path.glob("out/**/*"))
+    with pytest.raises(DataError, match="inventory has no rows"):
+        refresh(small_chain(tmp_path / "no stock", inventory=[]))
+    assert set(tmp_path.glob("out/**/*")) == files
+
+    add_file(folder, "pos_sales", [sale("April", days_ago(-5), customer_id="C9")])
+    add_file(folder, "retail_customers", [("C9", "Joined")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tillwise.sources.catalog.Catalog.switch", lambda _: 1 / 0)
+        refresh()
+    assert months() == [(2, 1), (3, 1)] and spark.table("live_warehouse.dim_customer").count() == 2
+    assert ("analytics", "vw_customer_segments", 4, 5, 110) in refresh()
+    assert months() == [(2, 1), (3, 1), (4, 1)]
+    with pytest.raises(FileExistsError):
+        publishing.bootstrap_catalog(spark, folder, output, initialise=True, prefix="live_")
+
+
 def test_files_left_by_another_session_also_block_initialisation(spark, tmp_path):
     (tmp_path / "left_warehouse").mkdir()
     with pytest.raises(FileExistsError, match="layers: warehouse"):

@@ -31,6 +31,7 @@ from tillwise.plans import (
 from tillwise.plans.job import Job
 from tillwise.session import get_spark
 from tillwise.sources.formats import FORMATS
+from tillwise.sources.tables import SINGLE_LINE_CSV
 from tillwise.streaming import alerts, sales
 
 _MODULES = (
@@ -121,6 +122,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--export", choices=FORMATS, help="publish the result in OUTPUT/exports"
         )
+        command.add_argument(
+            "--single-line-csv",
+            action="store_true",
+            help="no record of the input CSV files spans lines, so tasks may share a file",
+        )
         for option in _options(function):
             _add_option(command, option)
     return parser
@@ -140,7 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     elif request.output:
         export = export or "parquet"
 
-    spark = get_spark()
+    spark = get_spark(settings={SINGLE_LINE_CSV: "true"} if request.single_line_csv else None)
     try:
         result = select_slice(function(spark, request.input, **options), **dict(request.where))
         if export:

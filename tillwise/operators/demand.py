@@ -107,11 +107,12 @@ class DemandSeries:
             raise DataError("there are no training rows")
         return self.pairs * len(days)
 
-    def units_sold(self, days: DateRange) -> int:
-        """What all pairs together sold on ``days``."""
-        start = self.days.offset(days.first)
-        units = F.expr(_units(f"{start}", f"{start + len(days)}"))
-        return self.frame.agg(or_zero(F.sum(units))).first()[0]
+    def padded(self, days: int) -> Self:
+        """The series with at least ``days`` days; any added at its start sold nothing."""
+        added = max(0, days - len(self.days))
+        totals = F.concat(F.array_repeat(F.lit(0).cast("bigint"), added), "sold_before")
+        longer = DateRange.ending(self.days.last, len(self.days) + added)
+        return replace(self, frame=self.frame.withColumn("sold_before", totals), days=longer)
 
     def _require_features(self, days: DateRange) -> None:
         if days and (self.days.offset(days.first) < WARM_UP_DAYS or days.last > self.days.last):
@@ -119,7 +120,7 @@ class DemandSeries:
 
     def quantities(self) -> DataFrame:
         """One row per pair, with the units of each day as the array ``quantities``."""
-        daily = f"transform(sequence(1, {len(self.days)}), day -> {_units('day - 1', 'day')})"
+        daily = f"transform(sequence(1, size(sold_before) - 1), day -> {_units('day - 1', 'day')})"
         return self.frame.selectExpr(*SERIES_LABELS, f"{daily} AS quantities")
 
     def panel(self) -> DataFrame:

@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
-from tillwise.functions.arithmetic import percent, ratio, round_double
+from tillwise.functions.arithmetic import is_valid_amount, or_zero, percent, ratio, round_double
 from tillwise.functions.calendar import DateRange
 from tillwise.functions.frames import named
 from tillwise.functions.labels import translate
-from tillwise.operators.demand import SERIES_LABELS, Demand
+from tillwise.operators.demand import DAY_KEY, SERIES_LABELS, Demand, daily_demand
 from tillwise.operators.forecasting import SCORED_HORIZONS, WEEK
 from tillwise.operators.ordering import number_few, top
+from tillwise.operators.sales import last_purchase_day
 from tillwise.operators.slices import totals_by_slice
-from tillwise.sources.schemas import TOTAL
+from tillwise.operators.snapshots import is_misdated
+from tillwise.sources.schemas import PAIR, TOTAL
+from tillwise.sources.workspace import scratch_table
 
 HOLDOUT_DAYS = 90
 FOLDS = 3
@@ -235,6 +238,39 @@ def score_backtest(forecasts: DataFrame, folds: Mapping[int, Split]) -> DataFram
     return results.select(fold.alias("fold"), "*")
 
 
+def score_snapshots(snapshots: DataFrame, sales: DataFrame) -> DataFrame:
+    """Metrics per model, cutoff and horizon of saved forecasts, against the demand since.
+
+    A forecast day counts only if it is given once, correctly dated, finite and not negative, and
+    the sales reach it. Only the sales of the forecast days are aggregated.
+    """
+    day_key = ["model", "as_of_date", *PAIR, "horizon_day"]
+    sound = is_valid_amount(F.col("forecast_quantity")) & ~is_misdated()
+    days = scratch_table(
+        snapshots.where(F.col("horizon_day").between(1, max(SCORED_HORIZONS)))
+        .groupBy(day_key)
+        .agg(
+            F.count("*").alias("times"),
+            F.max(F.when(sound, F.col("forecast_quantity"))).alias("forecast"),
+            F.max("forecast_date").alias("sale_date"),
+        )
+        .where((F.col("times") == 1) & F.isnotnull("forecast"))
+        .where(F.col("sale_date") <= last_purchase_day(sales))
+    )
+    since = sales.where(F.col("sale_date") >= days.agg(F.min("sale_date")).scalar())
+    demand = daily_demand(since).select(*DAY_KEY, "quantity")
+    actual = or_zero("quantity")
+    metrics = error_metrics(F.col("forecast") - actual)
+    metrics["volume_ratio"] = ratio(F.sum("forecast"), F.sum(actual))
+    return (
+        days.join(demand, DAY_KEY, "left")
+        .withColumn("horizon_days", F.explode(F.lit(list(SCORED_HORIZONS))))
+        .where(F.col("horizon_day") <= F.col("horizon_days"))
+        .groupBy("model", "as_of_date", "horizon_days")
+        .agg(*named(metrics))
+    )
+
+
 def backtest_summary(results: DataFrame, rank_by: str = "rmse") -> DataFrame:
     """Unweighted means over folds per horizon and method, numbered by one of the errors."""
     means = [F.avg(name).alias(f"mean_{name}") for name in ("mae", "rmse", "bias", "volume_ratio")]

@@ -17,7 +17,7 @@ from tillwise.operators.checks import (
     run_checks,
     unknown_labels,
 )
-from tillwise.operators.sales import drop_resends
+from tillwise.operators.sales import drop_resends, join_master
 from tillwise.operators.snapshots import is_misdated
 from tillwise.sources.schemas import PAIR, TOTAL
 
@@ -90,22 +90,18 @@ def raw_checks(
     return stack(results).drop("rows_checked")
 
 
-def orphan_rows(rows: DataFrame, row_key: list[str], masters: Mapping[str, DataFrame]) -> DataFrame:
-    """Each null or unknown id as ``id_column`` and ``id_value``, beside the key of its row."""
-    return stack(
-        rows.join(master, column, "left_anti").select(
+def orphan_ids(
+    rows: DataFrame, source_table: str, row_key: list[str], masters: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each null or unknown id in ``rows``, with the number of distinct rows that carry it."""
+    orphans = stack(
+        join_master(rows, master.select(column), column, row_key[0], "left_anti").select(
             *row_key, F.lit(column).alias("id_column"), F.col(column).alias("id_value")
         )
         for entity, master in masters.items()
         if (column := f"{entity}_id") in rows.columns
     )
-
-
-def orphan_ids(
-    rows: DataFrame, source_table: str, row_key: list[str], masters: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Each null or unknown id in ``rows``, with the number of distinct rows that carry it."""
-    per_id = orphan_rows(rows, row_key, masters).groupBy("id_column", "id_value")
+    per_id = orphans.groupBy("id_column", "id_value")
     counted = per_id.agg(F.count_distinct(*row_key).alias("row_count"))
     return counted.select(F.lit(source_table).alias("source_table"), "*")
 

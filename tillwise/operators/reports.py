@@ -88,17 +88,16 @@ def store_ranking(lines: DataFrame) -> DataFrame:
     return dense_rank_descending(stores, "revenue", "revenue_rank")
 
 
-def top_customers(lines: DataFrame, count: int = 20) -> DataFrame:
-    """The customers with the highest lifetime revenue."""
-    customers = lines.groupBy("customer_id", "customer_name", "customer_type")
-    best = top(customers.agg(_transactions(), *_sums()), _by_revenue("customer_id"), count)
-    return best.withColumnsRenamed(
-        {
-            "units_sold": "units_purchased",
-            "revenue": "lifetime_revenue",
-            "profit": "lifetime_profit",
-        }
-    )
+def top_customers(lines: DataFrame, customers: DataFrame, count: int = 20) -> DataFrame:
+    """The customers with the highest lifetime revenue. Only they are joined to their names."""
+    totals = lines.groupBy("customer_id").agg(_transactions(), *_sums())
+    best = top(totals, _by_revenue("customer_id"), count)
+    return best.join(customers, "customer_id").select(
+        *["position", "customer_id", "customer_name", "customer_type", "transactions"],
+        F.col("units_sold").alias("units_purchased"),
+        F.col("revenue").alias("lifetime_revenue"),
+        F.col("profit").alias("lifetime_profit"),
+    ).orderBy("position")
 
 
 def promotion_performance(lines: DataFrame) -> DataFrame:

@@ -65,13 +65,34 @@ def sales_lines(
     return describe_known_sales(drop_resends(sales, *SALE_IDS), products, stores, customers)
 
 
+def join_master(rows: DataFrame, master: DataFrame, column: str, row_id: str, how: str) -> DataFrame:
+    """An outer or anti join by id, in which rows without an id spread over tasks by ``row_id``."""
+    matches = (F.coalesce(column, row_id) == F.col("listed_id")) & F.isnotnull(column)
+    return rows.join(master.withColumnRenamed(column, "listed_id"), matches, how).drop("listed_id")
+
+
+def with_later_sales(sales: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The sales, and the rows of a later delivery whose transactions they lack."""
+    return sales.unionByName(new_transactions(delivery, sales))
+
+
+def new_transactions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered rows whose ``transaction_id`` is not stored.
+
+    In this direction, a small delivery is broadcast and the stored ids are not shuffled.
+    """
+    arrived = delivery.select("transaction_id").distinct()
+    resent = stored.select("transaction_id").join(arrived, "transaction_id", "left_semi")
+    return delivery.join(resent.distinct(), "transaction_id", "left_anti").select(delivery.columns)
+
+
 def enrich_purchases(
     sales: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Every purchase with master and calendar attributes; unknown ids give nulls."""
+    types = customers.select("customer_id", "customer_type")
     return (
-        purchases(sales, *SALE_IDS)
-        .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
+        join_master(purchases(sales, *SALE_IDS), types, "customer_id", "transaction_id", "left")
         .join(stores.select("store_id", "store_name", "region"), "store_id", "left")
         .join(products.select("product_id", "product_name", "category"), "product_id", "left")
         .withColumns(calendar_features(F.col("sale_date")))

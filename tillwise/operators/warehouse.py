@@ -10,7 +10,7 @@ from tillwise.functions.calendar import calendar_attributes, date_key
 from tillwise.functions.frames import named
 from tillwise.operators.sales import SALE_IDS, drop_resends, promotion_flag
 from tillwise.operators.stock import positions
-from tillwise.sources.schemas import INVENTORY, PAIR
+from tillwise.sources.schemas import INVENTORY, PAIR, TOTAL
 
 # Each entity has a table dim_<entity>, a business id <entity>_id and a surrogate <entity>_key.
 ENTITIES = ("product", "customer", "store")
@@ -141,6 +141,66 @@ def inventory_fact(inventory: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     return keyed_inventory(inventory, dimensions).drop(*PAIR)
 
 
+def dimension_outcomes(
+    entity: str, before: DataFrame, after: DataFrame, master: DataFrame, fact: DataFrame
+) -> DataFrame:
+    """What merging ``master`` did to each row of a dimension, and the sales that refer to it."""
+    key, business_id = f"{entity}_key", f"{entity}_id"
+    values = F.struct(*master.columns)
+    earlier = before.select(business_id, F.col(key).alias("key_before"), values.alias("earlier"))
+    delivered = master.select(business_id, F.lit(True).alias("delivered"))
+    sold = fact.groupBy(key).agg(F.count("*").alias("rows"), F.sum("revenue").alias("revenue"))
+    outcome = (
+        F.when(F.isnull("key_before"), "inserted")
+        .when(F.isnull("delivered"), "absent")
+        .when(values == F.col("earlier"), "unchanged")
+        .otherwise("updated")
+    )
+    return (
+        after.join(earlier, business_id, "left")
+        .join(delivered, business_id, "left")
+        .join(sold, key, "left")
+        .select(
+            F.lit(f"dim_{entity}").alias("table_name"),
+            F.col(business_id).alias("business_id"),
+            outcome.alias("outcome"),
+            F.col(f"{entity}_name").alias("name"),
+            or_zero("rows").alias("transactions"),
+            or_zero("revenue").cast(TOTAL).alias("revenue"),
+            "key_before",
+            F.col(key).alias("key_after"),
+        )
+    )
+
+
+def sales_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of a merged sales fact in the layout of ``dimension_outcomes``, without a name."""
+    earlier = before.select("transaction_id", F.col("sales_key").alias("key_before"))
+    return after.join(earlier, "transaction_id", "left").select(
+        F.lit("fact_sales").alias("table_name"),
+        F.col("transaction_id").alias("business_id"),
+        F.when(F.isnull("key_before"), "inserted").otherwise("unchanged").alias("outcome"),
+        F.lit(1).cast("bigint").alias("transactions"),
+        or_zero("revenue").cast(TOTAL).alias("revenue"),
+        "key_before",
+        F.col("sales_key").alias("key_after"),
+    )
+
+
+def stored_lines(star: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the sales detail view, for reports that read only some of its columns.
+
+    Every key finds one dimension row. Said as outer joins to distinct keys, that lets Spark drop
+    the join with any dimension that a report does not use.
+    """
+    lines = star["fact_sales"]
+    for entity in ("date", *ENTITIES):
+        key = f"{entity}_key"
+        attributes = star[f"dim_{entity}"].drop(*SALE_MEASURES).dropDuplicates([key])
+        lines = lines.join(attributes, key, "left")
+    return lines
+
+
 def apply_view(view_sql: str, **relations: DataFrame) -> DataFrame:
     """The rows of one of the views above, over the given DataFrames."""
     spark = next(iter(relations.values())).sparkSession

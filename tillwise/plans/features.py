@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
@@ -69,32 +69,34 @@ PROCESSED_TABLES = {
 }
 
 
+def _measure(frames: dict[str, DataFrame]) -> list[Row]:
+    return stack(
+        frames[name].agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            or_zero(F.sum(control)).alias("control_total"),
+            F.count_if(F.expr(implausible)).alias("implausible"),
+        )
+        for name, (_, control, implausible) in PROCESSED_TABLES.items()
+    ).collect()
+
+
 def feature_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the four processed tables, and report their row counts and control totals.
 
-    Refunds and voids are set aside in a fifth table. The tables are checked as drafts, so an
-    empty or implausible one fails the run before anything is replaced.
+    Refunds and voids are set aside in a fifth table. A first pass computes only the checked
+    columns, so an empty or implausible table fails the run before anything is written.
     """
     job = Job(spark, input_dir, output_dir)
     job.tables.require(*RAW_TABLES, rows=False)
     builders = {name: build for name, (build, _, _) in PROCESSED_TABLES.items()}
     builders["set_aside_sales"] = _refunds_and_voids
+    frames = map_concurrently(spark, lambda name: builders[name](spark, input_dir), builders)
+    if failed := [row.table_name for row in _measure(frames) if row.implausible or not row.row_count]:
+        raise DataError(f"empty or implausible outputs: {', '.join(failed)}")
     with job.publish("feature_build") as draft:
-        drafts = map_concurrently(
-            spark, lambda name: draft.write(name, builders[name](spark, input_dir)), builders
-        )
-        measured = stack(
-            drafts[name].agg(
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                or_zero(F.sum(control)).alias("control_total"),
-                F.count_if(F.expr(implausible)).alias("implausible"),
-            )
-            for name, (_, control, implausible) in PROCESSED_TABLES.items()
-        ).collect()
-        if failed := [row.table_name for row in measured if row.implausible or not row.row_count]:
-            raise DataError(f"empty or implausible outputs: {', '.join(failed)}")
-    return small_frame(spark, [row.asDict() for row in measured], BUILD_REPORT)
+        written = draft.write_all(frames)
+    return small_frame(spark, [row.asDict() for row in _measure(written)], BUILD_REPORT)
 
 
 def refresh_features(job: Job, sales: DataFrame, delivery: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The baseline forecasts and their backtests, stated in DuckDB SQL."""
 
-from tillwise.plans.shared_sql import PANEL, rolling_paths
+from tillwise.plans.shared_sql import ALL_SALES, PANEL, rolling_paths
 
 _IDENTITY = "as_of_date, forecast_date, horizon_day, store_id, product_id, product_name, category"
 
@@ -34,3 +34,26 @@ SELECT * EXCLUDE (method, volume_ratio) FROM results WHERE method = 'Recursive R
 """
 
 MULTISTEP_BASELINE_COMPARISON = f"{_BACKTEST} SELECT * EXCLUDE (cutoff_date) FROM results"
+
+FORECAST_ACCURACY_TRACKING = f"""WITH sold AS (SELECT DISTINCT * FROM {ALL_SALES} WHERE quantity > 0),
+demand AS (
+    SELECT sale_date AS forecast_date, store_id, product_id, sum(quantity) AS units
+    FROM sold GROUP BY ALL
+),
+once AS (
+    FROM demand_plans
+    QUALIFY count(*) OVER (PARTITION BY model, as_of_date, store_id, product_id, horizon_day) = 1
+),
+scored AS (
+    SELECT *, forecast_quantity - coalesce(units, 0) AS error
+    FROM once LEFT JOIN demand USING (forecast_date, store_id, product_id)
+    WHERE forecast_quantity >= 0 AND isfinite(forecast_quantity)
+      AND forecast_date = as_of_date + horizon_day
+      AND forecast_date <= (SELECT max(sale_date) FROM sold)
+)
+SELECT model, as_of_date, horizon_days, count(*) AS observations, avg(abs(error)) AS mae,
+       sqrt(avg(error * error)) AS rmse, avg(error) AS bias,
+       sum(forecast_quantity) / sum(units) AS volume_ratio
+FROM scored JOIN unnest([7, 14]) h(horizon_days) ON horizon_day BETWEEN 1 AND horizon_days
+GROUP BY ALL
+"""

@@ -1,14 +1,14 @@
 """What every job starts from: its input tables, its output folder and other jobs' saved results."""
 
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import stack
 from tillwise.operators.demand import Demand
-from tillwise.operators.sales import sales_lines
+from tillwise.operators.warehouse import ENTITIES
 from tillwise.sources.releases import Dataset, Draft, Release
 from tillwise.sources.tables import RetailTables
 from tillwise.sources.workspace import scratch_folder
@@ -17,8 +17,9 @@ from tillwise.sources.workspace import scratch_folder
 class Job:
     """One run over an input folder into an output folder.
 
-    Each release records which input files it was made from. A job that needs another's result
-    reuses the saved one while those files are unchanged, and has it rebuilt otherwise.
+    Each release records its parameters, the input tables that its job read, and the releases of
+    other jobs that it built on. It is current while none of those has changed. A job that needs
+    another's result reuses a current one, and has it rebuilt otherwise.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None):
@@ -26,37 +27,59 @@ class Job:
         self.input_dir = input_dir
         self.output_dir = output_dir or scratch_folder(spark)
         self.tables = RetailTables(spark, input_dir)
+        self._sources: dict[str, int] = {}
 
     def dataset(self, name: str) -> Dataset:
         """The dataset of that name in the output folder."""
         return Dataset(self.spark, f"{self.output_dir}/{name}")
 
-    def publish(self, name: str) -> AbstractContextManager[Draft]:
+    @contextmanager
+    def publish(self, name: str, **parameters) -> Iterator[Draft]:
         """Replace the content of a dataset with what the block writes."""
-        return self.dataset(name).publish(inputs=self.tables.fingerprint)
+        with self.dataset(name).publish(parameters=parameters) as draft:
+            yield draft
+            draft.notes.update(inputs=dict(self.tables.used), sources=dict(self._sources))
 
-    def save(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
+    def save(
+        self, name: str, frame: DataFrame, file_format: str = "parquet", **parameters
+    ) -> DataFrame:
         """Publish a dataset of one table, both called ``name``, and return what was written."""
-        with self.publish(name) as draft:
+        with self.publish(name, **parameters) as draft:
             return draft.write(name, frame, file_format)
 
     def stage(self, name: str, build: Callable[[Draft], object]) -> Release:
-        """The dataset as saved from the present inputs; ``build`` writes it if it is not there."""
+        """The dataset's current release; ``build`` writes it if there is none."""
         if not self.current(name):
             with self.publish(name) as draft:
                 build(draft)
-        return self.dataset(name).latest()
+        return self._build_on(name)
 
-    def result_of(self, upstream: Callable[[SparkSession, str, str], DataFrame]) -> Release:
-        """What another job saved from the present inputs; that job is run if it has not been."""
-        if not self.current(upstream.__name__):
-            upstream(self.spark, self.input_dir, self.output_dir)
-        return self.dataset(upstream.__name__).latest()
+    def result_of(self, upstream: Callable[..., DataFrame], **parameters) -> Release:
+        """Another job's current release with these parameters; that job is run if there is none."""
+        if not self.current(upstream.__name__, **parameters):
+            upstream(self.spark, self.input_dir, self.output_dir, **parameters)
+        return self._build_on(upstream.__name__)
 
-    def current(self, name: str) -> Release | None:
-        """The dataset's latest release, if it was made from the present inputs."""
+    def current(self, name: str, **parameters) -> Release | None:
+        """The dataset's latest release, if it is current and was made with these parameters."""
         latest = self.dataset(name).latest()
-        return latest if latest and latest.notes.get("inputs") == self.tables.fingerprint else None
+        if not latest or "sources" not in latest.notes:
+            return None
+        notes = latest.notes
+        unchanged = (
+            all(notes["parameters"].get(key) == value for key, value in parameters.items())
+            and all(self.tables.signature(table) == seen for table, seen in notes["inputs"].items())
+            and all(
+                (source := self.current(other)) and source.number == number
+                for other, number in notes["sources"].items()
+            )
+        )
+        return latest if unchanged else None
+
+    def _build_on(self, name: str) -> Release:
+        release = self.dataset(name).latest()
+        self._sources[name] = release.number
+        return release
 
 
 def masters(tables: RetailTables) -> dict[str, DataFrame]:
@@ -64,9 +87,9 @@ def masters(tables: RetailTables) -> dict[str, DataFrame]:
     return {"product": tables.products, "customer": tables.customers, "store": tables.stores}
 
 
-def lines_of(tables: RetailTables) -> DataFrame:
-    """The sales lines that reports are made from."""
-    return sales_lines(tables.sales, tables.products, tables.stores, tables.customers)
+def delivered_masters(tables: RetailTables) -> dict[str, DataFrame]:
+    """The three master tables of the later delivery by entity."""
+    return {entity: tables.read(f"delivery_{entity}s") for entity in ENTITIES}
 
 
 def demand_of(tables: RetailTables) -> Demand:

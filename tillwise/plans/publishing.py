@@ -1,36 +1,53 @@
-"""Publishing tables and views for BI tools: the analytics layer, and a first-time catalog."""
+"""Publishing tables and views for BI tools: the analytics layer, and the whole catalog."""
 
 import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
+from tillwise.functions.arithmetic import or_zero
+from tillwise.functions.frames import stack
 from tillwise.operators import warehouse
+from tillwise.plans.books import STAR
 from tillwise.plans.job import Job, masters, row_counts
-from tillwise.plans.loading import staging_tables
+from tillwise.plans.loading import STAGING_TABLES, staging_tables
 from tillwise.plans.reordering import reorder_recommendations
 from tillwise.plans.segmentation import customer_segmentation
 from tillwise.plans.warehouse import Tables, build_star
 from tillwise.session import concurrently, map_concurrently
-from tillwise.sources.files import Location
+from tillwise.sources.catalog import Catalog
 from tillwise.sources.schemas import (
     CUSTOMER_SEGMENTS,
     LONG,
     REORDER_RECOMMENDATIONS,
     TEXT,
+    TOTAL,
     schema_of,
 )
-from tillwise.sources.tables import RAW_TABLES
+from tillwise.sources.tables import RAW_TABLES, RetailTables
 from tillwise.sources.workspace import small_frame
 
-LAYERS = ("staging", "warehouse", "analytics")
 VIEWS = {
     "vw_sales_detail": warehouse.SALES_DETAIL_VIEW,
     "vw_monthly_sales": warehouse.MONTHLY_SALES_VIEW,
     "vw_customer_segments": warehouse.CUSTOMER_SEGMENTS_VIEW,
     "vw_inventory_decisions": warehouse.INVENTORY_DECISIONS_VIEW,
 }
+LAYERS = {
+    "staging": tuple(STAGING_TABLES),
+    "warehouse": STAR,
+    "analytics": ("customer_segments", "reorder_recommendations", *VIEWS),
+}
+CONTROL_TOTALS = {
+    **dict.fromkeys(["stg_sales", "fact_sales", "vw_sales_detail", "vw_monthly_sales"], "revenue"),
+    **dict.fromkeys(["stg_inventory", "fact_inventory"], "stock_on_hand"),
+    **dict.fromkeys(["customer_segments", "vw_customer_segments"], "monetary"),
+    **dict.fromkeys(
+        ["reorder_recommendations", "vw_inventory_decisions"], "recommended_reorder_qty"
+    ),
+}
 DATED_SALES = "{fact_sales} JOIN {dim_date} USING (date_key)"
 CATALOG_REPORT = schema_of(layer=TEXT, object_name=TEXT, row_count=LONG)
 
@@ -72,50 +89,17 @@ def analytics_publish(
     )
 
 
-class _Catalog:
-    """The three layers as databases of the session's catalog, each with a folder of its own."""
-
-    def __init__(self, spark: SparkSession, folder: str, prefix: str):
-        if not f"{prefix}x".isidentifier():
-            raise ValueError(f"the prefix must start a valid database name, got {prefix!r}")
-        self.spark = spark
-        self.databases = {layer: f"{prefix}{layer}" for layer in LAYERS}
-        self.folders = {
-            layer: Location(spark, folder) / name for layer, name in self.databases.items()
-        }
-        self.layer_of: dict[str, str] = {}
-
-    def existing_layers(self) -> list[str]:
-        """The layers that the catalog knows, or that an earlier session left files for."""
-        return [
-            layer
-            for layer, database in self.databases.items()
-            if self.spark.catalog.databaseExists(database) or self.folders[layer].exists()
-        ]
-
-    def full_name(self, name: str) -> str:
-        return f"{self.databases[self.layer_of[name]]}.{name}"
-
-    def save(self, layer: str, frames: Tables) -> Tables:
-        """Create the tables, none of which may exist, and return what was written."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.databases[layer]} LOCATION {{folder}}",
-            folder=self.folders[layer].qualified(),
-        )
-        self.layer_of |= dict.fromkeys(frames, layer)
-
-        def create(name: str) -> DataFrame:
-            frames[name].write.format("parquet").saveAsTable(self.full_name(name))
-            return self.spark.table(self.full_name(name))
-
-        return map_concurrently(self.spark, create, frames)
-
-    def create_views(self) -> None:
-        relations = {name: self.full_name(name) for name in self.layer_of}
-        relations["dated_sales"] = DATED_SALES.format(**relations)
-        self.layer_of |= dict.fromkeys(VIEWS, "analytics")
-        for name, view_sql in VIEWS.items():
-            self.spark.sql(f"CREATE VIEW {self.full_name(name)} AS {view_sql.format(**relations)}")
+def _load(catalog: Catalog, tables: RetailTables, analytics: Tables) -> None:
+    """Write staging, then warehouse, then analytics. ``DataError`` if a view would have no rows."""
+    staged = catalog.save(staging_tables(tables))
+    staged_masters = {entity: staged[f"stg_{entity}s"] for entity in warehouse.ENTITIES}
+    star = build_star(staged["stg_sales"], staged["stg_inventory"], staged_masters, catalog.save)
+    relations = star | catalog.save(analytics)
+    relations["dated_sales"] = star["fact_sales"].join(star["dim_date"], "date_key")
+    views = {name: warehouse.apply_view(sql, **relations) for name, sql in VIEWS.items()}
+    is_empty = map_concurrently(catalog.spark, lambda name: views[name].isEmpty(), views)
+    if empty := [name for name in views if is_empty[name]]:
+        raise DataError(f"views without rows: {', '.join(empty)}")
 
 
 def bootstrap_catalog(
@@ -133,7 +117,7 @@ def bootstrap_catalog(
     the layers exists, nothing is touched and ``FileExistsError`` is raised.
     """
     job = Job(spark, input_dir, output_dir)
-    catalog = _Catalog(spark, job.output_dir, prefix)
+    catalog = Catalog(spark, job.output_dir, prefix, LAYERS)
     job.tables.require(*RAW_TABLES)
     if existing := catalog.existing_layers():
         raise FileExistsError(f"refusing to initialise over existing layers: {', '.join(existing)}")
@@ -142,23 +126,50 @@ def bootstrap_catalog(
 
     # The models can reject the data, so they run before any layer exists to block a second try.
     analytics = _analytics_tables(job)
-    staged = catalog.save("staging", staging_tables(job.tables))
-    staged_masters = {entity: staged[f"stg_{entity}s"] for entity in warehouse.ENTITIES}
-    save_warehouse = partial(catalog.save, "warehouse")
-    build_star(staged["stg_sales"], staged["stg_inventory"], staged_masters, save_warehouse)
-    catalog.save("analytics", analytics)
-    catalog.create_views()
-
-    counts = row_counts({name: spark.table(catalog.full_name(name)) for name in catalog.layer_of})
-    if empty := [name for name in VIEWS if not counts[name]]:
-        raise DataError(f"views without rows: {', '.join(empty)}")
+    catalog.create_databases()
+    _load(catalog, job.tables, analytics)
+    relations = catalog.full_names | {"dated_sales": DATED_SALES.format(**catalog.full_names)}
+    catalog.create_names({name: sql.format(**relations) for name, sql in VIEWS.items()})
     report = [
-        {"layer": layer, "object_name": name, "row_count": counts[name]}
-        for name, layer in catalog.layer_of.items()
+        {"layer": catalog.layer_of[name], "object_name": name, "row_count": rows}
+        for name, rows in row_counts(catalog.read_all()).items()
     ]
     return small_frame(spark, report, CATALOG_REPORT)
 
 
+def refresh_catalog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, prefix: str = ""
+) -> DataFrame:
+    """Reload an initialised catalog in full, so that its views show the input's data.
+
+    All tables change at once, under their existing names; a run that stops changes nothing. Returns
+    each object's rows before and after, and a control total of those that have one.
+    """
+    job = Job(spark, input_dir, output_dir)
+    catalog = Catalog(spark, job.output_dir, prefix, LAYERS)
+    job.tables.require(*RAW_TABLES)
+    if not catalog.is_initialised():
+        raise DataError(f"no catalog with the prefix {prefix!r} has been initialised")
+    before, analytics = concurrently(
+        spark, partial(row_counts, catalog.read_all()), partial(_analytics_tables, job)
+    )
+    _load(catalog, job.tables, analytics)
+    catalog.switch()
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        total = or_zero(F.sum(CONTROL_TOTALS[name])) if name in CONTROL_TOTALS else F.lit(None)
+        return rows.agg(
+            F.lit(catalog.layer_of[name]).alias("layer"),
+            F.lit(name).alias("object_name"),
+            F.lit(before[name]).cast("bigint").alias("rows_before"),
+            F.count("*").alias("rows_after"),
+            total.cast(TOTAL).alias("total_after"),
+        )
+
+    report = stack(describe(name, rows) for name, rows in catalog.read_all().items())
+    return small_frame(spark, [row.asDict() for row in report.collect()], report.schema)
+
+
 def database_bootstrap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rehearse ``bootstrap_catalog`` on a new, uniquely named target in the shared folder."""
     prefix = f"tillwise_{uuid.uuid4().hex[:12]}_"

@@ -1,5 +1,7 @@
 """Reordering from recent demand: stock positions, recommendations and buyers' lists."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from tillwise.operators.checks import enforce
 from tillwise.operators.reorder import ReorderPolicy
 from tillwise.operators.report_checks import recommendation_checks
 from tillwise.operators.slices import filter_values
+from tillwise.plans.books import books_in
 from tillwise.plans.job import Job
-from tillwise.sources.schemas import REORDER_RECOMMENDATIONS
+from tillwise.sources.releases import HASH_BUCKETS, partitions_in
+from tillwise.sources.schemas import PAIR, REORDER_RECOMMENDATIONS
 from tillwise.sources.tables import RetailTables
 
 
@@ -25,9 +29,7 @@ def _decisions(tables: RetailTables) -> DataFrame:
 
 def reorder_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     """All stock positions with their status against the reorder level, most severe first."""
-    tables = RetailTables(spark, input_dir)
-    positions = stock.positions(tables.inventory)
-    return stock.reorder_alerts(stock.listed_statuses(positions, tables.stores, tables.products))
+    return stock.reorder_alerts(books_in(spark, input_dir).statuses)
 
 
 def reorder_recommendations(
@@ -48,7 +50,7 @@ def reorder_recommendations(
         "reorder_recommendations": _recommendations(job.tables, policy),
         "quarantine": stock.positions(job.tables.inventory.where(~stock.has_usable_stock())),
     }
-    with job.publish("reorder_recommendations") as draft:
+    with job.publish("reorder_recommendations", **asdict(policy)) as draft:
         saved = draft.write_all(outputs)["reorder_recommendations"]
         enforce(recommendation_checks(saved), "reorder recommendations")
     return saved.drop("avg_daily_demand_30d", "demand_based_target", "policy_target_stock")
@@ -83,20 +85,29 @@ def stock_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def inventory_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Merge the input's shelf counts into the stored positions, keeping the latest of each pair.
 
-    The first run starts from the snapshot. Counts with null or negative values are quarantined.
+    The first run starts from the snapshot and fixes the number of ``buckets``; later runs rewrite
+    only those that have a count. Counts with null or negative values are added to a quarantine.
     """
     job = Job(spark, input_dir, output_dir)
     counts = job.tables.read("stock_counts")
+    usable, rejected = counts.where(stock.has_usable_stock()), counts.where(~stock.has_usable_stock())
     with job.dataset("inventory_upsert").publish(incremental=True) as draft:
-        rejected = counts.where(~stock.has_usable_stock())
+        touched, bucket = set(), draft.hash_partition(PAIR, buckets)
         if draft.tables:
-            stored, rejected = draft.read("positions"), draft.read("quarantine").union(rejected)
+            touched = partitions_in(usable, bucket)
+            stored = draft.read("positions", touched)
+            known = draft.read("quarantine", partitions_in(rejected, bucket))
+            rejected = rejected.join(known, "count_id", "left_anti")
         else:
             stored = stock.opening_positions(job.tables.inventory)
-        merged = stock.merge_counts(stored, counts.where(stock.has_usable_stock()))
-        saved = draft.write_all({"positions": merged, "quarantine": rejected.distinct()})
-    return saved["positions"]
+        draft.write_partitions("positions", stock.merge_counts(stored, usable), bucket, touched)
+        draft.write_partitions("quarantine", rejected.distinct(), bucket)
+        return draft.read("positions")

@@ -1,7 +1,7 @@
 """From raw sales to a replenishment plan in four saved stages: features, forecast, risk and plan.
 
 Each stage checks what it reads and is published whole. A run that stopped resumes after its last
-saved stage, unless the input files have changed in the meantime.
+saved stage, and a changed input table undoes only the stages that rest on it.
 """
 
 from collections.abc import Callable
@@ -10,38 +10,39 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import DataError
 from tillwise.functions.calendar import DateRange
 from tillwise.models.poisson import fit_poisson
 from tillwise.operators import forecasting, risk
 from tillwise.operators.demand import LOOKBACK_DAYS, WARM_UP_DAYS, DemandSeries
-from tillwise.operators.forecasting import ROLLING_MEAN, WEEK, origins_from_panel
+from tillwise.operators.forecasting import ROLLING_MEAN, WEEK
 from tillwise.plans.job import Job, demand_of
 from tillwise.plans.stock_planning import save_plan, save_risk
 from tillwise.sources.releases import Draft
+from tillwise.sources.tables import RetailTables
 from tillwise.sources.workspace import checkpoint
 
-Forecaster = Callable[[DemandSeries, DataFrame], DataFrame]
+Forecaster = Callable[[DemandSeries], DataFrame]
 
 
 def _save_features(job: Job, draft: Draft) -> None:
-    job.tables.require("pos_sales", "stores", "products", "inventory")
     demand = demand_of(job.tables)
-    # A chain that has only just opened sold nothing before, so it still has a week of features.
-    days = DateRange.ending(demand.period.last, max(len(demand.period), WARM_UP_DAYS + WEEK))
-    series = demand.series(days, measures=True)
+    series = demand.series(demand.period, measures=True)
     series = replace(series, frame=checkpoint(series.frame))
-    features = series.features(days.skip(WARM_UP_DAYS))
+    features = series.features(demand.feature_days)
     draft.write_all({"features": features, "series": series.frame.drop("measures")})
-    draft.notes.update(days=days.isoformat(), pairs=series.pairs)
+    draft.notes.update(days=demand.period.isoformat(), pairs=series.pairs)
 
 
 def _run_stages(job: Job, name: str, forecaster: Forecaster) -> DataFrame:
+    # Checked apart from the job's own reads, so that new stock does not undo the saved forecast.
+    RetailTables(job.spark, job.input_dir).require("pos_sales", "stores", "products", "inventory")
     saved = job.stage(f"{name}/features", lambda draft: _save_features(job, draft))
     days = DateRange.fromisoformat(saved.notes["days"])
 
     def save_forecast(draft: Draft) -> None:
         series = DemandSeries(saved.read("series"), days, saved.notes["pairs"])
-        draft.write("forecast", forecasting.snapshot(forecaster(series, saved.read("features"))))
+        draft.write("forecast", forecasting.snapshot(forecaster(series)))
 
     forecast = job.stage(f"{name}/forecast", save_forecast).read("forecast")
     matched = risk.match_stock_to_forecast(job.tables.inventory, forecast, as_of=F.lit(days.last))
@@ -50,14 +51,18 @@ def _run_stages(job: Job, name: str, forecaster: Forecaster) -> DataFrame:
     return saved_plan.read("plan").drop("planning_reason", "snapshot_date")
 
 
-def _rolling_forecast(series: DemandSeries, features: DataFrame) -> DataFrame:
-    starts = origins_from_panel(features, series.days.last, WEEK)
+def _rolling_forecast(series: DemandSeries) -> DataFrame:
+    """A chain that has only just opened sold nothing before, so it still has a week to average."""
+    starts = forecasting.origins(series.padded(WEEK), [series.days.last], WEEK)
     return forecasting.baseline_forecasts(starts, [ROLLING_MEAN])
 
 
-def _poisson_forecast(series: DemandSeries, features: DataFrame) -> DataFrame:
-    starts = checkpoint(origins_from_panel(features, series.days.last, LOOKBACK_DAYS))
-    return fit_poisson(series, series.days.skip(WARM_UP_DAYS)).forecast(starts)
+def _poisson_forecast(series: DemandSeries) -> DataFrame:
+    feature_days = series.days.skip(WARM_UP_DAYS)
+    if len(feature_days) < LOOKBACK_DAYS:
+        raise DataError(f"incomplete history: the forecast needs {LOOKBACK_DAYS} days of features")
+    starts = forecasting.origins(series, [series.days.last], LOOKBACK_DAYS)
+    return fit_poisson(series, feature_days).forecast(starts)
 
 
 def sales_to_replenishment(

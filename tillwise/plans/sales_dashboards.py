@@ -1,48 +1,45 @@
-"""The tables behind the sales dashboards: one row set per year, region and category filter."""
+"""The tables behind the sales dashboards: one row set per year, region and category filter.
+
+Each takes a folder with the raw tables, or an output folder with a saved warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import sales_dashboard
-from tillwise.operators.sales import describe_known_sales
 from tillwise.operators.slices import filter_values
-from tillwise.plans.job import Job, lines_of
-from tillwise.sources.tables import RetailTables
-
-
-def _lines_with_resends(tables: RetailTables) -> DataFrame:
-    """Enough for results that copies cannot change, and it saves shuffling every sale."""
-    return describe_known_sales(tables.sales, tables.products, tables.stores, tables.customers)
+from tillwise.plans.books import books_in
+from tillwise.plans.job import Job
 
 
 def sales_filter_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """The years, regions and categories that the dashboards offer as filters."""
-    lines = _lines_with_resends(RetailTables(spark, input_dir))
+    lines = books_in(spark, input_dir).lines_with_resends
     return filter_values(lines, sales_dashboard.FILTERS)
 
 
 def sales_kpis_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """The headline sales figures for every combination of filters."""
-    return sales_dashboard.kpis(lines_of(RetailTables(spark, input_dir)))
+    return sales_dashboard.kpis(books_in(spark, input_dir).lines)
 
 
 def monthly_growth_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly revenue without gaps, and its growth, for every combination of filters."""
-    return sales_dashboard.monthly_growth(lines_of(RetailTables(spark, input_dir)))
+    return sales_dashboard.monthly_growth(books_in(spark, input_dir).lines)
 
 
 def category_margins_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each category's margin for every year and region filter, marking the top eight."""
-    return sales_dashboard.category_margins(lines_of(RetailTables(spark, input_dir)))
+    return sales_dashboard.category_margins(books_in(spark, input_dir).lines)
 
 
 def store_totals_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """Revenue and profit per store for every combination of filters."""
-    return sales_dashboard.store_totals(lines_of(RetailTables(spark, input_dir)))
+    return sales_dashboard.store_totals(books_in(spark, input_dir).lines)
 
 
 def promotion_margins_by_slice(spark: SparkSession, input_dir: str) -> DataFrame:
     """The margin of promoted and unpromoted sales for every combination of filters."""
-    return sales_dashboard.promotion_margins(lines_of(RetailTables(spark, input_dir)))
+    return sales_dashboard.promotion_margins(books_in(spark, input_dir).lines)
 
 
 def top_profit_products_by_slice(
@@ -50,8 +47,8 @@ def top_profit_products_by_slice(
 ) -> DataFrame:
     """Export, as CSV, the most profitable products for every combination of filters."""
     job = Job(spark, input_dir, output_dir)
-    best = sales_dashboard.top_profit_products(lines_of(job.tables), count)
-    return job.save("top_profit_products_by_slice", best, "csv")
+    best = sales_dashboard.top_profit_products(books_in(spark, input_dir).lines, count)
+    return job.save("top_profit_products_by_slice", best, "csv", count=count)
 
 
 def approx_slice_counts(
@@ -59,7 +56,7 @@ def approx_slice_counts(
 ) -> DataFrame:
     """Save mergeable sketches, and estimate distinct transactions and customers from them."""
     job = Job(spark, input_dir, output_dir)
-    lines = _lines_with_resends(job.tables)
+    lines = books_in(spark, input_dir).lines_with_resends
     with job.publish("approx_slice_counts") as draft:
         sketches = draft.write("sketches", sales_dashboard.count_sketches(lines))
     return sales_dashboard.approximate_counts(sketches)

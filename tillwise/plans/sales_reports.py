@@ -1,15 +1,70 @@
-"""Management reports on the sales that have a known store, product and customer."""
+"""Management reports on the sales that have a known store, product and customer.
+
+Each takes a folder with the raw tables, or an output folder with a saved warehouse.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.frames import stack
 from tillwise.operators import reports, stock, warehouse
-from tillwise.plans.job import lines_of
-from tillwise.sources.tables import RetailTables
+from tillwise.plans.books import Books, SavedBooks, books_in, saved_warehouse
+from tillwise.plans.job import Job
+from tillwise.plans.warehouse import warehouse_refresh
+from tillwise.session import map_concurrently
+from tillwise.sources.schemas import TOTAL
+
+# Per report of the pack: how it is made, the columns that name a row, and its headline amount.
+REPORT_PACK: dict[str, tuple[Callable[[Books], DataFrame], list[str], str]] = {
+    "overall_kpis": (lambda books: reports.overall_kpis(books.lines), [], "total_revenue"),
+    "monthly_sales_view": (
+        lambda books: warehouse.apply_view(warehouse.MONTHLY_SALES_VIEW, dated_sales=books.lines),
+        ["year", "month"],
+        "revenue",
+    ),
+    "month_over_month_growth": (
+        lambda books: reports.month_over_month_growth(books.lines), ["month_start"], "revenue"
+    ),
+    "top_products": (
+        lambda books: reports.top_products(books.lines), ["product_name", "category"], "revenue"
+    ),
+    "category_performance": (
+        lambda books: reports.category_performance(books.lines), ["category"], "revenue"
+    ),
+    "store_ranking": (
+        lambda books: reports.store_ranking(books.lines), ["store_name", "region"], "revenue"
+    ),
+    "top_customers": (
+        lambda books: reports.top_customers(books.lines, books.customers),
+        ["customer_id"],
+        "lifetime_revenue",
+    ),
+    "promotion_performance": (
+        lambda books: reports.promotion_performance(books.lines), ["promotion"], "revenue"
+    ),
+    "reorder_alerts": (
+        lambda books: stock.reorder_alerts(books.statuses),
+        ["store_id", "product_id"],
+        "stock_on_hand",
+    ),
+    "warehouse_rfm_report": (
+        lambda books: reports.net_spend_ranking(books.lines, books.last_day),
+        ["customer_id"],
+        "monetary_value",
+    ),
+    "weekday_weekend_sales": (
+        lambda books: reports.weekday_weekend_sales(books.lines), ["day_type"], "revenue"
+    ),
+    "category_leaders": (
+        lambda books: reports.category_leaders(books.lines), ["category", "product_name"], "revenue"
+    ),
+}
 
 
 def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    return lines_of(RetailTables(spark, input_dir))
+    return books_in(spark, input_dir).lines
 
 
 def overall_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,7 +107,8 @@ def store_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, input_dir: str, *, count: int = 20) -> DataFrame:
     """The customers with the highest lifetime revenue."""
-    return reports.top_customers(_lines(spark, input_dir), count)
+    books = books_in(spark, input_dir)
+    return reports.top_customers(books.lines, books.customers, count)
 
 
 def promotion_performance(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,14 +123,42 @@ def weekday_weekend_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def warehouse_rfm_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Recency, frequency and net spend of all listed customers, biggest spenders first."""
-    tables = RetailTables(spark, input_dir)
-    last_day = tables.sales.agg(F.max("sale_date")).scalar()
-    return reports.net_spend_ranking(lines_of(tables), last_day)
+    books = books_in(spark, input_dir)
+    return reports.net_spend_ranking(books.lines, books.last_day)
 
 
 def insight_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The management summary: totals, top products, stores, promotions, stock, top categories."""
-    tables = RetailTables(spark, input_dir)
-    positions = stock.positions(tables.inventory)
-    statuses = stock.listed_statuses(positions, tables.stores, tables.products)
-    return reports.insight_summary(lines_of(tables), stock.status_counts(statuses))
+    books = books_in(spark, input_dir)
+    return reports.insight_summary(books.lines, stock.status_counts(books.statuses))
+
+
+def warehouse_report_pack(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the twelve business reports together, all from one release of the warehouse.
+
+    The input is the folder of a saved warehouse; given raw tables, one is stored first. Returns an
+    index of the saved rows, with each one's names, headline amount and position.
+    """
+    job = Job(spark, input_dir, output_dir)
+    stored = saved_warehouse(spark, input_dir) or job.result_of(warehouse_refresh)
+    books = SavedBooks(stored)
+    with job.publish("warehouse_report_pack", warehouse_release=stored.number) as draft:
+        saved = map_concurrently(
+            spark, lambda name: draft.write(name, REPORT_PACK[name][0](books)), REPORT_PACK
+        )
+    return stack(_index(name, rows) for name, rows in saved.items())
+
+
+def _index(name: str, rows: DataFrame) -> DataFrame:
+    _, names, amount = REPORT_PACK[name]
+    label, detail, *_ = *map(F.col, names), F.lit(None), F.lit(None)
+    ranks = [F.col(rank) for rank in ("position", "revenue_rank") if rank in rows.columns]
+    return rows.select(
+        F.lit(name).alias("report"),
+        label.cast("string").alias("label"),
+        detail.cast("string").alias("detail"),
+        F.col(amount).cast(TOTAL).alias("amount"),
+        F.coalesce(*ranks, F.lit(None)).cast("bigint").alias("position"),
+    )

@@ -1,5 +1,6 @@
 """What the sales reports return, stated in DuckDB SQL."""
 
+from tillwise.plans import reordering_sql
 from tillwise.plans.shared_sql import LINES, STOCK_STATUS, SUMS, rounded_percent
 
 _MARGIN = rounded_percent("sum(profit)", "sum(revenue)")
@@ -114,3 +115,26 @@ SELECT 'stock_status', {STOCK_STATUS}, NULL, count(*), NULL, NULL, NULL, NULL
 FROM (SELECT DISTINCT * FROM inventory)
 SEMI JOIN stores USING (store_id) SEMI JOIN products USING (product_id) GROUP BY ALL
 """
+
+# Per report of the pack: its statement, then its label, detail, amount and position.
+_PACK = {
+    "overall_kpis": (OVERALL_KPIS, "NULL, NULL, total_revenue, NULL"),
+    "monthly_sales_view": (MONTHLY_SALES_VIEW, "year, month, revenue, NULL"),
+    "month_over_month_growth": (MONTH_OVER_MONTH_GROWTH, "month_start, NULL, revenue, NULL"),
+    "top_products": (TOP_PRODUCTS, "product_name, category, revenue, position"),
+    "category_performance": (CATEGORY_PERFORMANCE, "category, NULL, revenue, position"),
+    "store_ranking": (STORE_RANKING, "store_name, region, revenue, revenue_rank"),
+    "top_customers": (TOP_CUSTOMERS, "customer_id, NULL, lifetime_revenue, position"),
+    "promotion_performance": (PROMOTION_PERFORMANCE, "promotion, NULL, revenue, NULL"),
+    "reorder_alerts": (reordering_sql.REORDER_ALERTS, "store_id, product_id, stock_on_hand, position"),
+    "warehouse_rfm_report": (WAREHOUSE_RFM_REPORT, "customer_id, NULL, monetary_value, position"),
+    "weekday_weekend_sales": (WEEKDAY_WEEKEND_SALES, "day_type, NULL, revenue, NULL"),
+    "category_leaders": (CATEGORY_LEADERS, "category, product_name, revenue, NULL"),
+}
+
+WAREHOUSE_REPORT_PACK = " UNION ALL ".join(
+    f"""SELECT '{name}' AS report, a::VARCHAR AS label, b::VARCHAR AS detail,
+               c::DECIMAL(24, 2) AS amount, d::BIGINT AS position
+        FROM (SELECT {columns} FROM ({statement})) picked(a, b, c, d)"""
+    for name, (statement, columns) in _PACK.items()
+)

@@ -140,3 +140,8 @@ def lookup(column: str, mapping: dict[str, str]) -> str:
     """A CASE expression that translates the column by a constant mapping."""
     cases = " ".join(f"WHEN '{key}' THEN '{value}'" for key, value in mapping.items())
     return f"CASE {column} {cases} END"
+
+
+ALL_SALES = """(
+    FROM pos_sales UNION ALL FROM delivery_sales ANTI JOIN pos_sales USING (transaction_id)
+)"""

@@ -1,4 +1,8 @@
-"""Building the star schema in full, and merging later sales deliveries into its fact."""
+"""Building the star schema in full, and merging later deliveries into it.
+
+The sales fact is stored by month, so a merge adds files and rewrites none. Its ``batch_start`` is
+the day of the delivery that brought a row, or null for the rows of a full build.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import date
@@ -7,13 +11,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import date_key
+from tillwise.functions.frames import stack
 from tillwise.operators import warehouse
 from tillwise.operators.checks import enforce
-from tillwise.operators.quality import master_key_checks, orphan_rows
-from tillwise.plans.job import Job, masters, row_counts
+from tillwise.operators.quality import master_key_checks
+from tillwise.operators.sales import new_transactions
+from tillwise.plans.books import WAREHOUSE
+from tillwise.plans.job import Job, delivered_masters, masters, row_counts
 from tillwise.session import concurrently, map_concurrently
-from tillwise.sources.releases import Draft, partitions_in
+from tillwise.sources.releases import Dataset, Draft, Release
 from tillwise.sources.schemas import LONG, PAIR, TEXT, schema_of
 from tillwise.sources.tables import RAW_TABLES, RetailTables
 from tillwise.sources.workspace import scratch_table, small_frame
@@ -48,6 +54,18 @@ def build_star(
     return dimensions | save(facts)
 
 
+def _save(draft: Draft, frames: Tables, batch_start: date | None = None) -> Tables:
+    """Replace tables of the stored warehouse, but add to its sales fact. Returns the new rows."""
+
+    def save(name: str) -> DataFrame:
+        if name != "fact_sales":
+            return draft.write(name, frames[name])
+        batch = frames[name].withColumn("batch_start", F.lit(batch_start).cast("date"))
+        return draft.write_partitions(name, batch, _month_key(F.col("date_key")))
+
+    return map_concurrently(draft.spark, save, frames)
+
+
 def warehouse_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -58,20 +76,20 @@ def warehouse_refresh(
     job = Job(spark, input_dir, output_dir)
     tables = job.tables
     tables.require(*RAW_TABLES)
-    with job.publish("warehouse_refresh") as draft:
-        star = build_star(tables.sales, tables.inventory, masters(tables), draft.write_all)
-    sources = {
-        "fact_sales": (tables.sales, ["transaction_id"]),
-        "fact_inventory": (tables.inventory, PAIR),
-    }
-    orphans = {
-        name: orphan_rows(rows, key, masters(tables)).select(key).distinct()
-        for name, (rows, key) in sources.items()
+
+    def rebuild() -> dict[str, int]:
+        with job.publish(WAREHOUSE) as draft:
+            star = build_star(tables.sales, tables.inventory, masters(tables), partial(_save, draft))
+        return row_counts(star)
+
+    keys = {
+        "fact_sales": tables.sales.select("transaction_id").distinct(),
+        "fact_inventory": tables.inventory.select(PAIR).distinct(),
     }
-    written, left_out = concurrently(spark, partial(row_counts, star), partial(row_counts, orphans))
+    written, offered = concurrently(spark, rebuild, partial(row_counts, keys))
     report = [
-        {"table_name": name, "row_count": written[name], "left_out": left_out.get(name, 0)}
-        for name in star
+        {"table_name": name, "row_count": rows, "left_out": offered.get(name, rows) - rows}
+        for name, rows in written.items()
     ]
     return small_frame(spark, report, REFRESH_REPORT)
 
@@ -113,48 +131,40 @@ def sales_detail_view(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def merge_sales(job: Job, delivery: DataFrame, batch_start: date) -> DataFrame:
-    """Add a delivery's new transactions to the stored sales fact, and return the whole fact.
+def merge_sales(
+    stored: Dataset,
+    delivery: DataFrame,
+    master_tables: Mapping[str, DataFrame],
+    batch_start: date | None = None,
+) -> Release:
+    """Merge a delivery into a stored warehouse, as one release, and return that release.
 
-    Stored rows and their keys never change, and a delivery that is merged again adds nothing. A
-    resend has the date of the original, so only the delivery's months are searched for its ids.
+    ``master_tables`` has those that came with the delivery, by entity; an empty warehouse needs all
+    three. Stored sales and all keys stay as they are, so merging a delivery again changes nothing.
+    Raises ``DataError``, before writing anything, on a null or repeated id in a master table.
     """
-    with job.dataset("sales_fact").publish(incremental=True) as draft:
-        dimensions = _current_dimensions(job, draft)
-        if "fact_sales" in draft.tables:
-            months = partitions_in(delivery, _month_key(date_key(F.col("sale_date"))))
-            stored = draft.read("fact_sales", months)
-            delivery = delivery.join(stored, "transaction_id", "left_anti")
-        last_key = draft.notes.get("last_sales_key", 0)
-        new_rows = warehouse.sales_fact(delivery, dimensions, last_key)
-        added = draft.write_partitions(
-            "fact_sales",
-            new_rows.withColumn("batch_start", F.lit(batch_start).cast("date")),
-            _month_key(F.col("date_key")),
-        )
-        draft.notes["last_sales_key"] = max(last_key, warehouse.highest_key(added, "sales_key"))
-        return draft.read("fact_sales")
+    if master_tables:
+        enforce(master_key_checks(master_tables), "master tables")
+    with stored.publish(incremental=True) as draft:
+        before = {name: draft.read(name) for name in draft.tables}
+        dimensions = {
+            f"dim_{entity}": warehouse.dimension(master, entity, before.get(f"dim_{entity}"))
+            for entity, master in master_tables.items()
+        }
+        dates, last_key = warehouse.date_dimension(delivery), 0
+        if before:
+            dates = dates.union(before["dim_date"]).distinct()
+            delivery = new_transactions(delivery, before["fact_sales"])
+            last_key = warehouse.highest_key(before["fact_sales"], "sales_key")
+        merged = before | _save(draft, dimensions | {"dim_date": dates})
+        _save(draft, {"fact_sales": warehouse.sales_fact(delivery, merged, last_key)}, batch_start)
+    return draft
 
 
 def _month_key(day_key: Column) -> Column:
     return F.floor(day_key / 100)
 
 
-def _current_dimensions(job: Job, draft: Draft) -> Tables:
-    """The stored dimensions, extended first if the input files have changed since they were."""
-    master_tables = masters(job.tables)
-    if draft.notes.get("inputs") != job.tables.fingerprint:
-        enforce(master_key_checks(master_tables), "master tables")
-        extended = {}
-        for entity, master in master_tables.items():
-            name = f"dim_{entity}"
-            stored = draft.read(name) if name in draft.tables else None
-            extended[name] = warehouse.dimension(master, entity, stored)
-        draft.write_all(extended)
-        draft.notes["inputs"] = job.tables.fingerprint
-    return {f"dim_{entity}": draft.read(f"dim_{entity}") for entity in master_tables}
-
-
 def delivery_totals(fact: DataFrame) -> DataFrame:
     """What each delivery added to each month of a fact that ``merge_sales`` keeps."""
     key = F.col("date_key")
@@ -168,8 +178,30 @@ def delivery_totals(fact: DataFrame) -> DataFrame:
 
 
 def merge_sales_delivery(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batch_start: date
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_start: date | None = None,
 ) -> DataFrame:
-    """Merge the input's sales into the stored fact as the batch of a given day."""
+    """Merge the input's four ``delivery_`` tables into the warehouse in the output folder.
+
+    If no warehouse is stored there, it is first built from the input's raw tables. Returns what
+    became of every product, store, customer and sale, with its key before and after.
+    """
     job = Job(spark, input_dir, output_dir)
-    return delivery_totals(merge_sales(job, job.tables.sales, batch_start))
+    job.tables.require("delivery_sales", *(f"delivery_{e}s" for e in warehouse.ENTITIES), rows=False)
+    stored, delivered = job.dataset(WAREHOUSE), delivered_masters(job.tables)
+    if not stored.latest():
+        enforce(master_key_checks(delivered), "master tables")
+        warehouse_refresh(spark, input_dir, job.output_dir)
+    before = stored.latest()
+    after = merge_sales(stored, job.tables.read("delivery_sales"), delivered, batch_start)
+    fact = after.read("fact_sales")
+    outcomes = [
+        warehouse.dimension_outcomes(
+            entity, before.read(f"dim_{entity}"), after.read(f"dim_{entity}"), master, fact
+        )
+        for entity, master in delivered.items()
+    ]
+    return stack([*outcomes, warehouse.sales_outcomes(before.read("fact_sales"), fact)])

@@ -44,3 +44,37 @@ SELECT transaction_id, full_date, year, month, month_name, quarter, day_name, is
        store_id, store_name, region, {_MEASURES}
 FROM lines JOIN ({DIM_DATE}) ON full_date = sale_date
 """
+
+_MASTERS = {"product": "products", "store": "stores", "customer": "retail_customers"}
+
+
+def _merged_dimension(entity: str) -> str:
+    return f"""
+    SELECT 'dim_{entity}', {entity}_id,
+           CASE WHEN o.{entity}_id IS NULL THEN 'inserted' WHEN n.{entity}_id IS NULL THEN 'absent'
+                WHEN o IS DISTINCT FROM n THEN 'updated' ELSE 'unchanged' END,
+           if(n.{entity}_id IS NULL, o.{entity}_name, n.{entity}_name),
+           coalesce(sales, 0), coalesce(revenue, 0)::DECIMAL(24, 2)
+    FROM {_MASTERS[entity]} o FULL JOIN delivery_{entity}s n USING ({entity}_id)
+    LEFT JOIN (SELECT {entity}_id, count(*) AS sales, sum(revenue) AS revenue FROM fact GROUP BY ALL)
+    USING ({entity}_id)"""
+
+
+_LISTED = " AND ".join(
+    f"{entity}_id IN (SELECT {entity}_id FROM (FROM {table} UNION FROM delivery_{entity}s))"
+    for entity, table in _MASTERS.items()
+)
+
+MERGE_OUTCOMES_WITHOUT_KEYS = f"""WITH {LINES},
+fact AS (
+    SELECT transaction_id, product_id, store_id, customer_id, revenue, 'unchanged' AS outcome
+    FROM lines
+    UNION
+    SELECT transaction_id, product_id, store_id, customer_id, revenue, 'inserted'
+    FROM delivery_sales ANTI JOIN lines USING (transaction_id) WHERE {_LISTED}
+)
+SELECT 'fact_sales' AS table_name, transaction_id AS business_id, outcome, NULL::VARCHAR AS name,
+       1::BIGINT AS transactions, coalesce(revenue, 0)::DECIMAL(24, 2) AS revenue
+FROM fact
+UNION ALL {" UNION ALL ".join(map(_merged_dimension, _MASTERS))}
+"""

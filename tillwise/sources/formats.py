@@ -37,8 +37,8 @@ def write_files(
 
 
 def read_files(
-    spark: SparkSession, paths: list[str], file_format: str, schema: StructType | None
+    spark: SparkSession, paths: list[str], file_format: str, schema: StructType | None, **options
 ) -> DataFrame:
     """Read files or folders. Without a schema, the columns are those that the files name."""
-    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format] | options)
     return reader.load(paths, schema=schema)

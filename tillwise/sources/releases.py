@@ -15,7 +15,7 @@ lists the others from earlier releases. A dataset has one writer at a time. Noth
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,10 @@ from tillwise.sources.formats import read_files, write_files
 # A partition that has been appended to this often is merged into one folder before the next time.
 MAX_PIECES = 32
 
+# Tables without a date are split by key hash. A batch rewrites the buckets that its keys fall in,
+# so a large table that gets small batches should be given many more than this.
+HASH_BUCKETS = 16
+
 _PARTITION = "part"
 
 
@@ -110,9 +114,16 @@ class Draft(Release):
         self._record(table, frame, kept + added)
         return read_files(self.spark, [f"{self.root}/{f}" for f in added], "parquet", frame.schema)
 
+    def hash_partition(self, key: Sequence[str], buckets: int) -> Column:
+        """The partition of a row by its key. The first release fixes the number of buckets."""
+        if buckets < 1:
+            raise ValueError(f"buckets must be at least 1, got {buckets}")
+        return F.pmod(F.xxhash64(*key), F.lit(self.notes.setdefault("buckets", buckets)))
+
     def _write_split(self, name: str, frame: DataFrame, partition: Column) -> list[str]:
         folder = f"{self._folder}/{name}"
-        rows = frame.withColumn(_PARTITION, partition)
+        # Rebalancing gives a small partition one file, and still splits a large one over tasks.
+        rows = frame.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         write_files(rows, f"{self.root}/{folder}", partition_by=[_PARTITION])
         return [f"{folder}/{piece}" for piece in (self.root / folder).names(f"{_PARTITION}=*")]
 

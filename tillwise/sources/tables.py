@@ -21,6 +21,10 @@ SCHEMAS = {
     "stock_counts": schemas.STOCK_COUNTS,
     "demand_plans": schemas.FORECAST,
     "sales_csv_lines": schemas.SALES_CSV_LINES,
+    "delivery_sales": schemas.SALES,
+    "delivery_products": schemas.PRODUCTS,
+    "delivery_stores": schemas.STORES,
+    "delivery_customers": schemas.CUSTOMERS,
 }
 RAW_TABLES = ("pos_sales", "products", "stores", "retail_customers", "inventory")
 
@@ -29,6 +33,9 @@ FILE_ALIASES = {"pos_sales": "sales", "retail_customers": "customers"}
 DATE_COLUMNS = {"pos_sales": "sale_date", "demand_plans": "forecast_date"}
 OPTIONAL_COLUMNS = {"posted_at"}
 
+# Set this to true if no record of the input CSV files spans lines. Tasks can then share one file.
+SINGLE_LINE_CSV = "spark.tillwise.singleLineCsv"
+
 
 class RetailTables:
     """A folder that holds ``<table>.parquet`` or ``<table>.csv``, each a file or a folder.
@@ -39,11 +46,15 @@ class RetailTables:
     * ``pos_sales`` rows with the same ``transaction_id`` are copies of each other, as are
       ``inventory`` rows of the same pair and ``stock_counts`` rows with the same ``count_id``.
     * Ids compare exactly, and only ``customer_id`` on a sale may be null.
+
+    The ``delivery_`` tables are a later delivery of the sales and of the three master tables.
+    ``used`` records what each table looked like when it was first asked for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.used: dict[str, str | None] = {}
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -74,13 +85,14 @@ class RetailTables:
         """One table with its declared schema."""
         file_name, file_format = self._find(table)
         path = f"{self.folder}/{file_name}"
-        frame = read_files(self.spark, [path], file_format, self._file_schema(table))
+        schema, options = self._file_schema(table), self._options(file_format)
+        frame = read_files(self.spark, [path], file_format, schema, **options)
         return frame if file_format == "parquet" else _conform(frame, table)
 
     def stream(self, table: str, max_files_per_batch: int | None = None) -> DataFrame:
         """One table as a stream of the files that are there or arrive later."""
         file_name, file_format = self._find(table)
-        reader = self.spark.readStream.format(file_format).options(**READ_OPTIONS[file_format])
+        reader = self.spark.readStream.format(file_format).options(**self._options(file_format))
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream wants a folder or a glob; as a glob, a single file is accepted too.
@@ -97,22 +109,34 @@ class RetailTables:
 
         map_concurrently(self.spark, check, tables)
 
-    @cached_property
-    def fingerprint(self) -> dict[str, str]:
-        """What the input files looked like, to tell later whether a saved result is current."""
-        names = self._file_names.intersection(n for table in SCHEMAS for n in _candidates(table))
-        return {f"{self.folder}/{name}": (self.folder / name).signature() for name in sorted(names)}
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        if table not in self.used:
+            self.used[table] = self.signature(table)
+        return self.used[table] is not None
+
+    def signature(self, table: str) -> str | None:
+        """What the table's files look like, or None if it is missing. A change of data alters it."""
+        name = self._file_name(table)
+        return name and f"{self.folder}/{name}:{(self.folder / name).signature()}"
+
+    def _options(self, file_format: str) -> dict:
+        splittable = file_format == "csv" and self.spark.conf.get(SINGLE_LINE_CSV, "") == "true"
+        return READ_OPTIONS[file_format] | ({"multiLine": False} if splittable else {})
 
     @cached_property
     def _file_names(self) -> set[str]:
         names = [name for table in SCHEMAS for name in _candidates(table)]
         return set(self.folder.names(f"{{{','.join(names)}}}"))
 
+    def _file_name(self, table: str) -> str | None:
+        return next((name for name in _candidates(table) if name in self._file_names), None)
+
     def _find(self, table: str) -> tuple[str, str]:
-        for name in _candidates(table):
-            if name in self._file_names:
-                return name, name.rpartition(".")[2]
-        raise DataError(f"input table {table} is missing from {self.folder}")
+        if not self.has(table):
+            raise DataError(f"input table {table} is missing from {self.folder}")
+        name = self._file_name(table)
+        return name, name.rpartition(".")[2]
 
     def _file_schema(self, table: str) -> StructType:
         """The declared types; for CSV, which is read by position, in the order of the header."""

@@ -6,7 +6,8 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from tillwise.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 _shipped_to = weakref.WeakSet()
@@ -54,14 +56,30 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, *, free_shuffles: bool = False) -> DataFrame:
     """Write ``frame`` as Parquet in the shared folder and read it back.
 
     Unlike a checkpoint, the result has a measured size, which Spark uses to plan joins with it.
+    With ``free_shuffles``, Spark drops the write's shuffle files at once rather than at some later
+    garbage collection, so a job of many large steps needs disk for only one of them.
     """
-    path = scratch_folder(frame.sparkSession)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession)
+    with _freeing_shuffles(spark) if free_shuffles else nullcontext():
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a thread that found the setting off turns it off again."""
+    with _setup_lock:
+        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
+        spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, False)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import stock
 from tillwise.plans.job import Job
-from tillwise.sources.releases import Draft, partitions_in
+from tillwise.sources.releases import HASH_BUCKETS, Draft, partitions_in
 from tillwise.sources.schemas import PAIR
 from tillwise.sources.tables import RetailTables
 from tillwise.sources.workspace import checkpoint
-from tillwise.streaming.sinks import hash_bucket, run_stream
+from tillwise.streaming.sinks import run_stream
 
 ALERT_COLUMNS = [
     *PAIR,
@@ -20,17 +20,19 @@ ALERT_COLUMNS = [
 ]
 
 
-def _update_alerts(tables: RetailTables, draft: Draft, current_counts: DataFrame) -> None:
+def _update_alerts(
+    tables: RetailTables, buckets: int, draft: Draft, current_counts: DataFrame
+) -> None:
     """Replace the alerts of the pairs in the batch. Doing so twice gives the same table."""
     current_counts = checkpoint(current_counts)
     statuses = stock.listed_statuses(current_counts, tables.stores, tables.products)
     alerts = statuses.where(F.col("stock_status") != "OK").select(ALERT_COLUMNS)
-    touched = set()
+    touched, bucket = set(), draft.hash_partition(PAIR, buckets)
     if draft.tables:
-        touched = partitions_in(current_counts, hash_bucket(*PAIR))
+        touched = partitions_in(current_counts, bucket)
         others = draft.read("alerts", touched).join(current_counts, PAIR, "left_anti")
         alerts = alerts.unionByName(others)
-    draft.write_partitions("alerts", alerts, hash_bucket(*PAIR), replacing=touched)
+    draft.write_partitions("alerts", alerts, bucket, replacing=touched)
 
 
 def stream_reorder_alerts(
@@ -40,6 +42,7 @@ def stream_reorder_alerts(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Keep a table of the pairs whose latest shelf count is at or near the reorder level.
 
@@ -49,5 +52,5 @@ def stream_reorder_alerts(
     counts = job.tables.stream("stock_counts", files_per_batch).where(stock.has_usable_stock())
     current = counts.groupBy(PAIR).agg(stock.latest_position().alias("now")).select(*PAIR, "now.*")
     dataset = job.dataset("stream_reorder_alerts")
-    run_stream(current, dataset, partial(_update_alerts, job.tables), interval)
+    run_stream(current, dataset, partial(_update_alerts, job.tables, buckets), interval)
     return dataset.latest().read("alerts")

@@ -8,7 +8,8 @@ from tillwise.functions.frames import named
 from tillwise.operators import customers, demand
 from tillwise.operators.sales import describe_known_sales, is_purchase
 from tillwise.plans.job import Job
-from tillwise.streaming.sinks import RunningTotals, hash_bucket, run_stream
+from tillwise.sources.releases import HASH_BUCKETS
+from tillwise.streaming.sinks import RunningTotals, run_stream
 
 
 def _keep_current(
@@ -35,7 +36,7 @@ def stream_daily_demand(
         job,
         "stream_daily_demand",
         purchases.select("transaction_id", *demand.DAY_KEY, *measures),
-        RunningTotals(demand.DAY_KEY, demand.daily_totals, month_start("sale_date")),
+        RunningTotals(demand.DAY_KEY, demand.daily_totals, lambda _: month_start("sale_date")),
         interval,
     )
     return stored.select(*demand.DAY_KEY, *named(demand.demand_measures()))
@@ -67,7 +68,7 @@ def stream_monthly_sales(
         *["region", "category", "quantity", "revenue", "cost", "profit"],
     )
     keys = ["month_start", "region", "category"]
-    totals = RunningTotals(keys, _monthly_totals, F.year("month_start"))
+    totals = RunningTotals(keys, _monthly_totals, lambda _: F.year("month_start"))
     return _keep_current(job, "stream_monthly_sales", lines, totals, interval)
 
 
@@ -78,6 +79,7 @@ def stream_customer_rfm(
     *,
     files_per_batch: int | None = None,
     interval: str | None = None,
+    buckets: int = HASH_BUCKETS,
 ) -> DataFrame:
     """Keep every buyer's last purchase, frequency and spend current.
 
@@ -87,7 +89,10 @@ def stream_customer_rfm(
     job = Job(spark, input_dir, output_dir)
     purchases = job.tables.stream("pos_sales", files_per_batch).where(is_purchase())
     totals = RunningTotals(
-        ["customer_id"], customers.customer_totals, hash_bucket("customer_id"), ["last_purchase"]
+        ["customer_id"],
+        customers.customer_totals,
+        lambda draft: draft.hash_partition(["customer_id"], buckets),
+        ["last_purchase"],
     )
     stored = _keep_current(
         job,

@@ -7,15 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
+from tillwise.operators.sales import new_transactions
 from tillwise.sources.releases import Dataset, Draft, partitions_in
-
-# Tables without a date are split by key hash, so that a small batch rewrites only part of one.
-HASH_BUCKETS = 16
-
-
-def hash_bucket(*key: str) -> Column:
-    """The partition of a row in a table that is split by key."""
-    return F.pmod(F.xxhash64(*key), F.lit(HASH_BUCKETS))
+from tillwise.sources.workspace import scratch_table
 
 
 def run_stream(
@@ -62,25 +56,22 @@ class RunningTotals:
 
     keys: Sequence[str]
     summarise: Callable[[DataFrame], DataFrame]
-    partition: Column
+    partition: Callable[[Draft], Column]
     maxima: Sequence[str] = ()
 
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         """Add a batch of sales. Columns beside the keys are sums, except the ``maxima``."""
         month = month_start("sale_date")
-        unseen = batch.distinct()
+        unseen, partition = batch.distinct(), self.partition(draft)
         if draft.tables:
-            ledger = draft.read("ledger", partitions_in(batch, month))
-            arrived = batch.select("transaction_id").distinct()
-            # In this direction, a small batch is broadcast and the ledger is not shuffled.
-            resent = ledger.join(arrived, "transaction_id", "left_semi")
-            unseen = unseen.join(resent, "transaction_id", "left_anti").select(batch.columns)
+            arrived = scratch_table(unseen)
+            unseen = new_transactions(arrived, draft.read("ledger", partitions_in(arrived, month)))
         totals = self.summarise(draft.write_partitions("ledger", unseen, month))
         touched = set()
         if "totals" in draft.tables:
-            touched = partitions_in(totals, self.partition)
+            touched = partitions_in(totals, partition)
             totals = self._add(draft.read("totals", touched), totals)
-        draft.write_partitions("totals", totals, self.partition, replacing=touched)
+        draft.write_partitions("totals", totals, partition, replacing=touched)
 
     def _add(self, stored: DataFrame, new: DataFrame) -> DataFrame:
         combined = []

@@ -3,26 +3,25 @@
 MLlib's evaluator uses squared distances, which gives a different number. The plain distance has no
 such shortcut, so each group is summarised as a bounded set of cells, and every point is measured
 against the cells. The work is linear in the points, and a group's score is typically within 0.001.
+The cells are broadcast for a block of groups at a time, and each point keeps its nearest so far.
 """
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero
-from tillwise.functions.labels import translate
-from tillwise.models.batches import Batches, matrix, sum_over_partitions
-from tillwise.models.cells import summarise
-from tillwise.sources.schemas import LONG, REAL, schema_of
-from tillwise.sources.workspace import small_frame
-
-# Every point meets every group, so the measure is meant for few groups. This bounds the summary.
-MAX_GROUPS = 200
-
-# Errors do not average out over a handful of points, so in such a group each has its own cell.
-EXACT_GROUP_SIZE = 100
+from tillwise.models.batches import Batches, matrix
+from tillwise.models.cells import finest_grid, summarise
+from tillwise.operators.ordering import number_rows
+from tillwise.sources.workspace import scratch_table, ship_package
 
+GROUPS_PER_BLOCK = 64
 DISTANCES_AT_ONCE = 60_000
 ROUNDING_NOISE = 1e-5
 
@@ -32,82 +31,75 @@ def silhouette_by_group(points: DataFrame, coordinates: tuple[str, ...], group:
 
     A point alone in its group scores 0. Raises ``DataError`` on fewer than two groups.
     """
-    points = points.dropna(subset=group)
+    spark, points = points.sparkSession, points.dropna(subset=group).select(group, *coordinates)
     shapes = points.groupBy(group).agg(
-        F.count("*").alias("size"),
+        F.count("*").alias("customers"),
         F.array([F.avg(name) for name in coordinates]).alias("centre"),
         F.sqrt(sum(F.var_pop(name) for name in coordinates) / len(coordinates)).alias("radius"),
     )
-    shapes = shapes.limit(MAX_GROUPS + 1).collect()
-    if not 2 <= len(shapes) <= MAX_GROUPS:
-        raise DataError(f"a silhouette needs 2 to {MAX_GROUPS} groups")
-    values, sizes, centres, radii = zip(*shapes)
-
-    indexed = points.select(
-        translate(group, {value: i for i, value in enumerate(values)}).alias("group"), *coordinates
-    )
-    cells = _group_cells(indexed, coordinates, sizes, centres, radii)
-    summary = points.sparkSession.sparkContext.broadcast(cells)
-
-    def score_sums(batches: Batches) -> np.ndarray:
-        total = np.zeros(len(sizes))
-        for batch in batches:
-            groups = np.asarray(batch["group"])
-            scores = _scores(matrix(batch, coordinates), groups, summary.value, np.array(sizes))
-            total += np.bincount(groups, scores, len(sizes))
-        return total
-
-    sums = sum_over_partitions(indexed, score_sums)
-    summary.unpersist()
-    rows = [
-        {group: value, "customers": size, "silhouette_score": total / size}
-        for value, size, total in zip(values, sizes, sums)
-    ]
-    columns = {group: points.schema[group].dataType, "customers": LONG, "silhouette_score": REAL}
-    return small_frame(points.sparkSession, rows, schema_of(**columns))
-
-
-def _group_cells(
-    indexed: DataFrame, coordinates: tuple[str, ...], sizes: tuple, centres: tuple, radii: tuple
-) -> np.ndarray:
-    """The group, weight, variance and centroid of every cell, on a grid fitted to each group."""
-
-    def of_own_group(by_group: tuple) -> Column:
-        return F.lit(np.array(by_group))[F.col("group")]
-
+    shapes = scratch_table(number_rows(shapes, [group]))
+    if (groups := shapes.count()) < 2:
+        raise DataError("a silhouette needs at least two groups")
+    numbered = points.join(shapes, group)
+    cells = _group_cells(numbered, coordinates)
+
+    ship_package(spark)
+    unmeasured = F.lit(0.0).alias("own_total"), F.lit(np.inf).alias("between")
+    measured = numbered.select("position", "customers", *coordinates, *unmeasured)
+    for first in range(1, groups + 1, GROUPS_PER_BLOCK):
+        block = cells.where(F.col("position").between(first, first + GROUPS_PER_BLOCK - 1))
+        summary = spark.sparkContext.broadcast(block.toArrow().sort_by("position"))
+        measure = partial(_measure, summary, coordinates)
+        measured = scratch_table(measured.mapInArrow(measure, measured.schema))
+        summary.destroy()
+
+    within = F.try_divide("own_total", F.col("customers") - 1)
+    larger = F.greatest(within, "between")
+    score = or_zero(F.when(larger > ROUNDING_NOISE, (F.col("between") - within) / larger))
+    scores = measured.groupBy("position").agg(F.avg(score).alias("silhouette_score"))
+    return shapes.join(scores, "position").select(group, "customers", "silhouette_score")
+
+
+def _group_cells(numbered: DataFrame, coordinates: tuple[str, ...]) -> DataFrame:
+    """The weight, variance and centroid of every cell, on a grid fitted to each group."""
     standardised = [
-        or_zero(F.try_divide(F.col(name) - of_own_group(means), of_own_group(radii)))
-        for name, means in zip(coordinates, zip(*centres))
+        or_zero(F.try_divide(F.col(name) - F.col("centre")[axis], "radius"))
+        for axis, name in enumerate(coordinates)
     ]
-    own_cell = F.when(of_own_group(sizes) <= EXACT_GROUP_SIZE, F.xxhash64(*coordinates))
-    points = indexed.withColumn("own_cell", own_cell)
-    cells = summarise(points, coordinates, standardised, ["group", "own_cell"]).toArrow()
-    return matrix(cells.sort_by("group"), ["group", "weight", "variance", *coordinates])
-
-
-def _scores(
-    rows: np.ndarray, groups: np.ndarray, cells: np.ndarray, sizes: np.ndarray
+    grids = scratch_table(numbered.groupBy("position").agg(finest_grid(standardised).alias("grid")))
+    gridded = numbered.join(grids, "position")
+    return scratch_table(summarise(gridded, coordinates, standardised, F.col("grid"), ["position"]))
+
+
+def _measure(summary: Broadcast, coordinates: tuple[str, ...], batches: Batches) -> Batches:
+    """Update each point's total distance to its own group, and its mean to the nearest other."""
+    cells = summary.value
+    groups, starts = np.unique(cells["position"], return_index=True)
+    sizes = np.add.reduceat(np.asarray(cells["weight"]), starts)
+    for batch in batches:
+        totals = _total_distances(matrix(batch, coordinates), cells, coordinates, starts)
+        own = np.asarray(batch["position"])[:, None] == groups
+        nearest = np.where(own, np.inf, totals / sizes).min(axis=1)
+        own_total = np.asarray(batch["own_total"]) + (totals * own).sum(axis=1)
+        columns = [*batch.columns[:-2], own_total, np.minimum(batch["between"], nearest)]
+        yield pa.record_batch(columns, schema=batch.schema)
+
+
+def _total_distances(
+    rows: np.ndarray, cells: pa.Table, coordinates: tuple[str, ...], starts: np.ndarray
 ) -> np.ndarray:
-    """Each row's silhouette, with distances to a group taken from the group's cells."""
-    (cell_group, weight, variance), centroids = cells[:, :3].T.copy(), cells[:, 3:]
+    """Each row's summed distance to the points of each group, whose cells begin at ``starts``."""
+    centroids, weight = matrix(cells, coordinates), np.asarray(cells["weight"], float)
     # Only the spread across the line of sight lengthens the mean distance to a cell's points.
-    across = variance * (1 - 1 / rows.shape[1])
+    across = np.asarray(cells["variance"]) * (1 - 1 / rows.shape[1])
     # One matrix product gives |row|^2 - 2 row . centroid + |centroid|^2 + across for all of them.
     left = np.column_stack([np.square(rows).sum(axis=1), -2 * rows, np.ones(len(rows))])
     right = np.vstack([np.ones(len(cells)), centroids.T, np.square(centroids).sum(axis=1) + across])
-    starts = np.searchsorted(cell_group, np.arange(len(sizes)))
-    totals = np.empty((len(rows), len(sizes)))
+    totals = np.empty((len(rows), len(starts)))
     step = max(1, DISTANCES_AT_ONCE // len(cells))
     for first in range(0, len(rows), step):
         distances = left[first : first + step] @ right
         np.sqrt(np.abs(distances, out=distances), out=distances)
         distances *= weight
         totals[first : first + step] = np.add.reduceat(distances, starts, axis=1)
-
-    own = np.arange(len(rows)), groups
-    within = totals[own] / np.maximum(sizes[groups] - 1, 1)
-    totals[own] = np.inf
-    between = (totals / sizes).min(axis=1)
-    larger = np.maximum(within, between)
-    defined = (sizes[groups] > 1) & (larger > ROUNDING_NOISE)
-    return np.divide(between - within, larger, out=np.zeros(len(rows)), where=defined)
+    return totals

@@ -16,15 +16,11 @@ AT_RISK = "At Risk"
 SEGMENTS = (HIGH_VALUE, LOYAL, AT_RISK)
 
 
-def customer_totals(purchased: DataFrame, *, baskets: bool = False) -> DataFrame:
-    """Last purchase, number of transactions and spend per customer id.
-
-    Set ``baskets`` for a feed in which one transaction has several lines; it costs a shuffle.
-    """
-    transactions = F.count_distinct("transaction_id") if baskets else F.count("*")
+def customer_totals(purchased: DataFrame) -> DataFrame:
+    """Last purchase, number of transactions and spend per customer id."""
     return purchased.groupBy("customer_id").agg(
         F.max("sale_date").alias("last_purchase"),
-        transactions.alias("frequency"),
+        F.count("*").alias("frequency"),
         or_zero(F.sum("revenue")).alias("monetary"),
     )
 

@@ -37,7 +37,6 @@ CROWDED_ANCHOR = 4096
 
 _RUNS = "row_id long, row_tag int, start int, stop int"
 _BEYOND_ANY_TEXT = 2**31 - 1
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def find_repeats(
@@ -209,14 +208,7 @@ def _judge_shard(shard: pa.RecordBatch, window: int) -> Columns:
 
 
 def _settle(frame: DataFrame) -> DataFrame:
-    """Write a step's result to the shared folder, and have Spark free the shuffles behind it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, True)
-    try:
-        return scratch_table(frame)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    return scratch_table(frame, free_shuffles=True)
 
 
 def _keys(chunk: pa.RecordBatch, rows: np.ndarray) -> list[pa.Array]:

@@ -51,7 +51,7 @@ def find_repeats(
     """
     marked = _with_spans(docs.select(doc_id(), "text"), min_bytes, crowded_anchor)
     size = F.length("data").cast("long").alias("n_bytes")
-    kept = _cut_out(F.col("data"), F.col("spans")).cast("binary")
+    kept = let(F.col("data"), lambda data: _cut_out(data, F.col("spans"))).cast("binary")
     return marked.select("row.doc_id", size, "spans", kept.alias("kept"))
 
 
@@ -60,17 +60,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A character that would lose only some of its bytes goes whole. A null text stays null.
     """
-    data = F.col("data")
-
-    def to_character(offset: Column, direction: int) -> Column:
-        nearby = F.array(*(offset + direction * distance for distance in range(4)))
-        between = F.filter(nearby, lambda at: ~F.substring(data, at + 1, 1).between(b"\x80", b"\xbf"))
-        return F.greatest(F.coalesce(F.get(between, 0), offset), F.lit(0))
-
-    widened = F.transform(
-        "spans", lambda span: _run(to_character(span["start"], -1), to_character(span["stop"], 1))
-    )
-    text = F.when(F.isnotnull("row.text"), _cut_out(data, widened))
+    cut = let(F.col("data"), lambda data: _cut_out(data, _whole_characters(data, F.col("spans"))))
+    text = F.when(F.isnotnull("row.text"), cut)
     marked = _with_spans(docs, min_bytes, CROWDED_ANCHOR)
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -126,12 +117,16 @@ def _fragments(texts: DataFrame, window: int) -> DataFrame:
                     place = *_keys(chunk, row), bases[row] + start
                     yield *place, lead, anchor, coded.dictionary, copies
 
-    length = F.least("stop", F.length("data")) - F.col("start") + window - 1
-    stretches = (
-        texts.select(*ROW_KEY, "data", F.inline(_suspect()))
-        .where(F.col("start") <= F.length("data") - window)
-        .select(*ROW_KEY, "start", F.substring("data", F.col("start") + 1, length).alias("data"))
-    )
+    def suspect_stretches(data: Column) -> Column:
+        def stretch(run: Column) -> Column:
+            length = F.least(run["stop"], F.length(data)) - run["start"] + window - 1
+            cut = F.substring(data, run["start"] + 1, length)
+            return F.struct(run["start"].alias("start"), cut.alias("data"))
+
+        inside = F.filter(_suspect(), lambda run: run["start"] <= F.length(data) - window)
+        return F.transform(inside, stretch)
+
+    stretches = texts.select(*ROW_KEY, F.inline(let(F.col("data"), suspect_stretches)))
     schema = "row_id long, row_tag int, start int, lead int, anchor long, data binary, copies long"
     return _merge_equal(map_tasks(stretches, work, schema))
 
@@ -248,6 +243,19 @@ def _merge_touching(runs: Column) -> Column:
     return F.zip_with(opening["start"], closing["stop"], _run)
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans, widened to the nearest boundaries of UTF-8 characters."""
+
+    def is_boundary(offset: Column) -> Column:
+        return ~F.substring(data, offset + 1, 1).between(b"\x80", b"\xbf")
+
+    def moved(offset: Column, direction: int) -> Column:
+        nearby = F.array(*(offset + direction * distance for distance in range(4)))
+        return F.greatest(F.coalesce(F.get(F.filter(nearby, is_boundary), 0), offset), F.lit(0))
+
+    return F.transform(spans, lambda span: _run(moved(span["start"], -1), moved(span["stop"], 1)))
+
+
 def _cut_out(data: Column, spans: Column) -> Column:
     """The bytes outside the spans, joined. Spark casts between bytes and text without checking."""
     pieces = F.transform(

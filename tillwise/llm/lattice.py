@@ -11,49 +11,52 @@ from tillwise.llm.ragged import Ragged, run_offsets
 
 @dataclass(frozen=True)
 class Lattice:
-    """A vertex for each byte boundary of each word, and an edge for each token in a word.
+    """A vertex for each byte boundary, and an edge for each token that occurs in a word.
 
-    A segmentation is a path from the word's ``first`` vertex to its ``last``. Edge weights are log
-    probabilities with a column for each model, so sums never underflow, however long the word.
+    Where no token crosses a boundary, every segmentation breaks, so a word falls into *parts* that
+    are summed apart. A part's segmentations are the paths from its ``first`` vertex to its ``last``.
+    Edge weights are log probabilities with a column for each model, so sums never underflow.
     """
 
+    first_parts: np.ndarray
     first: np.ndarray
     last: np.ndarray
     word: np.ndarray
+    part: np.ndarray
     source: np.ndarray
     target: np.ndarray
     token: np.ndarray
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probability of all its segmentations."""
-        return self._forward(weights)[self.last]
+        return np.add.reduceat(self._forward(weights)[self.last], self.first_parts)
 
     def edge_probabilities(self, weights: np.ndarray) -> np.ndarray:
         """For each edge, the probability that its word's segmentation uses it."""
         forward = self._forward(weights)
-        to_go = self.last[self.word] - self.source
+        to_go = self.last[self.part] - self.source
         backward = self._sum_paths(self.target, self.source, to_go, weights)
         through = forward[self.source] + weights + backward[self.target]
-        return np.exp(through - forward[self.last[self.word]])
+        return np.exp(through - forward[self.last[self.part]])
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        depth = self.target - self.first[self.word]
+        depth = self.target - self.first[self.part]
         return self._sum_paths(self.source, self.target, depth, weights)
 
     def _sum_paths(
         self, source: np.ndarray, target: np.ndarray, depth: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """The forward algorithm. All words advance together, one byte of depth at a time."""
+        """The forward algorithm. All parts advance together, one byte of depth at a time."""
         sums = np.zeros((self.last[-1] + 1, weights.shape[1]))
         order = np.argsort(depth << 32 | target)
         source, target, weights = source[order], target[order], weights.take(order, axis=0)
         arrivals = run_offsets(target)
         vertices = target[arrivals[:-1]]
-        for low, high in pairwise(run_offsets(depth[order[arrivals[:-1]]]).tolist()):
-            edges = slice(arrivals[low], arrivals[high])
-            paths = sums.take(source[edges], axis=0) + weights[edges]
-            groups = arrivals[low:high] - edges.start
-            sums[vertices[low:high]] = np.logaddexp.reduceat(paths, groups)
+        steps = run_offsets(depth[order[arrivals[:-1]]])
+        groups = arrivals[:-1] - np.repeat(arrivals[steps[:-1]], np.diff(steps))
+        for (low, first), (high, stop) in pairwise(zip(steps.tolist(), arrivals[steps].tolist())):
+            paths = sums.take(source[first:stop], 0) + weights[first:stop]
+            sums[vertices[low:high]] = np.logaddexp.reduceat(paths, groups[low:high])
         return sums
 
 
@@ -84,5 +87,9 @@ class TokenTrie:
             onward = (node > 0) & (start + length < word_stop[start])
             start, node = start[onward], node[onward]
         start, stop, token = map(np.concatenate, zip(*found))
-        word, first = word_at[start], words.offsets[:-1] + np.arange(len(words))
-        return Lattice(first, first + words.lengths, word, start + word, stop + word, token)
+        size = len(word_at) + 1
+        crossing = np.cumsum(np.bincount(start + 1, None, size) - np.bincount(stop, None, size))
+        breaks = np.flatnonzero(crossing == 0)
+        part, numbers = (np.cumsum(crossing == 0) - 1)[start], np.arange(len(breaks) - 1)
+        ends = breaks.searchsorted(words.offsets[:-1]), breaks[:-1] + numbers, breaks[1:] + numbers
+        return Lattice(*ends, word_at[start], part, start + part, stop + part, token)

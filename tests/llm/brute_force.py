@@ -49,9 +49,10 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 
 def close_components(prints: Iterable[int], distance: int = 3) -> dict[int, int]:
+    """The components of unsigned fingerprints."""
     prints = set(prints)
-    pairs = combinations(prints, 2)
-    return components(prints, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
+    return components(prints, close)
 
 
 def repeated_spans(texts: list[str | None], window: int) -> list[list[tuple[int, int]]]:

@@ -77,7 +77,7 @@ def odd_rows() -> list[tuple]:
         (None, prose(9, 60), "en", "web"),
         (None, prose(10, 60), "en", "éditions"),
         (None, None, None, None),
-        (-(2**63), "It's <|endoftext|>  we'll\u00a0\u2003 İ\u212a 日本語 🙂\x00 ٣½\n\n\nx", "de", "web"),
+        (-(2**63), "It's <|endoftext|>  we'll\u00a0\u2003 İ\u212a 日本語 🙂\x00 ٣½\n\n\nx", "de"),
         (2**63 - 1, "12345 !!! ...", "en", "web"),
         (10, prose(11, 30_000), "en", "web"),
         (11, "a" * 20_000, "en", "books"),

@@ -26,8 +26,8 @@ def segmentations(word: bytes) -> list[list[int]]:
 
 
 def labelled(count: int, words: int) -> list[tuple]:
-    names = [list(TONGUES)[n % 3] for n in range(count)]
-    return [(n, prose(n + words, words, TONGUES[name]), name, "web") for n, name in enumerate(names)]
+    names = enumerate(list(TONGUES) * (count // 3))
+    return [(n, prose(n + words, words, TONGUES[name]), name, "web") for n, name in names]
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -89,6 +89,6 @@ def test_without_labels_nothing_is_determined(spark):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    docs = frame_of(spark, [(1, "same", "yy", "web"), (2, "same", "xx", "web"), (3, "7", "zz", None)])
+    docs = frame_of(spark, [(1, "same", "yy"), (2, "same", "xx"), (3, "7", "zz")])
     predicted = LanguageModel.fit(docs).predict(docs)
     assert tally(predicted, "lang_pred") == {("xx",): 2, ("und",): 1}

@@ -32,8 +32,9 @@ def test_no_close_pair_is_lost(spark, distance, crowded):
     signed = {value - 2**63 for value in prints}
     frame = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     roots = connected_components(close_links(frame, distance, crowded))
-    expected = brute_force.close_components(signed, distance)
-    assert dict(roots.collect()) == {node: root for node, root in expected.items() if node != root}
+    expected = brute_force.close_components(prints, distance)
+    found = {node + 2**63: root + 2**63 for node, root in roots.collect()}
+    assert found == {node: root for node, root in expected.items() if node != root}
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):

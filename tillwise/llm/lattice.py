@@ -14,7 +14,7 @@ class Lattice:
     """A vertex for each byte boundary, and an edge for each token that occurs in a word.
 
     Where no token crosses a boundary, every segmentation breaks, so a word falls into *parts* that
-    are summed apart. A part's segmentations are the paths from its ``first`` vertex to its ``last``.
+    are summed apart. A part's segmentations are the paths from vertex ``first`` to ``last``.
     Edge weights are log probabilities with a column for each model, so sums never underflow.
     """
 

@@ -172,7 +172,6 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
         F.sequence(F.lit(0), F.size(words) - 1),
         lambda start: F.slice(words, start + 1, len(phrase)) == F.lit(phrase),
     )
-    places = F.transform(
-        starts, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label"))
-    )
+    named = F.lit(label).alias("label")
+    places = F.transform(starts, lambda start: F.struct(start.cast("long").alias("word"), named))
     return F.when(reduce(lambda a, b: a & b, present), places).otherwise(F.array())

@@ -54,7 +54,8 @@ LEFT JOIN (SELECT n, list(label) AS found, max(share) AS highest FROM best GROUP
 QUALITY_RULES = rf"""WITH {_NUMBERED},
 split AS (
     SELECT *, regexp_extract_all(text, '{documents.WORD}') AS words,
-           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '{documents.WORD}')] AS lines
+           [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '{documents.WORD}')]
+               AS lines
     FROM numbered
 ),
 windows AS (
@@ -64,10 +65,13 @@ windows AS (
     FROM (SELECT n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
 ),
 twice AS (FROM windows WHERE len(eight) = 8 QUALIFY count(*) OVER (PARTITION BY n, eight) > 1),
-repeats AS (SELECT n, count(DISTINCT place + step) AS covered FROM twice, range(8) r(step) GROUP BY n)
+repeats AS (
+    SELECT n, count(DISTINCT place + step) AS covered FROM twice, range(8) r(step) GROUP BY n
+)
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
        len(regexp_extract_all(text, '{quality.SYMBOL}')) AS n_symbols,
-       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
        NOT base_failed AND 4 * n_symbols <= n_words AND 2 * n_dup_lines <= len(lines)
            AND word_chars BETWEEN 2 * n_words AND 20 * n_words

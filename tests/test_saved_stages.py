@@ -178,7 +178,8 @@ def test_a_plan_is_made_from_the_forecast_that_it_names(spark, small_dir, tmp_pa
     theirs = orders(stock_planning.replenishment_plan, **supplier)
     assert Dataset(spark, tmp_path / "inventory_risk").latest().number == 1
     assert theirs == orders(stock_planning.plan_worklist, **supplier)
-    assert theirs != orders(stock_planning.replenishment_plan) == orders(stock_planning.plan_worklist)
+    buyers = orders(stock_planning.replenishment_plan)
+    assert theirs != buyers == orders(stock_planning.plan_worklist)
 
 
 @pytest.mark.parametrize("job", [stock_planning.risk_worklist, stock_planning.plan_worklist])

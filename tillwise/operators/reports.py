@@ -92,12 +92,13 @@ def top_customers(lines: DataFrame, customers: DataFrame, count: int = 20) -> Da
     """The customers with the highest lifetime revenue. Only they are joined to their names."""
     totals = lines.groupBy("customer_id").agg(_transactions(), *_sums())
     best = top(totals, _by_revenue("customer_id"), count)
-    return best.join(customers, "customer_id").select(
+    described = best.join(customers, "customer_id").orderBy("position")
+    return described.select(
         *["position", "customer_id", "customer_name", "customer_type", "transactions"],
         F.col("units_sold").alias("units_purchased"),
         F.col("revenue").alias("lifetime_revenue"),
         F.col("profit").alias("lifetime_profit"),
-    ).orderBy("position")
+    )
 
 
 def promotion_performance(lines: DataFrame) -> DataFrame:

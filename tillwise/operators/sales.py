@@ -65,7 +65,9 @@ def sales_lines(
     return describe_known_sales(drop_resends(sales, *SALE_IDS), products, stores, customers)
 
 
-def join_master(rows: DataFrame, master: DataFrame, column: str, row_id: str, how: str) -> DataFrame:
+def join_master(
+    rows: DataFrame, master: DataFrame, column: str, row_id: str, how: str
+) -> DataFrame:
     """An outer or anti join by id, in which rows without an id spread over tasks by ``row_id``."""
     matches = (F.coalesce(column, row_id) == F.col("listed_id")) & F.isnotnull(column)
     return rows.join(master.withColumnRenamed(column, "listed_id"), matches, how).drop("listed_id")

@@ -45,8 +45,8 @@ class RawBooks:
     @property
     def statuses(self) -> DataFrame:
         """The stock positions of known stores and products, with their names and status."""
-        tables = self._tables
-        return stock.listed_statuses(stock.positions(tables.inventory), tables.stores, tables.products)
+        positions = stock.positions(self._tables.inventory)
+        return stock.listed_statuses(positions, self._tables.stores, self._tables.products)
 
     def _sales_and_masters(self) -> tuple[DataFrame, ...]:
         return self._tables.sales, self._tables.products, self._tables.stores, self.customers
@@ -75,7 +75,9 @@ Books = RawBooks | SavedBooks
 def saved_warehouse(spark: SparkSession, folder: str) -> Release | None:
     """The folder's warehouse, unless raw sales lie beside it that it was not built from."""
     job = Job(spark, folder, folder)
-    return job.current(WAREHOUSE) if job.tables.has("pos_sales") else job.dataset(WAREHOUSE).latest()
+    if job.tables.has("pos_sales"):
+        return job.current(WAREHOUSE)
+    return job.dataset(WAREHOUSE).latest()
 
 
 def books_in(spark: SparkSession, folder: str) -> Books:

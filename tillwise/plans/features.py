@@ -92,7 +92,8 @@ def feature_build(spark: SparkSession, input_dir: str, output_dir: str | None =
     builders = {name: build for name, (build, _, _) in PROCESSED_TABLES.items()}
     builders["set_aside_sales"] = _refunds_and_voids
     frames = map_concurrently(spark, lambda name: builders[name](spark, input_dir), builders)
-    if failed := [row.table_name for row in _measure(frames) if row.implausible or not row.row_count]:
+    checked = _measure(frames)
+    if failed := [row.table_name for row in checked if row.implausible or not row.row_count]:
         raise DataError(f"empty or implausible outputs: {', '.join(failed)}")
     with job.publish("feature_build") as draft:
         written = draft.write_all(frames)

@@ -35,7 +35,8 @@ SELECT * EXCLUDE (method, volume_ratio) FROM results WHERE method = 'Recursive R
 
 MULTISTEP_BASELINE_COMPARISON = f"{_BACKTEST} SELECT * EXCLUDE (cutoff_date) FROM results"
 
-FORECAST_ACCURACY_TRACKING = f"""WITH sold AS (SELECT DISTINCT * FROM {ALL_SALES} WHERE quantity > 0),
+FORECAST_ACCURACY_TRACKING = f"""WITH
+sold AS (SELECT DISTINCT * FROM {ALL_SALES} WHERE quantity > 0),
 demand AS (
     SELECT sale_date AS forecast_date, store_id, product_id, sum(quantity) AS units
     FROM sold GROUP BY ALL

@@ -97,8 +97,8 @@ def inventory_upsert(
     only those that have a count. Counts with null or negative values are added to a quarantine.
     """
     job = Job(spark, input_dir, output_dir)
-    counts = job.tables.read("stock_counts")
-    usable, rejected = counts.where(stock.has_usable_stock()), counts.where(~stock.has_usable_stock())
+    counts, is_usable = job.tables.read("stock_counts"), stock.has_usable_stock()
+    usable, rejected = counts.where(is_usable), counts.where(~is_usable)
     with job.dataset("inventory_upsert").publish(incremental=True) as draft:
         touched, bucket = set(), draft.hash_partition(PAIR, buckets)
         if draft.tables:

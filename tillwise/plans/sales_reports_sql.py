@@ -1,6 +1,6 @@
 """What the sales reports return, stated in DuckDB SQL."""
 
-from tillwise.plans import reordering_sql
+from tillwise.plans.reordering_sql import REORDER_ALERTS
 from tillwise.plans.shared_sql import LINES, STOCK_STATUS, SUMS, rounded_percent
 
 _MARGIN = rounded_percent("sum(profit)", "sum(revenue)")
@@ -126,7 +126,7 @@ _PACK = {
     "store_ranking": (STORE_RANKING, "store_name, region, revenue, revenue_rank"),
     "top_customers": (TOP_CUSTOMERS, "customer_id, NULL, lifetime_revenue, position"),
     "promotion_performance": (PROMOTION_PERFORMANCE, "promotion, NULL, revenue, NULL"),
-    "reorder_alerts": (reordering_sql.REORDER_ALERTS, "store_id, product_id, stock_on_hand, position"),
+    "reorder_alerts": (REORDER_ALERTS, "store_id, product_id, stock_on_hand, position"),
     "warehouse_rfm_report": (WAREHOUSE_RFM_REPORT, "customer_id, NULL, monetary_value, position"),
     "weekday_weekend_sales": (WEEKDAY_WEEKEND_SALES, "day_type, NULL, revenue, NULL"),
     "category_leaders": (CATEGORY_LEADERS, "category, product_name, revenue, NULL"),

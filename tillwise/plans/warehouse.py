@@ -21,7 +21,7 @@ from tillwise.plans.job import Job, delivered_masters, masters, row_counts
 from tillwise.session import concurrently, map_concurrently
 from tillwise.sources.releases import Dataset, Draft, Release
 from tillwise.sources.schemas import LONG, PAIR, TEXT, schema_of
-from tillwise.sources.tables import RAW_TABLES, RetailTables
+from tillwise.sources.tables import DELIVERY_TABLES, RAW_TABLES, RetailTables
 from tillwise.sources.workspace import scratch_table, small_frame
 
 Tables = dict[str, DataFrame]
@@ -79,7 +79,8 @@ def warehouse_refresh(
 
     def rebuild() -> dict[str, int]:
         with job.publish(WAREHOUSE) as draft:
-            star = build_star(tables.sales, tables.inventory, masters(tables), partial(_save, draft))
+            save = partial(_save, draft)
+            star = build_star(tables.sales, tables.inventory, masters(tables), save)
         return row_counts(star)
 
     keys = {
@@ -190,7 +191,7 @@ def merge_sales_delivery(
     became of every product, store, customer and sale, with its key before and after.
     """
     job = Job(spark, input_dir, output_dir)
-    job.tables.require("delivery_sales", *(f"delivery_{e}s" for e in warehouse.ENTITIES), rows=False)
+    job.tables.require(*DELIVERY_TABLES, rows=False)
     stored, delivered = job.dataset(WAREHOUSE), delivered_masters(job.tables)
     if not stored.latest():
         enforce(master_key_checks(delivered), "master tables")

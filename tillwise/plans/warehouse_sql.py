@@ -56,8 +56,9 @@ def _merged_dimension(entity: str) -> str:
            if(n.{entity}_id IS NULL, o.{entity}_name, n.{entity}_name),
            coalesce(sales, 0), coalesce(revenue, 0)::DECIMAL(24, 2)
     FROM {_MASTERS[entity]} o FULL JOIN delivery_{entity}s n USING ({entity}_id)
-    LEFT JOIN (SELECT {entity}_id, count(*) AS sales, sum(revenue) AS revenue FROM fact GROUP BY ALL)
-    USING ({entity}_id)"""
+    LEFT JOIN (
+        SELECT {entity}_id, count(*) AS sales, sum(revenue) AS revenue FROM fact GROUP BY ALL
+    ) USING ({entity}_id)"""
 
 
 _LISTED = " AND ".join(

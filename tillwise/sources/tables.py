@@ -27,6 +27,7 @@ SCHEMAS = {
     "delivery_customers": schemas.CUSTOMERS,
 }
 RAW_TABLES = ("pos_sales", "products", "stores", "retail_customers", "inventory")
+DELIVERY_TABLES = ("delivery_sales", "delivery_products", "delivery_stores", "delivery_customers")
 
 # Shorter names that CSV exports commonly use, and the one column that they may leave out.
 FILE_ALIASES = {"pos_sales": "sales", "retail_customers": "customers"}
@@ -116,7 +117,7 @@ class RetailTables:
         return self.used[table] is not None
 
     def signature(self, table: str) -> str | None:
-        """What the table's files look like, or None if it is missing. A change of data alters it."""
+        """What the table's files look like, which reveals a change; None if it is missing."""
         name = self._file_name(table)
         return name and f"{self.folder}/{name}:{(self.folder / name).signature()}"
 

@@ -8,13 +8,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import LAST_DAY, days_ago, frame, rows_of, sale, simple_masters, write_tables
+from tests.comparison import assert_matches_sql
 from tillwise import DataError
 from tillwise.functions.calendar import DateRange
 from tillwise.functions.frames import named
 from tillwise.operators import evaluation, forecasting
 from tillwise.operators.demand import LAGS, TRAILING_MEANS, Demand
 from tillwise.operators.forecasting import ROLLING_MEAN, SEASONAL_NAIVE, ZERO, baseline_forecasts
-from tillwise.plans import cross_validation, demand_models, forecasts
+from tillwise.plans import cross_validation, demand_models, features, forecasts
+from tillwise.plans.forecasts_sql import ROLLING7_FORECAST
 from tillwise.sources import schemas
 
 PANEL = "sale_date date, store_id string, product_id string, product_name string, category string"
@@ -74,7 +76,8 @@ def panel_rows(store: str, quantities, last_day: date = LAST_DAY) -> list[tuple]
 
 def origins(spark, rows, history_days: int = 7):
     panel = frame(spark, f"{PANEL}, quantity double", rows)
-    return forecasting.origins_from_panel(panel, LAST_DAY, history_days)
+    pairs = panel.drop("sale_date", "quantity").distinct()
+    return forecasting.origins_from_panel(panel, pairs, LAST_DAY, history_days)
 
 
 def paths(forecast) -> dict[str, list[float]]:
@@ -96,6 +99,13 @@ def test_rolling_mean_feeds_on_its_own_forecasts_and_ignores_other_days(spark):
     assert paths(forecasting.snapshot(forecast))["S1"][:2] == [4, 4.429]
 
 
+def test_saved_features_give_the_same_forecast_as_the_sales(spark, small_dir, tmp_path):
+    saved = str(tmp_path / "features")
+    features.demand_features(spark, small_dir).write.parquet(saved)
+    forecast = forecasts.rolling7_forecast(spark, small_dir, panel=saved)
+    assert_matches_sql(forecast, ROLLING7_FORECAST, small_dir)
+
+
 def test_naive_forecasts_repeat_last_week_or_nothing(spark):
     starts = origins(spark, panel_rows("S1", range(1, 11)))
     assert paths(baseline_forecasts(starts, [SEASONAL_NAIVE])) == {"S1": [*range(4, 11)] * 2}

@@ -54,26 +54,22 @@ def origins(series: DemandSeries, cutoffs: Sequence[date], history_days: int) ->
     )
 
 
-def origins_from_panel(panel: DataFrame, cutoff: date, history_days: int) -> DataFrame:
-    """Like ``origins``, from a stored panel or feature table. Rows after the cutoff are ignored.
+def origins_from_panel(
+    panel: DataFrame, pairs: DataFrame, cutoff: date, history_days: int
+) -> DataFrame:
+    """Like ``origins``, for the labelled ``pairs``, from a stored panel or feature table.
 
-    Reading the result fails unless every pair seen so far has exactly one finite, non-negative
-    quantity on each of its history days. A pair that stopped earlier fails too.
+    Only the history days are read. Reading the result fails unless each pair has exactly one
+    finite, non-negative quantity on every one of them, so a pair that stopped earlier fails too.
     """
     days = DateRange.ending(cutoff, history_days)
-    # All days before the history collapse into one row per pair, with a null date.
-    day = F.when(days.covers("sale_date"), F.col("sale_date")).alias("day")
     per_day = (
-        panel.where(F.col("sale_date") <= cutoff)
-        .groupBy(*SERIES_LABELS, day)
+        panel.where(days.covers("sale_date"))
+        .groupBy(*PAIR, F.col("sale_date").alias("day"))
         .agg(F.when(F.count("*") == 1, F.max("quantity").cast("double")).alias("quantity"))
     )
-    in_history = F.when(F.isnotnull("day"), F.struct("day", "quantity"))
-    pairs = per_day.groupBy(PAIR).agg(
-        F.max_by("product_name", "day").alias("product_name"),
-        F.max_by("category", "day").alias("category"),
-        F.sort_array(F.collect_list(in_history)).alias("seen"),
-    )
+    seen = F.sort_array(F.collect_list(F.struct("day", "quantity"))).alias("seen")
+    pairs = pairs.join(per_day.groupBy(PAIR).agg(seen), PAIR, "left")
     complete = F.col("seen.day") == F.sequence(F.lit(days.first), F.lit(days.last))
     return pairs.select(
         *SERIES_LABELS,

@@ -25,5 +25,5 @@ def test_a_native_query_matches_its_statement_without_python(spark, corpus_dir,
 
 
 def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
-    main(["quality_rules", "--input", small_dir, "--output", str(tmp_path / "judged")])
-    assert spark.read.parquet(str(tmp_path / "judged")).count() == 200
+    main(["document_fingerprints", "--input", small_dir, "--output", str(tmp_path / "signed")])
+    assert spark.read.parquet(str(tmp_path / "signed")).count() == 200

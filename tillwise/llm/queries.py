@@ -10,6 +10,7 @@ from tillwise.llm import bpe, mixing, quality, token_store
 from tillwise.llm.documents import read_documents
 from tillwise.llm.language import LanguageModel
 from tillwise.llm.licenses import LicenseScan
+from tillwise.llm.phrase_fingerprints import fingerprint
 from tillwise.llm.repeats import find_repeats
 from tillwise.llm.simhash import near_duplicate_groups
 from tillwise.llm.token_counts import count_tokens
@@ -27,6 +28,11 @@ def language_id(spark: SparkSession, input_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's signature of Lempel-Ziv phrases."""
+    return fingerprint(read_documents(spark, input_dir))
+
+
 def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """The licences that each document names, and where their key phrases stand."""
     return LicenseScan(read_documents(spark, input_dir)).summary()

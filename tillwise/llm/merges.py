@@ -15,6 +15,13 @@ REMEMBERED_ANSWERS = 1 << 17
 # Vocabulary files spell these bytes as themselves, and the others as the characters from U+0100.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLED_BYTES = dict(enumerate(sorted(set(range(256)).difference(_VISIBLE)), 0x100))
+_BYTE_SPELLINGS = {byte: character for character, byte in _SPELLED_BYTES.items()}
+_BYTE_SPELLINGS |= {byte: byte for byte in _VISIBLE}
+
+
+def spell(piece: bytes) -> str:
+    """Bytes as a vocabulary file writes them."""
+    return piece.decode("latin-1").translate(_BYTE_SPELLINGS)
 
 
 def parse_tokenizer(content: bytes) -> dict:

@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tillwise.llm.bpe import broadcast_tokenizer, ids_column, ids_type
 from tillwise.llm.documents import doc_id, whole_text
 from tillwise.llm.elias_fano import EliasFano
-from tillwise.llm.merges import parse_tokenizer, special_ids
+from tillwise.llm.merges import parse_tokenizer, special_ids, spell
 from tillwise.llm.pieces import PieceCache, split_texts
 from tillwise.llm.ragged import Ragged, offsets_of, portions
 from tillwise.llm.tasks import CHUNK_BYTES, Batches, Columns, map_tasks
@@ -42,7 +42,6 @@ HEADER = struct.Struct("<4sIIIQqQ")
 
 SHARD_TOKENS = 16 << 20
 SHARDS_PER_TASK = 4
-_PIECES_PER_CALL = 4096
 
 
 def write_token_store(
@@ -138,26 +137,22 @@ def _uri(spark: SparkSession, path: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def _library_tokenizer(content: bytes) -> tuple[Tokenizer, list[bytes]]:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, list(special_ids(parse_tokenizer(content)))
+def _library_tokenizer(content: bytes) -> tuple[Tokenizer, dict[bytes, int]]:
+    return Tokenizer.from_buffer(content), special_ids(parse_tokenizer(content))
 
 
 def _encode(chunks: Batches, content: bytes, end_id: int) -> Iterator[tuple[pa.Array, Ragged]]:
     """Document ids and token ids. No token crosses a piece, so the library sees each just once."""
     tokenizer, specials = _library_tokenizer(content)
     id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+    model = tokenizer.model
 
-    def encode_pieces(pieces: list[bytes]) -> Iterator[list[int]]:
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            words = [piece.decode() for piece in pieces[start : start + _PIECES_PER_CALL]]
-            encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids, offsets = encoding.ids, offsets_of(np.bincount(encoding.word_ids)).tolist()
-            yield from (ids[first:stop] for first, stop in zip(offsets, offsets[1:]))
+    def encode(piece: bytes) -> list[int]:
+        if piece in specials:
+            return [specials[piece]]
+        return [token.id for token in model.tokenize(spell(piece))]
 
-    ids_of = PieceCache(encode_pieces)
+    ids_of = PieceCache(lambda pieces: map(encode, pieces))
     for chunk in chunks:
         split = split_texts(Ragged.of_bytes(chunk["text"]), specials)
         ids = ids_of(split.pieces).joined(split.first_pieces)

@@ -6,15 +6,16 @@ stands in for compression distance. A signature keeps a set's smallest hashes, f
 overlap is estimated in constant time (Raff and Nicholas, "An Alternative to NCD", 2017).
 """
 
-from collections.abc import Mapping
+from collections.abc import KeysView, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from tillwise.llm.documents import doc_id, whole_text
+from tillwise.llm.hashing import GOLDEN_MULTIPLIER, scramble
+from tillwise.llm.ragged import offsets_of, ranges, run_offsets
 from tillwise.llm.tasks import Columns, map_chunks
 
 SIGNATURE_SIZE = 256
@@ -59,22 +60,27 @@ def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
 
 
 def as_string(signature: Column) -> Column:
-    """A signature as text: its hashes in hexadecimal, joined by dots."""
-    return F.array_join(F.transform(signature, lambda value: F.hex(value)), ".")
+    """A signature as text: its hashes, joined by dots."""
+    return F.array_join(signature.cast("array<string>"), ".")
 
 
-def phrases(text: str) -> set[str]:
-    """The Lempel-Ziv dictionary of a text."""
-    met, phrase = set(), ""
+def phrases(text: str) -> KeysView[str]:
+    """The Lempel-Ziv dictionary of a text, in the order in which the phrases spell it."""
+    met, phrase = {}, ""
     for character in text:
         phrase += character
         if phrase not in met:
-            met.add(phrase)
+            met[phrase] = None
             phrase = ""
-    return met
+    return met.keys()
 
 
 def _signature(text: str, size: int) -> np.ndarray:
-    met = phrases(text)
-    hashes = np.sort(np.fromiter(map(xxh32_intdigest, map(str.encode, met)), np.int64) >> 1)
-    return hashes[np.diff(hashes, prepend=-1) > 0][:size].astype(np.int32)
+    """All phrases are hashed at once, as polynomials of their code points cut to 31 mixed bits."""
+    lengths = np.fromiter(map(len, phrases(text)), np.int64)
+    offsets = offsets_of(lengths)
+    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4", offsets[-1])
+    powers = np.full(lengths.max(initial=0), GOLDEN_MULTIPLIER).cumprod()
+    terms = powers[ranges(0, lengths)] * (code_points + 1)
+    hashes = np.sort((scramble(np.add.reduceat(terms, offsets[:-1])) >> 33).astype(np.int32))
+    return hashes[run_offsets(hashes)[:-1][:size]]

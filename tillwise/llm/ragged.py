@@ -14,7 +14,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers of each range ``[start, start + length)``, one range after the other."""
     offsets = offsets_of(lengths)
     members = np.repeat(starts - offsets[:-1], lengths)

@@ -10,11 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillwise.llm.hashing import GOLDEN_MULTIPLIER, scramble
 from tillwise.llm.ragged import Ragged, run_offsets
 
 _BLOCK_BITS = 16
-# An odd multiplier with well-spread bits: 2^64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Runs(NamedTuple):
@@ -32,7 +31,7 @@ class Runs(NamedTuple):
 
 def seed_bytes(window: int) -> int:
     """Long enough that unrelated texts rarely share a seed, short enough to give long runs."""
-    return max(1, window * 2 // 5)
+    return max(1, window * 3 // 10)
 
 
 def anchor_runs(texts: Ragged, window: int) -> Iterator[Runs]:
@@ -41,7 +40,7 @@ def anchor_runs(texts: Ragged, window: int) -> Iterator[Runs]:
     low_bits = np.uint64((block + window).bit_length())
     for first in range(0, len(texts.values) - window + 1, block):
         data = texts.values[first : first + block + window - 1]
-        hashes = _over_spans((data + np.uint64(1)) * _MULTIPLIER, seed, _mix)
+        hashes = _over_spans((data + np.uint64(1)) * GOLDEN_MULTIPLIER, seed, _mix)
         ranks = hashes >> low_bits << low_bits | np.arange(len(hashes), dtype=np.uint64)
         lowest = _over_spans(ranks, window - seed + 1, np.minimum)
         runs = run_offsets(lowest)
@@ -65,8 +64,6 @@ def _over_spans(values: np.ndarray, length: int, combine: Callable) -> np.ndarra
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left >> np.uint64(29)
-    mixed ^= left
-    mixed *= _MULTIPLIER
+    mixed = scramble(left)
     mixed += right
     return mixed

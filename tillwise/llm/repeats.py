@@ -33,7 +33,7 @@ from tillwise.llm.tasks import CHUNK_BYTES, Batches, Columns, map_tasks, whole_g
 from tillwise.sources.workspace import scratch_table
 
 MIN_BYTES = 200
-CROWDED_ANCHOR = 4096
+CROWDED_ANCHOR = 1024
 
 _RUNS = "row_id long, row_tag int, start int, stop int"
 _BEYOND_ANY_TEXT = 2**31 - 1

@@ -6,7 +6,8 @@ stands in for compression distance. A signature keeps a set's smallest hashes, f
 overlap is estimated in constant time (Raff and Nicholas, "An Alternative to NCD", 2017).
 """
 
-from collections.abc import KeysView, Mapping
+from collections.abc import Iterable, KeysView, Mapping
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.documents import doc_id, whole_text
 from tillwise.llm.hashing import GOLDEN_MULTIPLIER, scramble
-from tillwise.llm.ragged import offsets_of, ranges, run_offsets
+from tillwise.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from tillwise.llm.tasks import Columns, map_chunks
 
 SIGNATURE_SIZE = 256
@@ -32,8 +33,8 @@ def sign_columns(
     """Replace text columns by their signatures, under the names that ``signatures`` gives them.
 
     A signature is the ``size`` smallest phrase hashes, ascending. Other columns pass through,
-    unless a signature takes their name. Equal texts that lie close together are parsed once, and
-    nothing is shuffled.
+    unless a signature takes their name. Texts that lie close together and begin alike, such as
+    versions of one document, share that part of the parse. Nothing is shuffled.
     """
     passing = frame.drop(*signatures, *signatures.values())
     empty = F.array().cast("array<int>")
@@ -41,7 +42,7 @@ def sign_columns(
 
     def sign(chunk: pa.RecordBatch) -> Columns:
         texts = pa.concat_arrays([chunk[name] for name in signatures]).dictionary_encode()
-        distinct = [_signature(text, size) for text in texts.dictionary.to_pylist()]
+        distinct = _signatures(texts.dictionary.to_pylist(), size)
         signed = pa.array(distinct, pa.list_(pa.int32())).take(texts.indices)
         columns = [signed.slice(start, len(chunk)) for start in range(0, len(signed), len(chunk))]
         return [*chunk.drop_columns(list(signatures)).columns, *columns]
@@ -56,7 +57,7 @@ def likeness(left: Column, right: Column, size: int = SIGNATURE_SIZE) -> Column:
     """
     sample = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
     shared = F.array_intersect(sample, F.array_intersect(left, right))
-    return F.when(left == right, 1.0).otherwise(F.size(shared) / F.size(sample))
+    return F.coalesce(F.try_divide(F.size(shared), F.size(sample)), F.lit(1.0))
 
 
 def as_string(signature: Column) -> Column:
@@ -64,9 +65,9 @@ def as_string(signature: Column) -> Column:
     return F.array_join(signature.cast("array<string>"), ".")
 
 
-def phrases(text: str) -> KeysView[str]:
-    """The Lempel-Ziv dictionary of a text, in the order in which the phrases spell it."""
-    met, phrase = {}, ""
+def phrases(text: str, earlier: Iterable[str] = ()) -> KeysView[str]:
+    """The Lempel-Ziv dictionary, in order, of a text that follows the ``earlier`` phrases."""
+    met, phrase = dict.fromkeys(earlier), ""
     for character in text:
         phrase += character
         if phrase not in met:
@@ -75,12 +76,28 @@ def phrases(text: str) -> KeysView[str]:
     return met.keys()
 
 
-def _signature(text: str, size: int) -> np.ndarray:
-    """All phrases are hashed at once, as polynomials of their code points cut to 31 mixed bits."""
-    lengths = np.fromiter(map(len, phrases(text)), np.int64)
-    offsets = offsets_of(lengths)
-    code_points = np.frombuffer(text.encode("utf-32-le"), "<u4", offsets[-1])
+def _signatures(texts: list[str], size: int) -> list[np.ndarray]:
+    """Texts are taken in sorted order, and each keeps the phrases of the start that it shares."""
+    signed, met, previous = {}, (), np.empty(0, np.uint32)
+    offsets, hashes = np.zeros(1, np.int64), np.empty(0, np.int32)
+    for index in sorted(range(len(texts)), key=texts.__getitem__):
+        points = np.frombuffer(texts[index].encode("utf-32-le"), "<u4")
+        shared = np.append(points[: len(previous)] == previous[: len(points)], False).argmin()
+        kept = offsets.searchsorted(shared, "right") - 1
+        start, previous = offsets[kept], points
+        met = phrases(texts[index][start:], islice(met, kept))
+        lengths = np.fromiter(map(len, islice(met, kept, None)), np.int64, len(met) - kept)
+        added = Ragged(points[start : start + lengths.sum()], offsets_of(lengths))
+        offsets = np.concatenate([offsets[:kept], start + added.offsets])
+        hashes = np.concatenate([hashes[:kept], _hash_phrases(added)])
+        ordered = np.sort(hashes)
+        signed[index] = ordered[run_offsets(ordered)[:-1][:size]]
+    return [signed[index] for index in range(len(texts))]
+
+
+def _hash_phrases(spelt: Ragged) -> np.ndarray:
+    """Each phrase as a polynomial of its code points, cut to 31 well-mixed bits."""
+    lengths = spelt.lengths
     powers = np.full(lengths.max(initial=0), GOLDEN_MULTIPLIER).cumprod()
-    terms = powers[ranges(0, lengths)] * (code_points + 1)
-    hashes = np.sort((scramble(np.add.reduceat(terms, offsets[:-1])) >> 33).astype(np.int32))
-    return hashes[run_offsets(hashes)[:-1][:size]]
+    terms = powers.take(ranges(0, lengths)) * (spelt.values + 1)
+    return (scramble(np.add.reduceat(terms, spelt.offsets[:-1])) >> 33).astype(np.int32)

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 def run_offsets(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, and lastly their length."""
     starts = np.ones(len(keys[0]) + 1, bool)
-    starts[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    starts[1:-1] = reduce(np.logical_or, (key[1:] != key[:-1] for key in keys))
     return np.flatnonzero(starts)
 
 

@@ -52,11 +52,6 @@ def keyed_rows(docs: DataFrame, *more_keys: Column) -> DataFrame:
     return keyed.dropDuplicates(keyed.columns[:-1])
 
 
-def words_of(text: Column, pattern: str = WORD) -> Column:
-    """All matches of ``pattern``, by default the runs between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once rather than wherever ``body`` mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

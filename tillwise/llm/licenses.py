@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import doc_id, let, whole_text, words_of
+from tillwise.llm.documents import doc_id, let, whole_text
 from tillwise.llm.license_templates import PHRASES, TEMPLATES, Template
 from tillwise.sources.workspace import scratch_table
 
@@ -158,7 +158,8 @@ def _scan(
         )
 
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    split = F.transform(F.split(lowered, block_break), lambda block: words_of(block, WORD))
+    texts = F.split(lowered, block_break)
+    split = F.transform(texts, lambda block: F.regexp_extract_all(block, F.lit(WORD), 0))
     found = let(split, lambda blocks: let(F.flatten(blocks), lambda words: facts(blocks, words)))
     return docs.select(doc_id(), found.alias("found")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"

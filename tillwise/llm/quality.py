@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.documents import WORD, doc_id, let, whole_text, words_of
+from tillwise.llm.documents import WORD, doc_id, let, whole_text
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
@@ -120,11 +120,16 @@ def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def _evaluate(docs: DataFrame, body: Callable[[Mapping[str, Column]], Column]) -> DataFrame:
     """Each ``row`` with the ``result`` of ``body`` on its measures. A text is split only once."""
     result = let(
-        whole_text(), lambda text: let(words_of(text), lambda words: body(measures(text, words)))
+        whole_text(), lambda text: let(_words(text), lambda words: body(measures(text, words)))
     )
     return docs.select(F.struct("*").alias("row"), result.alias("result"))
 
 
+def _words(text: Column) -> Column:
+    """The matches of ``WORD``. Splitting at spaces is twice as fast as extracting them."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def _first_rejection(rules: Sequence[Rule], found: Mapping[str, Column]) -> Column:
     """``coalesce`` evaluates its arguments in order, and none after the first with a value."""
     names = [F.when(rule.rejects(found), rule.name) for rule in rules]
@@ -136,7 +141,7 @@ def _clock() -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts repeat no window, and skip the sort that brings equal windows together."""
+    """Only a text in which two windows hash alike has its windows built, sorted and compared."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -151,15 +156,25 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, until_next), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        numbered = F.transform(
-            windows, lambda window, start: F.struct(window.alias("window"), start.alias("start"))
+    def window_at(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS))
+        return F.struct(window.alias("window"), start.alias("start"))
+
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1), window_at)
+    may_repeat = F.size(F.array_distinct(_window_hashes(words))) < F.size(words)
+    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    return F.when((F.size(words) > WINDOW_WORDS) & may_repeat, count).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, from hashes of spans that double in length."""
+
+    def extend(step: int) -> Callable[[Column], Column]:
+        return lambda spans: F.zip_with(
+            spans, F.slice(spans, step + 1, F.size(spans)), lambda a, b: F.xxhash64(a, b)
         )
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(numbered), repeated_starts), covered))
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1),
-        lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)),
-    )
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, let(windows, count)), F.lit(0))
+    hashes, span = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while step := min(span, WINDOW_WORDS - span):
+        hashes, span = let(hashes, extend(step)), span + step
+    return hashes

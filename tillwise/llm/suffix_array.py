@@ -53,11 +53,22 @@ def _sort_suffixes(symbols: np.ndarray) -> np.ndarray:
     order = buckets.induce(leftmost[np.argsort(symbols[leftmost], kind="stable")])
     ranked = np.cumsum(is_leftmost, dtype=np.int32)[order[is_leftmost[order]]] - 1
     names = _name_substrings(symbols, leftmost, ranked)
-    if names.max() + 1 < len(names):
-        ranked = _sort_suffixes(names)
+    if (tied := np.bincount(names)[names] > 1).any():
+        ranked[tied[ranked]] = _sort_tied(names, tied)
     return buckets.induce(leftmost[ranked])
 
 
+def _sort_tied(names: np.ndarray, tied: np.ndarray) -> np.ndarray:
+    """The order of the suffixes of ``names`` that start with a tied name, found by recursion.
+
+    No comparison gets past a name that occurs once, so of a run of those only the first is kept.
+    """
+    needed = np.flatnonzero(np.append((tied | np.roll(tied, 1))[:-1], True))
+    renamed = np.cumsum(np.bincount(names[needed]) > 0, dtype=np.int32) - 1
+    order = needed[_sort_suffixes(renamed[names[needed]])]
+    return order[tied[order]]
+
+
 def _smaller_than_next(symbols: np.ndarray) -> np.ndarray:
     """Which suffixes sort before the next one: the first different symbol decides."""
     runs = run_offsets(symbols)

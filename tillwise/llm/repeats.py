@@ -10,7 +10,8 @@ into shards by content, and each shard is judged alone:
    passage that a third of the corpus shares costs no more than any other.
 3. An anchor that still has too many fragments is split by longer and longer parts of its windows.
 4. Each shard of whole anchors gets a suffix array by induced sorting. Neighbours with a common
-   prefix of a window's length are equal windows, and the windows without any are reported.
+   prefix of a window's length are equal windows, and the windows without any are reported. An
+   anchor whose fragments all have copies has none to report, and is left out.
 5. Whatever steps 1 and 4 did not find unique is removed.
 
 Hashes only decide where windows go. Whether two are equal is always decided on their bytes.
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.frames import stack
@@ -177,7 +178,10 @@ def _unique_runs(fragments: DataFrame, window: int) -> DataFrame:
     def work(chunks: Batches) -> Iterator[Columns]:
         return (_judge_shard(shard, window) for shard in whole_groups(chunks, "anchor"))
 
-    shards = fragments.drop("lead").repartition("anchor").sortWithinPartitions("anchor")
+    # Only a fragment without copies can hold a unique window, so only its anchor is worth sorting.
+    fewest = F.min("copies").over(Window.partitionBy("anchor"))
+    dealt = fragments.drop("lead").repartition("anchor").withColumn("fewest", fewest)
+    shards = dealt.where("fewest = 1").drop("fewest").sortWithinPartitions("anchor")
     return map_tasks(shards, work, _RUNS).groupBy(ROW_KEY).agg(_sorted_runs().alias("cleared"))
 
 

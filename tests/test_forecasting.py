@@ -106,6 +106,12 @@ def test_saved_features_give_the_same_forecast_as_the_sales(spark, small_dir, tm
     assert_matches_sql(forecast, ROLLING7_FORECAST, small_dir)
 
 
+def test_an_empty_panel_is_refused(spark, small_dir, tmp_path):
+    frame(spark, f"{PANEL}, quantity double", []).write.parquet(str(tmp_path / "panel"))
+    with pytest.raises(DataError, match="has no rows"):
+        forecasts.rolling7_forecast(spark, small_dir, panel=str(tmp_path / "panel"))
+
+
 def test_naive_forecasts_repeat_last_week_or_nothing(spark):
     starts = origins(spark, panel_rows("S1", range(1, 11)))
     assert paths(baseline_forecasts(starts, [SEASONAL_NAIVE])) == {"S1": [*range(4, 11)] * 2}

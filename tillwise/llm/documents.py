@@ -40,16 +40,21 @@ def whole_text(name: str = "text") -> Column:
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` columns, which lead a result back to its row even without a usable id.
 
-    Rows with the same id and text share a key. Rows without an id are spread by their text.
+    Rows with the same id and text share a key. Rows without an id are spread by their text. The
+    tag takes 64 bits, since 32 would confuse two of some 100,000 texts under one id.
     """
     row_id = F.coalesce(doc_id(), F.xxhash64("text"))
-    return [row_id.alias("row_id"), F.hash("text").alias("row_tag")]
+    return [row_id.alias("row_id"), F.xxhash64(F.lit("tag"), "text").alias("row_tag")]
 
 
 def keyed_rows(docs: DataFrame, *more_keys: Column) -> DataFrame:
-    """One row for each ``ROW_KEY``, with all its columns packed into the struct ``row``."""
+    """One row for each ``ROW_KEY``, with all its columns packed into the struct ``row``.
+
+    Of rows that differ only in other columns, the one whose values sort first as text is taken.
+    """
     keyed = docs.select(*row_key(), *more_keys, F.struct("*").alias("row"))
-    return keyed.dropDuplicates(keyed.columns[:-1])
+    others = F.col("row").dropFields("text").cast("string")
+    return keyed.groupBy(keyed.columns[:-1]).agg(F.min_by("row", others).alias("row"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

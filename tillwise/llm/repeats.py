@@ -36,7 +36,7 @@ from tillwise.sources.workspace import scratch_table
 MIN_BYTES = 200
 CROWDED_ANCHOR = 1024
 
-_RUNS = "row_id long, row_tag int, start int, stop int"
+_RUNS = "row_id long, row_tag long, start int, stop int"
 _BEYOND_ANY_TEXT = 2**31 - 1
 
 
@@ -77,12 +77,14 @@ def _with_spans(docs: DataFrame, window: int, crowded_anchor: int) -> DataFrame:
 
     suspects = _settle(_suspect_runs(texts, window))
     fragments = _settle(_fragments(texts.join(suspects, ROW_KEY, "left"), window))
-    cleared = _settle(_unique_runs(_split_crowded(fragments, window, crowded_anchor), window))
+    cleared = _unique_runs(_split_crowded(fragments, window, crowded_anchor), window)
+    # Spark splits a hot key only in a join that has its stage to itself, so the texts get just one.
+    findings = _settle(suspects.join(cleared, ROW_KEY, "full"))
 
     unique = F.concat(_gaps(_suspect()), F.coalesce("cleared", F.array()))
     repeated = _gaps(F.sort_array(unique), F.length("data") - window + 1)
     covered = F.transform(repeated, lambda run: _run(run["start"], run["stop"] + window - 1))
-    marked = rows.join(suspects, ROW_KEY, "left").join(cleared, ROW_KEY, "left").select("*", data)
+    marked = rows.join(findings, ROW_KEY, "left").select("*", data)
     return marked.select("row", "data", let(covered, _merge_touching).alias("spans"))
 
 
@@ -128,7 +130,7 @@ def _fragments(texts: DataFrame, window: int) -> DataFrame:
         return F.transform(inside, stretch)
 
     stretches = texts.select(*ROW_KEY, F.inline(let(F.col("data"), suspect_stretches)))
-    schema = "row_id long, row_tag int, start int, lead int, anchor long, data binary, copies long"
+    schema = "row_id long, row_tag long, start int, lead int, anchor long, data binary, copies long"
     return _merge_equal(map_tasks(stretches, work, schema))
 
 

@@ -94,7 +94,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         return [*chunk.columns[:-1], prints]
 
     rows = docs.select(doc_id(), *row_key(), whole_text().cast("binary").alias("text"))
-    schema = "doc_id long, row_id long, row_tag int, fingerprint long"
+    schema = "doc_id long, row_id long, row_tag long, fingerprint long"
     return scratch_table(map_chunks(rows, work, schema))
 
 

@@ -5,7 +5,8 @@ filled in the order of exponential keys divided by each document's quality, whic
 in proportion to their quality (Efraimidis and Spirakis, "Weighted Random Sampling", 2006).
 
 No source is sorted in one task. Keys fall into ordered buckets, the bucket totals are added up
-first, and each bucket then sorts only its own documents.
+first, and each bucket then sorts only its own documents. Repeated rows are counted and numbered, so
+that each draws a key of its own and they spread over the buckets like any others.
 """
 
 import math
@@ -18,6 +19,7 @@ from tillwise.operators.ordering import number_rows
 from tillwise.sources.workspace import scratch_table
 
 LEAST_QUALITY, MOST_QUALITY = 1e-6, 1e6
+REPEATS_AT_ONCE = 4096
 
 
 def repeating(*weights: float) -> Column:
@@ -41,7 +43,8 @@ class Mix:
 
     ``quality`` is an expression over a document's columns; null, NaN and values of zero or less
     count as the least. Documents are taken whole, so a source ends within half a document of its
-    target. Keys are hashes of ``seed``, id and text: reruns and retried tasks agree.
+    target. Keys are hashes of ``seed``, id and text: reruns and retried tasks agree. Rows that
+    repeat an id and text are drawn independently.
     """
 
     def __init__(
@@ -55,15 +58,15 @@ class Mix:
         seed: int = 0,
     ):
         self._docs = docs
-        sized = scratch_table(
-            docs.select(
-                doc_id(),
-                *row_key(),
-                _origin(),
-                F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
-                _sampling_key(F.lit(1.0) if quality is None else quality, seed).alias("key"),
-            )
+        measured = docs.select(
+            doc_id(),
+            *row_key(),
+            _origin(),
+            F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+            _usable(F.lit(1.0) if quality is None else quality).alias("quality"),
         )
+        counted = scratch_table(measured.groupBy(measured.columns).agg(F.count("*").alias("times")))
+        sized = scratch_table(_repeat(counted).withColumn("key", _sampling_key(seed)))
         self._plan = _choose(sized, _targets(sized, weight, volume, max_epochs))
 
     def plan(self) -> DataFrame:
@@ -76,9 +79,9 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: each row with all its columns, as often as it is taken."""
         keys = [*ROW_KEY, "origin"]
-        wanted = self._plan.where("copies > 0").groupBy(keys).agg(F.sum("copies").alias("copies"))
-        chosen = keyed_rows(self._docs, _origin()).join(wanted, keys)
-        return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        wanted = self._plan.where("copies > 0").groupBy(keys).agg(F.sum("copies").alias("times"))
+        chosen = keyed_rows(self._docs, _origin()).join(scratch_table(wanted), keys)
+        return _repeat(chosen).select("row.*")
 
 
 def _origin() -> Column:
@@ -86,10 +89,29 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _sampling_key(quality: Column, seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(*row_key(), F.lit(seed)), 12) + 0.5) / 2**52
-    usable = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
-    return -F.log(uniform) / F.least(usable, F.lit(MOST_QUALITY))
+def _usable(quality: Column) -> Column:
+    positive = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
+    return F.least(positive, F.lit(MOST_QUALITY))
+
+
+def _sampling_key(seed: int) -> Column:
+    bits = F.xxhash64(*ROW_KEY, "repeat", F.lit(seed))
+    return -F.log((F.shiftrightunsigned(bits, 12) + 0.5) / 2**52) / F.col("quality")
+
+
+def _repeat(rows: DataFrame) -> DataFrame:
+    """Each row as many ``times`` as it says, numbered from 0 in ``repeat``.
+
+    The first ``REPEATS_AT_ONCE`` are made where the row lies; further blocks go to other tasks.
+    """
+    last, block = F.col("times") - 1, F.lit(REPEATS_AT_ONCE)
+    crowded = rows.where(last >= block)
+    further = crowded.withColumn("first", F.explode(F.sequence(block, last, block)))
+    # Blocks are tiny until they are expanded, so Spark would merge them unless given a count.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = rows.withColumn("first", F.lit(0)).union(further.repartition(tasks, *ROW_KEY, "first"))
+    numbers = F.sequence("first", F.least(F.col("first") + block - 1, last))
+    return blocks.withColumn("repeat", F.explode(numbers)).drop("times", "first")
 
 
 def _targets(sized: DataFrame, weight: Column, volume: float, max_epochs: int) -> DataFrame:

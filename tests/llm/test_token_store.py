@@ -65,3 +65,16 @@ def test_many_shards_form_one_stream(spark, tmp_path, library_ids, end_id):
     assert len(list(store.glob("*.bin"))) > 15
     with pytest.raises(FileExistsError):
         write_token_store(frame_of(spark, rows), str(store))
+
+
+@pytest.mark.parametrize("distinct_texts", [1, 600])
+def test_tasks_share_the_rows_of_one_id(spark, tmp_path, library_ids, distinct_texts):
+    rows = [(None, f"{prose(0, 40)} {n % distinct_texts}") for n in range(600)]
+    session, store = spark.newSession(), str(tmp_path / "store")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_token_store(frame_of(session, rows, partitions=6), store)
+    assert max(tally(spark.read.parquet(f"{store}/manifest"), "n_documents")) <= (250,)
+
+    stored = read_token_store(spark, store).orderBy("start").collect()
+    assert sorted(row.ids for row in stored) == sorted([*library_ids(text), 0] for _, text in rows)
+    assert [row.start for row in stored] == [0, *(row.start + row.n_tokens for row in stored[:-1])]

@@ -42,6 +42,7 @@ HEADER = struct.Struct("<4sIIIQqQ")
 
 SHARD_TOKENS = 16 << 20
 SHARDS_PER_TASK = 4
+TIE_BREAKING_CHARS = 128
 
 
 def write_token_store(
@@ -54,10 +55,11 @@ def write_token_store(
 ) -> None:
     """Encode every row with the ``tokenizers`` library and write a store at a new ``path``.
 
-    Documents lie in ascending ``doc_id`` order, null ids first and equal ids by text, each followed
-    by ``end_id``; a null or empty text is that id alone. A shard is closed once it has
-    ``shard_tokens`` tokens. It gets its name only when whole and a retried task writes the same
-    bytes, so lost executors do no harm. The manifest comes last.
+    Documents lie in ascending ``doc_id`` order, null ids first, each followed by ``end_id``; a null
+    or empty text is that id alone. Equal ids are ordered by the first ``TIE_BREAKING_CHARS`` of
+    their texts and then by a hash of the whole. A shard is closed once it has ``shard_tokens``
+    tokens. It gets its name only when whole and a retried task writes the same bytes, so lost
+    executors do no harm. The manifest comes last.
     """
     spark = docs.sparkSession
     if Location(spark, path).exists():
@@ -72,8 +74,7 @@ def write_token_store(
             _write_shard(uri, name, doc_ids, ids)
             yield [task], [name], [len(ids)], [len(ids.values)]
 
-    rows = docs.select(doc_id(), whole_text())
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _in_store_order(docs.select(doc_id(), whole_text()))
     shards = map_tasks(ordered, work, "task int, file string, n_documents long, n_tokens long")
     _with_starts(scratch_table(shards)).write.parquet(f"{path}/manifest")
 
@@ -131,6 +132,13 @@ class TokenShard:
         return pa.concat_arrays([pa.nulls(self._unnamed, pa.int64()), pa.array(named)])
 
 
+def _in_store_order(rows: DataFrame) -> DataFrame:
+    """Sort on short keys that let tasks share a frequent id, and even a frequent row."""
+    keys = ["doc_id", F.left("text", F.lit(TIE_BREAKING_CHARS)), "tag", "reader"]
+    tagged = rows.withColumns({"tag": F.xxhash64("text"), "reader": F.spark_partition_id()})
+    return tagged.repartitionByRange(*keys).sortWithinPartitions(*keys).select(rows.columns)
+
+
 def _uri(spark: SparkSession, path: str) -> str:
     qualified = Location(spark, path).qualified().replace("s3a://", "s3://", 1)
     return quote(qualified, safe=":/@")

@@ -5,15 +5,22 @@ customer, refunds included. *Purchases* are what demand and customer models lear
 transaction with a positive quantity, whether or not its ids are known.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import line_cost, line_revenue
 from tillwise.functions.calendar import calendar_attributes, calendar_features
+from tillwise.session import GROUPED_ROWS_PER_TASK, spread_by
 from tillwise.sources.schemas import AMOUNT, TILL_SALES
 
 SALE_IDS = ("store_id", "product_id", "customer_id")
 
+# Sales are counted in this many hash buckets of customers, to find those too busy for one task.
+CUSTOMER_BUCKETS = 4096
+SALES_PER_SHARE = GROUPED_ROWS_PER_TASK // 2
+
 
 def drop_resends(sales: DataFrame, *ids: str) -> DataFrame:
     """Keep one copy of each transaction. Name the text ``ids`` that later steps read.
@@ -25,6 +32,44 @@ def drop_resends(sales: DataFrame, *ids: str) -> DataFrame:
     return sales.dropDuplicates(["transaction_id", *ids])
 
 
+class SalesByCustomer:
+    """Each transaction once, placed so that a lookup of its customer need not move it again.
+
+    Copies name the same customer, so one shuffle serves both to drop them and to join. Sales
+    without a customer spread by transaction. So do those of a very busy customer, over *shares*
+    that each get a copy of the customer's row. ``ids`` are as in ``drop_resends``.
+    """
+
+    def __init__(self, sales: DataFrame, *ids: str):
+        hashed = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_BUCKETS))
+        bucket = F.when(F.isnotnull("customer_id"), hashed)
+        sizes = dict(sales.groupBy(bucket).count().collect())
+        total = sum(sizes.values())
+        most = max(SALES_PER_SHARE, 4 * total // CUSTOMER_BUCKETS)
+        busy = [key for key, size in sizes.items() if key is not None and size > most]
+        self._keys = {"_buyer": F.coalesce("customer_id", "transaction_id")}
+        self._listed = {"_listed_buyer": F.col("customer_id")}
+        if busy:
+            shares = math.ceil(max(map(sizes.get, busy)) / SALES_PER_SHARE)
+            own = F.when(bucket.isin(busy), shares).otherwise(1).cast("bigint")
+            self._keys["_share"] = F.pmod(F.xxhash64("transaction_id"), own)
+            self._listed["_listed_share"] = F.explode(F.sequence(F.lit(0), own - 1))
+        placed = spread_by(sales, *self._keys.values(), rows=total).withColumns(self._keys)
+        self._placed = drop_resends(placed, *ids, *self._keys)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The transactions."""
+        return self._placed.drop(*self._keys)
+
+    def join(self, customers: DataFrame, how: str = "inner") -> DataFrame:
+        """The transactions with the columns of ``customers``. A null id matches nothing."""
+        listed = customers.withColumns(self._listed).drop("customer_id")
+        matches = [F.col(own) == F.col(other) for own, other in zip(self._keys, self._listed)]
+        joined = self._placed.join(listed, [*matches, F.isnotnull("customer_id")], how)
+        return joined.drop(*self._keys, *self._listed)
+
+
 def is_purchase() -> Column:
     """True unless the row is a refund or a void."""
     return F.col("quantity") > 0

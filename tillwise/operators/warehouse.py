@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import or_zero
 from tillwise.functions.calendar import calendar_attributes, date_key
 from tillwise.functions.frames import named
-from tillwise.operators.sales import SALE_IDS, drop_resends, promotion_flag
+from tillwise.operators.sales import SALE_IDS, SalesByCustomer, promotion_flag
 from tillwise.operators.stock import positions
 from tillwise.sources.schemas import INVENTORY, PAIR, TOTAL
 
@@ -17,6 +17,7 @@ ENTITIES = ("product", "customer", "store")
 SALE_MEASURES = ("quantity", "unit_price", "unit_cost", "discount_pct", "revenue", "cost", "profit")
 
 # Views are SQL so that a catalog can store them. Braces name the relations that they read.
+# Customers are joined first: that join may shuffle the sales, which the others only widen.
 SALES_DETAIL_VIEW = """
     SELECT f.transaction_id,
            d.full_date, d.year, d.month, d.month_name, d.quarter, d.day_name, d.is_weekend,
@@ -26,10 +27,10 @@ SALES_DETAIL_VIEW = """
            f.quantity, f.unit_price, f.unit_cost, f.discount_pct,
            f.revenue, f.cost, f.profit, f.promotion
     FROM {fact_sales} f
+    JOIN {dim_customer} c USING (customer_key)
     JOIN {dim_date} d USING (date_key)
     JOIN {dim_product} p USING (product_key)
     JOIN {dim_store} s USING (store_key)
-    JOIN {dim_customer} c USING (customer_key)
 """
 
 # ``dated_sales`` has one row per transaction, so counting rows counts transactions.
@@ -110,7 +111,9 @@ def keyed_sales(sales: DataFrame, dimensions: Mapping[str, DataFrame], after: in
     ``sales_key`` lies above ``after``. Sorting each partition by day makes a retried task hand out
     the same keys, and lets readers of the saved fact skip row groups by date.
     """
-    resolved = _resolve_keys(drop_resends(sales, *SALE_IDS), dimensions, *ENTITIES).select(
+    customers = dimensions["dim_customer"].select("customer_id", "customer_key")
+    lines = SalesByCustomer(sales, *SALE_IDS).join(customers)
+    resolved = _resolve_keys(lines, dimensions, "product", "store").select(
         "transaction_id",
         date_key(F.col("sale_date")).alias("date_key"),
         *[f"{entity}_key" for entity in ENTITIES],

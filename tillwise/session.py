@@ -7,7 +7,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # No join in the library carries a broadcast hint: Spark broadcasts a side only when its size is
 # under the threshold. Larger joins are shuffled, and adaptive execution splits their hot keys.
@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 ROWS_PER_TASK = 4_000_000
+# For steps that hold nearly every row of a task in a hash table.
+GROUPED_ROWS_PER_TASK = 250_000
 
 K = TypeVar("K")
 T = TypeVar("T")
@@ -37,9 +39,19 @@ def get_spark(master: str | None = None, settings: dict[str, str] | None = None)
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
+def tasks_for(spark: SparkSession, rows: int, per_task: int = ROWS_PER_TASK) -> int:
     """A task count for a step that does far more work than the bytes shuffled into it suggest."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / per_task))
+
+
+def spread_by(frame: DataFrame, *keys: Column | str, rows: int | None = None) -> DataFrame:
+    """Partition by ``keys`` ahead of a grouping that keeps most rows. Counts ``rows`` if not given.
+
+    Left to itself, Spark would first group each input split, and then each shuffle partition. It
+    sizes both by compressed bytes, which for narrow rows means millions in one hash table.
+    """
+    rows = frame.count() if rows is None else rows
+    return frame.repartition(tasks_for(frame.sparkSession, rows, GROUPED_ROWS_PER_TASK), *keys)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

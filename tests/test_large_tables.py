@@ -53,3 +53,11 @@ def test_the_detail_view_finds_customers_in_the_shuffle_that_drops_resends(large
     view = warehouse.sales_detail_view(large, busy_dir)
     assert shuffles_by(plan_of(view), "transaction_id|customer_id|_buyer") == 1
     assert_matches_sql(view, SALES_DETAIL_VIEW, busy_dir)
+
+
+def test_processed_tables_drop_resends_in_a_shuffle_that_they_need_anyway(large, busy_dir):
+    daily = features.daily_demand(large, busy_dir)
+    assert plan_of(daily).count("Exchange") == 1
+    assert_matches_sql(daily, DAILY_DEMAND, busy_dir)
+    rfm = customers.customer_rfm(RetailTables(large, busy_dir).sales)
+    assert "hashpartitioning(coalesce(customer_id" in plan_of(rfm)

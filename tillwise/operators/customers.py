@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import or_zero, percent, ratio
 from tillwise.operators.ordering import number_rows
-from tillwise.operators.sales import last_purchase_day, purchases
+from tillwise.operators.sales import SalesByCustomer, is_purchase, last_purchase_day
 from tillwise.operators.slices import totals_by_slice
 
 RFM = ("recency", "frequency", "monetary")
@@ -33,7 +33,8 @@ def with_recency(totals: DataFrame, last_day: Column) -> DataFrame:
 
 def customer_rfm(sales: DataFrame) -> DataFrame:
     """RFM of every buyer, listed or not, as of the chain's latest purchase."""
-    return with_recency(customer_totals(purchases(sales, "customer_id")), last_purchase_day(sales))
+    purchased = SalesByCustomer(sales.where(is_purchase()), "customer_id").rows
+    return with_recency(customer_totals(purchased), last_purchase_day(sales))
 
 
 def _size_and_sums() -> dict[str, Column]:

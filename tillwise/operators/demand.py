@@ -16,8 +16,8 @@ from tillwise.errors import DataError
 from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.calendar import DateRange, calendar_features
 from tillwise.functions.frames import named, stack
-from tillwise.operators.sales import is_purchase, purchases
-from tillwise.session import concurrently, tasks_for
+from tillwise.operators.sales import drop_resends, is_purchase
+from tillwise.session import concurrently, spread_by, tasks_for
 from tillwise.sources.schemas import PAIR
 from tillwise.sources.workspace import checkpoint
 
@@ -67,7 +67,9 @@ def demand_measures() -> dict[str, Column]:
 
 def daily_demand(sales: DataFrame) -> DataFrame:
     """Units, revenue, profit, mean discount and promotion rate per day and pair with purchases."""
-    return daily_totals(purchases(sales, *PAIR)).select(*DAY_KEY, *named(demand_measures()))
+    # Copies agree in day and pair, so one shuffle serves both to drop them and to add up.
+    purchased = drop_resends(spread_by(sales.where(is_purchase()), *DAY_KEY), *DAY_KEY)
+    return daily_totals(purchased).select(*DAY_KEY, *named(demand_measures()))
 
 
 def assortment(stores: DataFrame, products: DataFrame, tiles: int) -> DataFrame:

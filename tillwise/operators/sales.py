@@ -139,7 +139,8 @@ def enrich_purchases(
     """Every purchase with master and calendar attributes; unknown ids give nulls."""
     types = customers.select("customer_id", "customer_type")
     return (
-        join_master(purchases(sales, *SALE_IDS), types, "customer_id", "transaction_id", "left")
+        SalesByCustomer(sales.where(is_purchase()), *SALE_IDS)
+        .join(types, "left")
         .join(stores.select("store_id", "store_name", "region"), "store_id", "left")
         .join(products.select("product_id", "product_name", "category"), "product_id", "left")
         .withColumns(calendar_features(F.col("sale_date")))

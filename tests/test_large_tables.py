@@ -61,3 +61,9 @@ def test_processed_tables_drop_resends_in_a_shuffle_that_they_need_anyway(large,
     assert_matches_sql(daily, DAILY_DEMAND, busy_dir)
     rfm = customers.customer_rfm(RetailTables(large, busy_dir).sales)
     assert "hashpartitioning(coalesce(customer_id" in plan_of(rfm)
+
+
+def test_totals_of_the_detail_view_do_not_shuffle_the_fact_to_its_customers(large, busy_dir):
+    totals = warehouse.sales_detail_view(large, busy_dir).agg(F.count("*"), F.sum("revenue"))
+    assert shuffles_by(plan_of(totals), "customer_key") == 0
+    assert totals.first() == (800, 8000)

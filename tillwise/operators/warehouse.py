@@ -18,6 +18,8 @@ SALE_MEASURES = ("quantity", "unit_price", "unit_cost", "discount_pct", "revenue
 
 # Views are SQL so that a catalog can store them. Braces name the relations that they read.
 # Customers are joined first: that join may shuffle the sales, which the others only widen.
+# Every key finds one customer. Said as an outer join to distinct keys, that lets Spark drop the
+# join for a reader who asks for no customer column.
 SALES_DETAIL_VIEW = """
     SELECT f.transaction_id,
            d.full_date, d.year, d.month, d.month_name, d.quarter, d.day_name, d.is_weekend,
@@ -27,7 +29,12 @@ SALES_DETAIL_VIEW = """
            f.quantity, f.unit_price, f.unit_cost, f.discount_pct,
            f.revenue, f.cost, f.profit, f.promotion
     FROM {fact_sales} f
-    JOIN {dim_customer} c USING (customer_key)
+    LEFT JOIN (
+        SELECT customer_key, any_value(customer_id) AS customer_id,
+               any_value(customer_name) AS customer_name, any_value(customer_type) AS customer_type
+        FROM {dim_customer}
+        GROUP BY customer_key
+    ) c USING (customer_key)
     JOIN {dim_date} d USING (date_key)
     JOIN {dim_product} p USING (product_key)
     JOIN {dim_store} s USING (store_key)

@@ -67,3 +67,11 @@ def test_totals_of_the_detail_view_do_not_shuffle_the_fact_to_its_customers(larg
     totals = warehouse.sales_detail_view(large, busy_dir).agg(F.count("*"), F.sum("revenue"))
     assert shuffles_by(plan_of(totals), "customer_key") == 0
     assert totals.first() == (800, 8000)
+
+
+def test_a_long_csv_export_is_read_back_from_several_files(spark, tmp_path):
+    rows, path = spark.range(600_000, numPartitions=1), str(tmp_path / "export")
+    write_files(rows, path, "csv")
+    back = read_files(spark, [path], "csv", rows.schema).withColumn("file", F.input_file_name())
+    spans = back.groupBy("file").agg(F.min("id"), F.count("*")).orderBy("file").drop("file")
+    assert spans.collect() == [(0, 250_000), (250_000, 250_000), (500_000, 100_000)]

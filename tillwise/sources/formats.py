@@ -18,7 +18,14 @@ _CSV_DIALECT = {
 }
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT | _MICROSECONDS, "json": _MICROSECONDS}
+# A CSV record may span lines, so one task reads a whole file. Longer output goes on in another.
+CSV_ROWS_PER_FILE = 250_000
+
+WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": _CSV_DIALECT | _MICROSECONDS | {"maxRecordsPerFile": CSV_ROWS_PER_FILE},
+    "json": _MICROSECONDS,
+}
 
 # Spark reads an unquoted empty field as null whatever the null marker is. A marker that no file
 # holds stops it from also turning "" into null.

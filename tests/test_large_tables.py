@@ -75,3 +75,14 @@ def test_a_long_csv_export_is_read_back_from_several_files(spark, tmp_path):
     back = read_files(spark, [path], "csv", rows.schema).withColumn("file", F.input_file_name())
     spans = back.groupBy("file").agg(F.min("id"), F.count("*")).orderBy("file").drop("file")
     assert spans.collect() == [(0, 250_000), (250_000, 250_000), (500_000, 100_000)]
+
+
+@pytest.mark.parametrize("per_task, tasks", [(100, 12), (50, 24)])
+def test_demand_series_group_a_bounded_number_of_sales_in_a_task(
+    large, busy_dir, monkeypatch, per_task, tasks
+):
+    monkeypatch.setattr(session, "GROUPED_ROWS_PER_TASK", per_task)
+    demand = demand_of(RetailTables(large, busy_dir))
+    above_the_sales = plan_of(demand.series(demand.period).frame).split("FileScan")[0]
+    first_stage = above_the_sales.rpartition("Exchange")[2]
+    assert f", {tasks}), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage

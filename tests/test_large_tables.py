@@ -86,3 +86,10 @@ def test_demand_series_group_a_bounded_number_of_sales_in_a_task(
     above_the_sales = plan_of(demand.series(demand.period).frame).split("FileScan")[0]
     first_stage = above_the_sales.rpartition("Exchange")[2]
     assert f", {tasks}), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage
+
+
+def test_enriching_shuffles_once_for_resends_and_a_busy_customer(large, busy_dir, monkeypatch):
+    monkeypatch.setattr(sales, "SALES_PER_SHARE", 50)
+    enriched = features.enriched_sales(large, busy_dir)
+    assert shuffles_by(plan_of(enriched), "transaction_id|customer_id|_buyer") == 1
+    assert_matches_sql(enriched, ENRICHED_SALES, busy_dir)

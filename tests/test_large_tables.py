@@ -93,3 +93,14 @@ def test_enriching_shuffles_once_for_resends_and_a_busy_customer(large, busy_dir
     enriched = features.enriched_sales(large, busy_dir)
     assert shuffles_by(plan_of(enriched), "transaction_id|customer_id|_buyer") == 1
     assert_matches_sql(enriched, ENRICHED_SALES, busy_dir)
+
+
+def test_the_fact_spreads_a_busy_customer_in_its_one_shuffle(spark, large, busy_dir, monkeypatch):
+    monkeypatch.setattr(sales, "SALES_PER_SHARE", 20)
+    plan = plan_of(warehouse.fact_sales(large, busy_dir))
+    assert shuffles_by(plan, "transaction_id|customer_id|_buyer") == 1
+    fact = warehouse.fact_sales(spark, busy_dir).withColumn("task", F.spark_partition_id())
+    fact = fact.toPandas()
+    assert fact.customer_id.value_counts().to_dict() == {"C1": 700, "C2": 100}
+    assert fact.transaction_id.is_unique and fact.sales_key.is_unique
+    assert fact.task.value_counts().max() < 400

@@ -104,3 +104,10 @@ def test_the_fact_spreads_a_busy_customer_in_its_one_shuffle(spark, large, busy_
     assert fact.customer_id.value_counts().to_dict() == {"C1": 700, "C2": 100}
     assert fact.transaction_id.is_unique and fact.sales_key.is_unique
     assert fact.task.value_counts().max() < 400
+
+
+def test_the_first_feature_table_is_stored_without_shuffling_it(spark, busy_dir, written_plans):
+    job = Job(spark, busy_dir, None)
+    assert features.refresh_features(job, job.tables.sales, job.tables.sales).count() == 4 * 27
+    (plan,) = written_plans()
+    assert "Exchange" not in plan.split("Generate")[0]

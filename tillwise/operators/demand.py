@@ -17,7 +17,7 @@ from tillwise.functions.arithmetic import or_zero, ratio
 from tillwise.functions.calendar import DateRange, calendar_features
 from tillwise.functions.frames import named, stack
 from tillwise.operators.sales import drop_resends, is_purchase
-from tillwise.session import concurrently, spread_by, tasks_for
+from tillwise.session import ROWS_PER_TASK, concurrently, spread_by, tasks_for
 from tillwise.sources.schemas import PAIR
 from tillwise.sources.workspace import checkpoint
 
@@ -168,6 +168,7 @@ class Demand:
     products: DataFrame
     period: DateRange
     pairs: int
+    cells_per_task: int = ROWS_PER_TASK
 
     @classmethod
     def measure(cls, sales: DataFrame, stores: DataFrame, products: DataFrame) -> Self:
@@ -221,7 +222,7 @@ class Demand:
             Window.partitionBy(PAIR).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
         )
         pairs = (
-            rows.repartition(tasks_for(spark, self.pairs * len(days)), *PAIR)
+            rows.repartition(tasks_for(spark, self.pairs * len(days), self.cells_per_task), *PAIR)
             .withColumn("sold_before", or_zero(F.sum("quantity").over(earlier_days)))
             .groupBy(PAIR)
             .agg(

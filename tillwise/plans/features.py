@@ -1,5 +1,6 @@
 """The processed tables that models and stock rules read, built in full or kept up to date."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -21,6 +22,8 @@ from tillwise.sources.tables import RAW_TABLES, RetailTables
 from tillwise.sources.workspace import checkpoint, small_frame
 
 BUILD_REPORT = schema_of(table_name=TEXT, row_count=LONG, control_total=LONG)
+# A task sorts the feature rows that it stores by month; this many need no spill.
+STORED_ROWS_PER_TASK = 1_000_000
 
 
 def enriched_sales(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -113,8 +116,9 @@ def refresh_features(job: Job, sales: DataFrame, delivery: DataFrame) -> DataFra
     dataset = job.dataset("demand_feature_store")
     previous = dataset.latest()
     if not previous or previous.notes["grid"] != notes["grid"]:
+        dense = replace(now, cells_per_task=STORED_ROWS_PER_TASK).features()
         with dataset.publish(**notes) as draft:
-            fresh = draft.write_partitions("features", now.features(), month)
+            fresh = draft.write_partitions("features", dense, month, rebalance=False)
         return refresh.differences(fresh, previous.read("features") if previous else fresh.limit(0))
 
     with dataset.publish(incremental=True, **notes) as draft:

@@ -98,11 +98,18 @@ class Draft(Release):
         return map_concurrently(self.spark, lambda name: self.write(name, frames[name]), frames)
 
     def write_partitions(
-        self, table: str, frame: DataFrame, partition: Column, replacing: Collection[str] = ()
+        self,
+        table: str,
+        frame: DataFrame,
+        partition: Column,
+        replacing: Collection[str] = (),
+        *,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Add ``frame`` to a partitioned table, in place of the partitions in ``replacing``.
 
-        Returns the rows just written.
+        Returns the rows just written. Without ``rebalance`` they are not shuffled, and each task
+        writes its own file into every partition that it has rows for.
         """
         before = self.tables[table]["folders"] if table in self.tables else []
         kept = [folder for folder in before if _partition_of(folder) not in replacing]
@@ -110,7 +117,7 @@ class Draft(Release):
         if crowded := {name for name, count in pieces.items() if count >= MAX_PIECES}:
             kept = [folder for folder in kept if _partition_of(folder) not in crowded]
             kept += self._write_split(f"{table}-merged", self.read(table, crowded), partition)
-        added = self._write_split(table, frame, partition)
+        added = self._write_split(table, frame, partition, rebalance)
         self._record(table, frame, kept + added)
         return read_files(self.spark, [f"{self.root}/{f}" for f in added], "parquet", frame.schema)
 
@@ -120,10 +127,13 @@ class Draft(Release):
             raise ValueError(f"buckets must be at least 1, got {buckets}")
         return F.pmod(F.xxhash64(*key), F.lit(self.notes.setdefault("buckets", buckets)))
 
-    def _write_split(self, name: str, frame: DataFrame, partition: Column) -> list[str]:
-        folder = f"{self._folder}/{name}"
+    def _write_split(
+        self, name: str, frame: DataFrame, partition: Column, rebalance: bool = True
+    ) -> list[str]:
+        folder, rows = f"{self._folder}/{name}", frame.withColumn(_PARTITION, partition)
         # Rebalancing gives a small partition one file, and still splits a large one over tasks.
-        rows = frame.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        if rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
         write_files(rows, f"{self.root}/{folder}", partition_by=[_PARTITION])
         return [f"{folder}/{piece}" for piece in (self.root / folder).names(f"{_PARTITION}=*")]
 

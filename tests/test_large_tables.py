@@ -111,3 +111,13 @@ def test_the_first_feature_table_is_stored_without_shuffling_it(spark, busy_dir,
     assert features.refresh_features(job, job.tables.sales, job.tables.sales).count() == 4 * 27
     (plan,) = written_plans()
     assert "Exchange" not in plan.split("Generate")[0]
+
+
+def test_a_stream_batch_is_grouped_in_tasks_of_bounded_size(
+    spark, busy_dir, monkeypatch, written_plans
+):
+    monkeypatch.setattr(session, "GROUPED_ROWS_PER_TASK", 100)
+    assert_matches_sql(stream_daily_demand(spark, busy_dir), STREAM_DAILY_DEMAND, busy_dir)
+    for plan, tasks in zip(written_plans(), (12, 10), strict=True):
+        first_stage = plan.rpartition("Exchange")[2]
+        assert f", {tasks}), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage

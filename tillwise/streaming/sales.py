@@ -8,6 +8,7 @@ from tillwise.functions.frames import named
 from tillwise.operators import customers, demand
 from tillwise.operators.sales import describe_known_sales, is_purchase
 from tillwise.plans.job import Job
+from tillwise.session import spread_by
 from tillwise.sources.releases import HASH_BUCKETS
 from tillwise.streaming.sinks import RunningTotals, run_stream
 
@@ -20,6 +21,10 @@ def _keep_current(
     return dataset.latest().read("totals")
 
 
+def _daily_totals(purchased: DataFrame) -> DataFrame:
+    return demand.daily_totals(spread_by(purchased, *demand.DAY_KEY))
+
+
 def stream_daily_demand(
     spark: SparkSession,
     input_dir: str,
@@ -36,7 +41,7 @@ def stream_daily_demand(
         job,
         "stream_daily_demand",
         purchases.select("transaction_id", *demand.DAY_KEY, *measures),
-        RunningTotals(demand.DAY_KEY, demand.daily_totals, lambda _: month_start("sale_date")),
+        RunningTotals(demand.DAY_KEY, _daily_totals, lambda _: month_start("sale_date")),
         interval,
     )
     return stored.select(*demand.DAY_KEY, *named(demand.demand_measures()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_start
 from tillwise.operators.sales import new_transactions
+from tillwise.session import spread_by
 from tillwise.sources.releases import Dataset, Draft, partitions_in
 from tillwise.sources.workspace import scratch_table
 
@@ -62,7 +63,7 @@ class RunningTotals:
     def merge(self, draft: Draft, batch: DataFrame) -> None:
         """Add a batch of sales. Columns beside the keys are sums, except the ``maxima``."""
         month = month_start("sale_date")
-        unseen, partition = batch.distinct(), self.partition(draft)
+        unseen, partition = spread_by(batch, "transaction_id").distinct(), self.partition(draft)
         if draft.tables:
             arrived = scratch_table(unseen)
             unseen = new_transactions(arrived, draft.read("ledger", partitions_in(arrived, month)))

@@ -13,8 +13,8 @@ from tillwise import RetailTables, session
 from tillwise.operators import customers, sales
 from tillwise.plans import features, warehouse
 from tillwise.plans.features_sql import DAILY_DEMAND, ENRICHED_SALES
-from tillwise.plans.job import Job, demand_of
-from tillwise.plans.warehouse_sql import SALES_DETAIL_VIEW
+from tillwise.plans.job import Job, demand_of, masters
+from tillwise.plans.warehouse_sql import SALES_DETAIL_VIEW, WAREHOUSE_REFRESH
 from tillwise.sources import releases
 from tillwise.sources.formats import read_files, write_files
 from tillwise.streaming.caught_up_sql import STREAM_DAILY_DEMAND
@@ -106,6 +106,23 @@ def test_the_fact_spreads_a_busy_customer_in_its_one_shuffle(spark, large, busy_
     assert fact.task.value_counts().max() < 400
 
 
+def test_a_whole_fact_is_stored_from_its_one_shuffle(large, awkward_dir, tmp_path, written_plans):
+    report = warehouse.warehouse_refresh(large, awkward_dir, str(tmp_path))
+    assert_matches_sql(report, WAREHOUSE_REFRESH, awkward_dir)
+    (plan,) = [plan for plan in written_plans() if "sales_key" in plan]
+    assert shuffles_by(plan, "transaction_id|customer_id|_buyer") == 1
+    assert "REBALANCE" not in plan
+
+
+def test_a_merge_looks_for_resends_among_the_stored_sales_once(large, busy_dir, written_plans):
+    job = Job(large, busy_dir, None)
+    stored, every_sale = job.dataset("star"), job.tables.sales
+    warehouse.merge_sales(stored, every_sale.where("customer_id = 'C1'"), masters(job.tables))
+    merged = warehouse.merge_sales(stored, every_sale, {}).read("fact_sales")
+    assert merged.agg(F.count("*"), F.count_distinct("transaction_id")).first() == (800, 800)
+    assert "LeftSemi" not in written_plans()[-1] and "REBALANCE" in written_plans()[-1]
+
+
 def test_the_first_feature_table_is_stored_without_shuffling_it(spark, busy_dir, written_plans):
     job = Job(spark, busy_dir, None)
     assert features.refresh_features(job, job.tables.sales, job.tables.sales).count() == 4 * 27

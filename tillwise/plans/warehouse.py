@@ -61,7 +61,10 @@ def _save(draft: Draft, frames: Tables, batch_start: date | None = None) -> Tabl
         if name != "fact_sales":
             return draft.write(name, frames[name])
         batch = frames[name].withColumn("batch_start", F.lit(batch_start).cast("date"))
-        return draft.write_partitions(name, batch, _month_key(F.col("date_key")))
+        # A delivery is gathered into one file a month. A whole history is written from its evenly
+        # filled tasks instead, which spares a second shuffle of every sale.
+        month = _month_key(F.col("date_key"))
+        return draft.write_partitions(name, batch, month, rebalance=name in draft.tables)
 
     return map_concurrently(draft.spark, save, frames)
 
@@ -155,7 +158,8 @@ def merge_sales(
         dates, last_key = warehouse.date_dimension(delivery), 0
         if before:
             dates = dates.union(before["dim_date"]).distinct()
-            delivery = new_transactions(delivery, before["fact_sales"])
+            # The new sales are counted before they are keyed, and finding them reads every id.
+            delivery = scratch_table(new_transactions(delivery, before["fact_sales"]))
             last_key = warehouse.highest_key(before["fact_sales"], "sales_key")
         merged = before | _save(draft, dimensions | {"dim_date": dates})
         _save(draft, {"fact_sales": warehouse.sales_fact(delivery, merged, last_key)}, batch_start)

@@ -233,3 +233,17 @@ def test_the_leaderboard_refuses_a_report_with_a_bad_error(spark, tmp_path, mae)
             draft.write("report", frame(spark, TRAINING_REPORT, [report]), "json")
     with pytest.raises(DataError, match="no valid errors for M"):
         demand_models.model_leaderboard(spark, job.input_dir, job.output_dir)
+
+
+def test_the_leaderboard_trains_both_models_from_one_history(spark, tmp_path, monkeypatch):
+    sales = [sale(f"T{day}", days_ago(day), 1 + day % 3) for day in range(110)]
+    job = Job(spark, chain(tmp_path / "in", sales), str(tmp_path))
+    holdout, built = demand_models._holdout, []
+    monkeypatch.setattr(demand_models, "_holdout", lambda own: built.append(1) or holdout(own))
+    for _ in range(2):
+        assert demand_models.model_leaderboard(spark, job.input_dir, job.output_dir).count() == 3
+    assert len(built) == 1
+    saved = "forest_demand_training", "poisson_demand_training", "model_leaderboard"
+    assert all(map(job.current, saved))
+    add_file(job.input_dir, "pos_sales", [sale("later", days_ago(-1), 4)])
+    assert not any(map(job.current, saved))
